@@ -191,3 +191,7 @@ SELECT poll_id, next_poll_id, polled_at AS gap_start, next_from AS gap_end,
        CAST(floor((epoch_us(next_from) - epoch_us(polled_at)) / 1000) AS BIGINT) AS gap_ms
 FROM n WHERE next_from > polled_at
 """
+
+LOCATION_SNAPSHOT_SQL = f"""
+SELECT latitude, longitude, count AS occurrence FROM ({LOCATION_COUNT_SQL})
+"""

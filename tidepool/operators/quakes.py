@@ -95,13 +95,23 @@ def location_counts(flat: DataFrame) -> DataFrame:
 def decimal_text(x: Column) -> Column:
     """A double as plain decimal text that parses back to the same double.
 
-    Spark prints very small and very large doubles in scientific notation;
-    those are written with fixed digits instead.
+    Spark prints doubles with the shortest digits that round-trip, in
+    scientific notation when very small or large ("1.0E-4").  Those digits
+    are kept and only the decimal point is moved, so the text is exact.
     """
     s = x.cast("string")
-    fixed = F.regexp_replace(F.format_string("%.24f", x), "(\\.[0-9]*?)0+$", "$1")
-    fixed = F.regexp_replace(fixed, "\\.$", ".0")
-    return F.when(s.contains("E"), fixed).otherwise(s)
+    pattern = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, pattern, 1)
+    whole = F.regexp_extract(s, pattern, 2)
+    digits = F.concat(whole, F.regexp_extract(s, pattern, 3))
+    point = F.length(whole) + F.regexp_extract(s, pattern, 4).cast("int")
+    n = F.length(digits)
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."),
+                                 F.substr(digits, point + 1))))
+    plain = F.regexp_replace(plain, r"(\.[0-9]*?[0-9])0+$", "$1")
+    return F.when(s.contains("E"), F.concat(sign, plain)).otherwise(s)
 
 
 def format_location_key(lat: Column, lon: Column) -> Column:

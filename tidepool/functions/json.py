@@ -33,11 +33,6 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(v: Column) -> Column:
-    """True when the VARIANT holds a JSON object (false for null input)."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-
-
 def member(v: Column, *path: str | int) -> Column:
     """The member at ``path`` as VARIANT: SQL null when absent, a VARIANT
     null when the JSON value is null."""
@@ -50,28 +45,54 @@ def get(v: Column, *path: str | int, as_type: str = "string") -> Column:
     return F.try_variant_get(v, json_path(*path), as_type)
 
 
-def json_type(v: Column) -> Column:
-    """JSON type name of a VARIANT value: object, array, string, boolean,
-    integer, number or null; SQL null when the value is absent."""
+# schema_of_variant names for each JSON Schema type.
+_TYPE_PATTERNS = {
+    "string": "STRING",
+    "null": "VOID",
+    "boolean": "BOOLEAN",
+    "object": "OBJECT<.*",
+    "array": "ARRAY<.*",
+    "number": "BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\\(\\d+,\\d+\\)",
+    "integer": "BIGINT|INT|SMALLINT|TINYINT|DECIMAL\\(\\d+,0\\)",
+}
+_FRACTIONAL = "^(DOUBLE|FLOAT|DECIMAL\\(\\d+,\\d+\\))$"
+
+
+def type_is(v: Column, *types: str) -> Column:
+    """True when the VARIANT value has one of the JSON Schema ``types``
+    (``number`` includes integers; ``integer`` is any whole number, so 5.0
+    counts).  False for an absent value.  The value's type name is computed
+    once."""
     sch = F.schema_of_variant(v)
-    num = F.try_variant_get(v, "$", "double")
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(sch == "VOID", "null")
-            .when(sch == "STRING", "string")
-            .when(sch == "BOOLEAN", "boolean")
-            .when(sch.startswith("OBJECT"), "object")
-            .when(sch.startswith("ARRAY"), "array")
-            .when(num.isNotNull() & (num == F.floor(num)), "integer")
-            .otherwise("number"))
+    pattern = "^(" + "|".join(_TYPE_PATTERNS[t] for t in types) + ")$"
+    test = sch.rlike(pattern)
+    if "integer" in types and "number" not in types:
+        num = F.try_variant_get(v, "$", "double")
+        test = test | (sch.rlike(_FRACTIONAL) & (num == F.floor(num)))
+    return F.coalesce(test, F.lit(False))
 
 
 def is_type(v: Column, type_name: str) -> Column:
-    """True when the VARIANT value is of JSON Schema type ``type_name``;
-    ``number`` includes integers."""
-    t = json_type(v)
-    if type_name == "number":
-        return t.isin("number", "integer")
-    return t == type_name
+    """True when the VARIANT value is of JSON Schema type ``type_name``."""
+    return type_is(v, type_name)
+
+
+def parse_members(text: Column, names: list[str]) -> Column:
+    """Parse a JSON object once, keeping only the named members as VARIANT.
+
+    The result is null for null or empty text; its ``_corrupt`` field is
+    set when the text is not a JSON object (malformed, an array or a
+    scalar).  A member is SQL null when absent and a VARIANT null when the
+    JSON value is null.  Other members are skipped by the parser.
+    """
+    fields = ", ".join(f"`{n}` variant" for n in names)
+    return F.from_json(text, f"{fields}, _corrupt string",
+                       {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+
+
+def is_object_record(parsed: Column) -> Column:
+    """True when ``parse_members`` found a JSON object."""
+    return parsed.isNotNull() & parsed["_corrupt"].isNull()
 
 
 def one_member_object(name: Column, value: Column) -> Column:

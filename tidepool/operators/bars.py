@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
+from tidepool.operators.frames import bind
 from tidepool.operators.sequence import prior_running_max
 
 BAR_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -23,31 +24,28 @@ _SOURCE_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume":
 INLINE_SYMBOLS_LIMIT = 10_000
 
 
-def _number(bar: Column, name: str) -> Column:
-    m = J.member(bar, name)
-    return F.when(J.is_type(m, "number"), J.get(bar, name, as_type="double"))
-
-
 def normalize(polls: DataFrame) -> DataFrame:
     """One row per valid (poll, symbol) entry: symbol, the ``t`` text, its
     instant ``ts`` and the five prices and volume.
 
     Bodies that are not JSON objects give nothing.  An entry is valid when
     ``t`` is a UTC time ``yyyy-MM-ddTHH:mm:ssZ`` and o, h, l, c and v are
-    all JSON numbers.
+    all JSON numbers; other entries are dropped one by one.  Each body is
+    parsed once and each bar member's type is computed once.
     """
-    entries = F.try_variant_get(J.parse(F.col("body")), "$", "map<string,variant>")
-    exploded = polls.select("poll_id", "polled_at",
-                            F.explode(entries).alias("symbol", "bar"))
-    bar = F.col("bar")
-    t = F.when(J.is_type(J.member(bar, "t"), "string"), J.get(bar, "t"))
-    cols = [_number(bar, src).alias(dst) for dst, src in _SOURCE_FIELDS.items()]
-    typed = exploded.select("poll_id", "polled_at", "symbol", t.alias("t"),
-                            F.try_to_timestamp(t, F.lit(BAR_TIME_FORMAT)).alias("ts"), *cols)
-    valid = F.col("ts").isNotNull()
-    for c in OHLCV:
-        valid = valid & F.col(c).isNotNull()
-    return typed.where(valid)
+    entries = F.from_json(F.col("body"), "map<string, variant>")
+    exploded = polls.select("poll_id", "polled_at", F.explode(entries).alias("symbol", "bar"))
+    members = exploded.select("poll_id", "polled_at", "symbol",
+                              *[J.member(F.col("bar"), m).alias(m) for m in ["t", *_SOURCE_FIELDS.values()]])
+    t = F.when(J.type_is(F.col("t"), "string"), F.variant_get("t", "$", "string"))
+    fields = {"t": t, "ts": F.try_to_timestamp(t, F.lit(BAR_TIME_FORMAT))}
+    valid = F.lit(True)
+    for dst, src in _SOURCE_FIELDS.items():
+        is_num = J.type_is(F.col(src), "number")
+        fields[dst] = F.when(is_num, F.variant_get(src, "$", "double"))
+        valid = valid & is_num
+    typed = bind(members, ["poll_id", "polled_at", "symbol"], **fields, _valid=valid)
+    return typed.where(F.col("_valid") & F.col("ts").isNotNull()).drop("_valid")
 
 
 def as_records(bars: DataFrame) -> DataFrame:

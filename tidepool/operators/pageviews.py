@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.text import decode_utf8
+from tidepool.operators.frames import bind
 from tidepool.tables import MESSAGE_KEY
 
 # Rejection reasons, in the order they are checked.
@@ -27,25 +28,25 @@ def decode_page_views(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
     ``error`` is null for accepted messages; rejected ones have null id and
     user.  Columns named in ``keep`` (for example ``timestamp``) are carried
-    through.
+    through.  The JSON is parsed once, keeping only ``id`` and ``user``.
     """
+    cols = [*MESSAGE_KEY, *keep]
     text = decode_utf8(F.col("value"))
-    v = J.parse(text)
-    id_v = J.member(v, "id")
-    user_v = J.member(v, "user")
-    error = (F.when(F.col("value").isNull(), "null_value")
-             .when(text.isNull(), "bad_utf8")
-             .when(~J.is_object(v), "bad_json")
+    staged = messages.select(*cols, F.col("value").isNull().alias("_null"), text.alias("_text"))
+    parsed = staged.select(*cols, "_null", F.col("_text").isNull().alias("_bad_utf8"),
+                           J.parse_members(F.col("_text"), ["id", "user"]).alias("_r"))
+    id_v, user_v = F.col("_r.id"), F.col("_r.user")
+    error = (F.when(F.col("_null"), "null_value")
+             .when(F.col("_bad_utf8"), "bad_utf8")
+             .when(~J.is_object_record(F.col("_r")), "bad_json")
              .when(id_v.isNull() | user_v.isNull(), "missing_field")
-             .when(~J.is_type(id_v, "string")
-                   | ~(J.is_type(user_v, "string") | J.is_type(user_v, "null")), "wrong_type"))
-    staged = messages.select(*MESSAGE_KEY, *keep, v.alias("_v"), error.alias("error"))
+             .when(~J.type_is(id_v, "string") | ~J.type_is(user_v, "string", "null"), "wrong_type"))
+    checked = parsed.select(*cols, "_r", error.alias("error"))
     ok = F.col("error").isNull()
-    return staged.select(
-        *MESSAGE_KEY, *keep,
-        F.when(ok, J.get(F.col("_v"), "id")).alias("id"),
-        F.when(ok, J.get(F.col("_v"), "user")).alias("user"),
-        "error")
+    return bind(checked, cols,
+                id=F.when(ok, F.variant_get("_r.id", "$", "string")),
+                user=F.when(ok, F.variant_get("_r.user", "$", "string")),
+                error=F.col("error"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
+from tidepool.operators.frames import bind
 from tidepool.operators.sequence import next_in_order
 
 # Fields of one earthquake record as published to the earthquake topic.
@@ -25,13 +26,20 @@ RECORD_FIELDS = ["title", "place", "type", "mag", "magType", "time", "latitude",
 
 def check_polls(polls: DataFrame) -> DataFrame:
     """Each poll with ``reason`` (null when usable) and ``features``, the
-    feature array as VARIANT elements."""
-    features = F.try_variant_get(J.parse(F.col("body")), "$.features", "array<variant>")
+    feature array as VARIANT elements.  The body is parsed once, keeping
+    only the feature array."""
+    parsed = F.from_json(F.col("body"), "features array<variant>, _corrupt string",
+                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    staged = polls.select("poll_id", "polled_at", "start_time", "http_status", "body",
+                          parsed.alias("_p"))
+    features = F.when(F.col("_p._corrupt").isNull(), F.col("_p.features"))
+    checked = staged.select("poll_id", "polled_at", "start_time", "http_status", "body",
+                            features.alias("features"))
     reason = (F.when(F.col("http_status") != 200, "http_status")
               .when(F.col("body").isNull(), "no_body")
-              .when(features.isNull(), "bad_json"))
-    return polls.select("poll_id", "polled_at", "start_time", "http_status",
-                        reason.alias("reason"), features.alias("features"))
+              .when(F.col("features").isNull(), "bad_json"))
+    return bind(checked, ["poll_id", "polled_at", "start_time", "http_status"],
+                reason=reason, features=F.col("features"))
 
 
 def rejected_polls(checked: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.text import decode_utf8
+from tidepool.operators.frames import bind
 from tidepool.tables import MESSAGE_KEY
 
 # A registered schema larger than this is not a record schema.
@@ -36,27 +37,28 @@ def latest_schema(registry: DataFrame, subject: str) -> list[tuple[str, str, boo
     return sorted((r["field"], r["type"], bool(r["required"])) for r in rows)
 
 
-def schema_errors(v: Column, fields: list[tuple[str, str, bool]]) -> Column:
-    """Sorted error list for a parsed message: ["bad_json"] when it is not a
-    JSON object, else "missing:F" and "type:F" entries."""
+def schema_errors(parsed: Column, fields: list[tuple[str, str, bool]]) -> Column:
+    """Sorted error list for a message parsed by ``parse_members``:
+    ["bad_json"] when it is not a JSON object, else "missing:F" and "type:F"
+    entries."""
     checks = []
     for name, type_name, required in fields:
-        m = J.member(v, name)
+        m = parsed[name]
         if required:
             checks.append(F.when(m.isNull(), F.lit(f"missing:{name}")))
-        checks.append(F.when(m.isNotNull() & ~J.is_type(m, type_name), F.lit(f"type:{name}")))
+        checks.append(F.when(m.isNotNull() & ~J.type_is(m, type_name), F.lit(f"type:{name}")))
     found = F.filter(F.array(*checks), lambda e: e.isNotNull()) if checks \
         else F.array().cast("array<string>")
-    return F.when(~J.is_object(v), F.array(F.lit("bad_json"))).otherwise(F.array_sort(found))
+    return F.when(~J.is_object_record(parsed), F.array(F.lit("bad_json"))).otherwise(F.array_sort(found))
 
 
 def validate(messages: DataFrame, fields: list[tuple[str, str, bool]]) -> DataFrame:
     """Message position, the schema fields (values only when valid), valid
-    and errors."""
-    v = J.parse(decode_utf8(F.col("value")))
-    staged = messages.select(*MESSAGE_KEY, v.alias("_v"))
-    staged = staged.select(*MESSAGE_KEY, "_v", schema_errors(F.col("_v"), fields).alias("errors"))
+    and errors.  Each message is parsed once, keeping only schema fields."""
+    names = [name for name, _, _ in fields]
+    parsed = messages.select(*MESSAGE_KEY, J.parse_members(decode_utf8(F.col("value")), names).alias("_r"))
+    checked = parsed.select(*MESSAGE_KEY, "_r", schema_errors(F.col("_r"), fields).alias("errors"))
     valid = F.size("errors") == 0
-    values = [F.when(valid, J.get(F.col("_v"), name, as_type=_SPARK_TYPES.get(t, "string"))).alias(name)
-              for name, t, _ in fields]
-    return staged.select(*MESSAGE_KEY, *values, valid.alias("valid"), "errors")
+    values = {name: F.when(valid, F.variant_get(F.col("_r")[name], "$", _SPARK_TYPES.get(t, "string")))
+              for name, t, _ in fields}
+    return bind(checked, list(MESSAGE_KEY), **values, valid=valid, errors=F.col("errors"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import backtest as B
 from tidepool.operators import bars as BR
 from tidepool.operators import prices as P
-from tidepool.tables import read_table
+from tidepool.tables import read_table, spread
 
 # Watch list used when the caller gives none: symbols of the bar feed,
 # one that is not traded, and a lower-case spelling that never matches.
@@ -15,7 +15,7 @@ DEFAULT_WATCH = ["LJWI", "LJWK", "LJWM", "ZZZZ", "ljwj"]
 
 
 def raw_bars(spark: SparkSession, base: str) -> DataFrame:
-    return BR.normalize(read_table(spark, base, "bar_polls"))
+    return BR.normalize(spread(read_table(spark, base, "bar_polls"), ["poll_id"]))
 
 
 def bar_normalize(spark: SparkSession, base: str) -> DataFrame:

@@ -6,11 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import pageviews as PV
-from tidepool.sources.topics import distinct_messages, read_topic
+from tidepool.sources.topics import read_topic
+from tidepool.tables import MESSAGE_KEY, spread
 
 
 def decoded(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return PV.decode_page_views(distinct_messages(read_topic(spark, base, "page_views")), keep)
+    """One decoded row per message.  Messages are decoded first and then
+    deduplicated: redelivered copies are equal rows, so ``distinct`` over
+    the narrow decoded columns keeps one per message.  On a wide scan the
+    deduplication shuffle carries decoded columns, not raw payloads."""
+    views = spread(read_topic(spark, base, "page_views"), MESSAGE_KEY)
+    return PV.decode_page_views(views, keep).distinct()
 
 
 def page_view_decode(spark: SparkSession, base: str) -> DataFrame:

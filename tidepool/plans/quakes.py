@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import quakes as Q
-from tidepool.tables import read_table
+from tidepool.tables import read_table, spread
 
 # Report window and level used when the caller gives none.
 DEFAULT_START = "2026-03-05T00:00:00"
@@ -14,7 +14,7 @@ DEFAULT_LEVEL = "orange"
 
 
 def checked_polls(spark: SparkSession, base: str) -> DataFrame:
-    return Q.check_polls(read_table(spark, base, "quake_polls"))
+    return Q.check_polls(spread(read_table(spark, base, "quake_polls"), ["poll_id"]))
 
 
 def flat_records(spark: SparkSession, base: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.records import latest_schema, validate
-from tidepool.sources.topics import distinct_messages, read_topic
-from tidepool.tables import read_table
+from tidepool.sources.topics import read_topic
+from tidepool.tables import MESSAGE_KEY, read_table, spread
 
 
 def user_schema_validation(spark: SparkSession, base: str, subject: str = "users") -> DataFrame:
     fields = latest_schema(read_table(spark, base, "subject_schemas"), subject)
-    return validate(distinct_messages(read_topic(spark, base, "user_records")), fields)
+    messages = spread(read_topic(spark, base, "user_records"), MESSAGE_KEY)
+    return validate(messages, fields).distinct()
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

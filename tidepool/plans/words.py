@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import words as W
-from tidepool.sources.topics import distinct_messages, read_topic
+from tidepool.sources.topics import read_topic
+from tidepool.tables import MESSAGE_KEY, spread
 
 # Words a lookup asks for when the caller names none: frequent words of the
 # posts vocabulary, a capitalised and a punctuated variant, an accented
@@ -20,8 +21,10 @@ DEFAULT_LOOKUP = ["sheabeachaebri", "Sheabeachaebri", "bu", "bu,", "rus",
 
 
 def post_texts(spark: SparkSession, base: str) -> DataFrame:
-    """One row per post message with its decoded text."""
-    return W.decode_text(distinct_messages(read_topic(spark, base, "posts")))
+    """One row per post message with its decoded text (copies of a
+    redelivered message are equal rows, so ``distinct`` keeps one)."""
+    posts = spread(read_topic(spark, base, "posts"), MESSAGE_KEY)
+    return W.decode_text(posts).distinct()
 
 
 def decode_text(spark: SparkSession, base: str) -> DataFrame:

@@ -111,3 +111,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan is coarser than the
+    cluster's parallelism.
+
+    A table stored as a few large files (or one row group) is read by a
+    few tasks, which would then do all per-row decoding alone.  Spreading
+    on the message key also places redelivered copies together, so a later
+    deduplication on those keys needs no second shuffle.  A scan that is
+    already wide is returned unchanged and decodes in its own tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators import bars as BR
-from tidepool.sinks.tables import KeyedTable
+from tidepool.sinks.tables import KeyedTable, append_with_batch
 from tidepool.sinks.topics import as_messages, publish_stream
 from tidepool.functions.json import record_json
 
@@ -27,15 +27,41 @@ def rollup_query(polls: DataFrame, root: str, size: str = "10 seconds",
     return w.start()
 
 
-def ingest_query(polls: DataFrame, root: str, kafka_bootstrap: str | None = None,
-                 expiry: str = "1 hour", available_now: bool = True):
-    """Publish each new bar once to the bar topic as JSON, keyed by symbol.
+def ingest_queries(polls: DataFrame, root: str, kafka_bootstrap: str | None = None,
+                   expiry: str = "1 day", available_now: bool = True):
+    """Bar ingestion as three queries over the landed polls:
 
-    Repeats of a bar across polls are dropped within the watermark, which
-    trails the newest bar time by ``expiry``.
+    * bodies that do not parse as a JSON object go to ``root/bad_bodies``;
+    * the bar table ``root/bars`` is upserted on (symbol, ts), keeping the
+      first poll time of each bar;
+    * each new bar is published once to the bar topic as JSON.
+
+    Repeats of a bar are recognised within a watermark trailing the newest
+    bar time by ``expiry``, which bounds the state kept per symbol.
     """
-    bars = (BR.normalize(polls).withWatermark("ts", expiry)
-            .dropDuplicatesWithinWatermark(["symbol", "ts"]))
+    parsed = F.from_json(F.col("body"), "map<string, variant>")
+    bad = polls.where(parsed.isNull()).select("poll_id", "polled_at", "body")
+    w = (bad.writeStream.outputMode("append")
+         .option("checkpointLocation", f"{root}/checkpoints/bad_bodies")
+         .foreachBatch(append_with_batch(f"{root}/bad_bodies")))
+    q_bad = (w.trigger(availableNow=True) if available_now else w).start()
+
+    bars = BR.normalize(polls).withWatermark("ts", expiry)
+    table = KeyedTable(f"{root}/bars", ["symbol", "ts"])
+    first = (bars.groupBy("symbol", "ts")
+             .agg(F.min_by(F.struct(*BR.OHLCV), F.struct("polled_at", "poll_id")).alias("b"),
+                  F.min("polled_at").alias("first_polled_at"))
+             .select("symbol", "ts", *[F.col("b." + c).alias(c) for c in BR.OHLCV], "first_polled_at"))
+    w = (first.writeStream.outputMode("update")
+         .option("checkpointLocation", f"{root}/checkpoints/bars").foreachBatch(table.write_batch))
+    q_table = (w.trigger(availableNow=True) if available_now else w).start()
+    q_pub = _publish_new_bars(bars, root, kafka_bootstrap, available_now)
+    return q_bad, q_table, q_pub
+
+
+def _publish_new_bars(bars: DataFrame, root: str, kafka_bootstrap: str | None,
+                      available_now: bool):
+    bars = bars.dropDuplicatesWithinWatermark(["symbol", "ts"])
     value = record_json(Name=F.col("symbol"), datetime=F.col("t"), Open=F.col("open"),
                         High=F.col("high"), Low=F.col("low"), Close=F.col("close"),
                         Volume=F.col("volume"))

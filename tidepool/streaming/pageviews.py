@@ -18,7 +18,8 @@ from tidepool.tables import MESSAGE_KEY
 
 
 def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
-    decoded = PV.decode_page_views(distinct_messages(views))
+    # Decode in the scan tasks, then deduplicate the narrow decoded rows.
+    decoded = distinct_messages(PV.decode_page_views(views))
     counts = PV.count_views(PV.accepted(decoded))
     table = KeyedTable(f"{root}/page_view_counts", ["id"])
 

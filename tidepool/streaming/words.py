@@ -86,3 +86,24 @@ def state_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
     state = (spark.read.format("statestore")
              .option("operatorId", ops[0]["operatorId"]).load(checkpoint))
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
+
+
+def map_forward_query(posts: DataFrame, root: str, suffix: str = "YOLO",
+                      available_now: bool = True):
+    """The two test agents on a stream: each micro-batch writes the texts
+    with ``suffix`` appended to ``root/emitted`` and forwards the unchanged
+    texts to ``root/forwarded``.  The batch is decoded once for both."""
+    texts = W.decode_text(distinct_messages(posts))
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        emitted, forwarded = W.map_and_forward(batch, suffix)
+        append_with_batch(f"{root}/emitted")(emitted, batch_id)
+        append_with_batch(f"{root}/forwarded")(forwarded, batch_id)
+        batch.unpersist()
+
+    w = (texts.writeStream.outputMode("append")
+         .option("checkpointLocation", f"{root}/checkpoints/agents").foreachBatch(write_both))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()

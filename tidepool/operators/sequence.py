@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET = 1 << 20
 
 
+def with_piece(df: DataFrame, group_cols: list[str], order_col: str,
+               bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``_piece`` (the order position divided by ``bucket_size``) and
+    hash-partition on the group and piece.  Aggregations keyed by
+    (group, _piece, ...) and windows partitioned by (group, _piece) then
+    share this one exchange."""
+    return (df.withColumn("_piece", F.floor(F.col(order_col) / F.lit(bucket_size)))
+            .repartition(*group_cols, "_piece"))
+
+
 def prior_running_max(df: DataFrame, group_cols: list[str], order_col: str,
                       value_col: str, out_col: str,
                       bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
@@ -22,23 +32,27 @@ def prior_running_max(df: DataFrame, group_cols: list[str], order_col: str,
     with a smaller ``order_col`` (null when there is none).
 
     ``order_col`` must be a non-negative integer, unique within a group,
-    such as a topic offset.  Rows are cut into pieces of ``bucket_size``
+    such as a topic offset.  Input that already went through
+    ``with_piece`` is used as it is.  Rows are cut into pieces of ``bucket_size``
     consecutive positions; each piece is scanned by a window, and the
     maxima of earlier pieces come from a per-piece table of
     (rows / bucket_size) entries.
     """
-    keyed = (df.withColumn("_piece", F.floor(F.col(order_col) / F.lit(bucket_size)))
-             .repartition(*group_cols, "_piece"))
+    keyed = df if "_piece" in df.columns else with_piece(df, group_cols, order_col, bucket_size)
     inside = Window.partitionBy(*group_cols, "_piece").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     scanned = keyed.withColumn("_inside", F.max(value_col).over(inside))
     earlier = Window.partitionBy(*group_cols).orderBy("_piece") \
         .rowsBetween(Window.unboundedPreceding, -1)
     pieces = (keyed.groupBy(*group_cols, "_piece").agg(F.max(value_col).alias("_pmax"))
-              .select(*group_cols, "_piece", F.max("_pmax").over(earlier).alias("_before")))
-    return (scanned.join(pieces, [*group_cols, "_piece"], "left")
+              .select(*[F.col(c).alias("_p_" + c) for c in [*group_cols, "_piece"]],
+                      F.max("_pmax").over(earlier).alias("_before")))
+    # Null-safe keys keep the optimizer from adding not-null filters to one
+    # side only, so both sides reuse the same exchange of the input.
+    on = [F.col(c).eqNullSafe(F.col("_p_" + c)) for c in [*group_cols, "_piece"]]
+    return (scanned.join(pieces, on, "left")
             .withColumn(out_col, F.greatest("_inside", "_before"))
-            .drop("_piece", "_inside", "_before"))
+            .drop("_piece", "_inside", "_before", *["_p_" + c for c in [*group_cols, "_piece"]]))
 
 
 def next_in_order(df: DataFrame, order_cols: list[str], carry_cols: list[str],

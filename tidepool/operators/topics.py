@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.sequence import DEFAULT_BUCKET, prior_running_max
+from tidepool.operators.sequence import DEFAULT_BUCKET, prior_running_max, with_piece
 from tidepool.tables import MESSAGE_KEY
 
 PARTITION_KEY = ["topic", "partition"]
@@ -20,8 +20,10 @@ def partition_audit(logs: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataF
     offset order is cut into pieces (see ``prior_running_max``), so a hot
     partition is spread over many tasks.
     """
-    per_message = (logs.select(*MESSAGE_KEY, "timestamp")
-                   .groupBy(*MESSAGE_KEY)
+    # One exchange on (topic, partition, piece) serves both the per-message
+    # aggregation and the offset-order scan.
+    pieced = with_piece(logs.select(*MESSAGE_KEY, "timestamp"), PARTITION_KEY, "offset", bucket_size)
+    per_message = (pieced.groupBy(*PARTITION_KEY, "_piece", "offset")
                    .agg(F.count(F.lit(1)).alias("copies"),
                         F.max("timestamp").alias("timestamp")))
     scanned = prior_running_max(per_message, PARTITION_KEY, "offset", "timestamp",

@@ -34,3 +34,21 @@ def split_words(text: Column) -> Column:
 def append_suffix(text: Column, suffix: str) -> Column:
     """Text with ``suffix`` appended and nothing else changed."""
     return F.concat(text, F.lit(suffix))
+
+
+def status_code(text: Column) -> Column:
+    """An HTTP status written as text (possibly padded) as an integer, null
+    when it is not a number."""
+    return F.trim(text).try_cast("int")
+
+
+def random_text(seed: int | None = None) -> Column:
+    """A uniform number in [0, 1) as text, different on every evaluation."""
+    return F.rand(seed).cast("string")
+
+
+def stable_random(*keys: Column) -> Column:
+    """A number in [0, 1) derived from ``keys``: the same row always gets
+    the same number, so a replay reproduces it."""
+    h = F.xxhash64(*keys)
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))

@@ -53,6 +53,11 @@ def price_history_load(spark: SparkSession, base: str) -> DataFrame:
     return P.clean_history(history(spark, base))
 
 
+def price_history_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that break a price rule, with the first rule broken."""
+    return P.rejected_rows(history(spark, base))
+
+
 def sma(spark: SparkSession, base: str) -> DataFrame:
     return B.sma(clean_bars(spark, base))
 
@@ -160,6 +165,16 @@ WHERE open > 0 AND high > 0 AND low > 0 AND close > 0
   AND low <= least(open, close) AND high >= greatest(open, close)
 """
 
+PRICE_HISTORY_REJECTS_SQL = """
+SELECT *, CASE
+    WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price'
+    WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'not_positive'
+    WHEN low > least(open, close) THEN 'low_above_body'
+    WHEN high < greatest(open, close) THEN 'high_below_body' END AS rule
+FROM price_history
+WHERE rule IS NOT NULL
+"""
+
 _CLEAN = f"WITH clean AS ({PRICE_HISTORY_LOAD_SQL})"
 
 SMA_SQL = _CLEAN + """

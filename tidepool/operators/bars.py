@@ -58,18 +58,18 @@ def as_records(bars: DataFrame) -> DataFrame:
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """One row per (symbol, ts): the bar as first polled, with the time of
-    that poll."""
-    first = F.min_by(F.struct(*OHLCV), F.struct("polled_at", "poll_id"))
+    that poll.  Copies of a bar are equal, so each value is taken by its
+    own ``min_by``; fixed-width buffers keep this a hash aggregation."""
     return (bars.groupBy("symbol", "ts")
-            .agg(first.alias("b"), F.min("polled_at").alias("first_polled_at"))
-            .select("symbol", "ts", *[F.col("b." + c).alias(c) for c in OHLCV], "first_polled_at"))
+            .agg(*[F.min_by(c, "polled_at").alias(c) for c in OHLCV],
+                 F.min("polled_at").alias("first_polled_at")))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Newest bar per symbol.  Copies of a bar are equal, so this needs no
     deduplication: one partial ``max_by`` per task, then one row per symbol."""
-    return (bars.groupBy("symbol").agg(F.max_by(F.struct("ts", *OHLCV), "ts").alias("b"))
-            .select("symbol", "b.ts", *[F.col("b." + c).alias(c) for c in OHLCV]))
+    return (bars.groupBy("symbol")
+            .agg(F.max("ts").alias("ts"), *[F.max_by(c, "ts").alias(c) for c in OHLCV]))
 
 
 def only_symbols(bars: DataFrame, symbols: list[str]) -> DataFrame:
@@ -93,6 +93,10 @@ def _ohlcv_rollup(kept: DataFrame, window: Column) -> DataFrame:
                     "open", "high", "low", "close", "volume", "bars"))
 
 
+# Polls per piece when scanning bars in arrival order.
+ARRIVAL_PIECE = 1 << 16
+
+
 def window_rollup(bars: DataFrame, size: str = "10 seconds",
                   expiry_seconds: int = 60) -> DataFrame:
     """Tumbling OHLCV roll-up per symbol as a stream reading one poll per
@@ -100,22 +104,19 @@ def window_rollup(bars: DataFrame, size: str = "10 seconds",
 
     Each bar is taken at its first arrival.  The watermark before a poll is
     the newest bar time of all earlier polls less ``expiry_seconds``; a bar
-    whose window has ended by then arrived too late and is dropped.  The
-    newest-bar-so-far is a running maximum over polls in poll_id order,
+    whose window has ended by then arrived too late and is dropped.  A bar
+    seen in an earlier poll first arrived in an earlier poll, so that
+    newest time is the largest ts among bars whose first arrival is
+    earlier: a running maximum over the deduplicated bars in arrival order,
     computed piecewise (see ``prior_running_max``).
     """
     first = (bars.groupBy("symbol", "ts")
-             .agg(F.min_by(F.struct(*OHLCV), "poll_id").alias("b"),
-                  F.min("poll_id").alias("first_poll"))
-             .select("symbol", "ts", "first_poll", *[F.col("b." + c).alias(c) for c in OHLCV]))
-    per_poll = bars.groupBy("poll_id").agg(F.max("ts").alias("newest"))
-    marks = (prior_running_max(per_poll, [], "poll_id", "newest", "prior_newest")
-             .select(F.col("poll_id").alias("first_poll"),
-                     (F.col("prior_newest") - F.make_dt_interval(secs=F.lit(expiry_seconds)))
-                     .alias("watermark")))
+             .agg(F.min("poll_id").alias("first_poll"),
+                  *[F.min_by(c, "poll_id").alias(c) for c in OHLCV]))
+    marked = prior_running_max(first, [], "first_poll", "ts", "newest_before", ARRIVAL_PIECE)
+    watermark = F.col("newest_before") - F.make_dt_interval(secs=F.lit(expiry_seconds))
     w = F.window("ts", size)
-    kept = (first.join(marks, "first_poll", "left")
-            .where(F.col("watermark").isNull() | (w.end > F.col("watermark"))))
+    kept = marked.where(F.col("newest_before").isNull() | (w.end > watermark))
     return _ohlcv_rollup(kept, F.window("ts", size))
 
 

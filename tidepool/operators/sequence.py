@@ -29,10 +29,10 @@ def prior_running_max(df: DataFrame, group_cols: list[str], order_col: str,
                       value_col: str, out_col: str,
                       bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows of the same group
-    with a smaller ``order_col`` (null when there is none).
+    with a strictly smaller ``order_col`` (null when there is none).
 
-    ``order_col`` must be a non-negative integer, unique within a group,
-    such as a topic offset.  Input that already went through
+    ``order_col`` must be a non-negative integer, such as a topic offset;
+    rows may share a value.  Input that already went through
     ``with_piece`` is used as it is.  Rows are cut into pieces of ``bucket_size``
     consecutive positions; each piece is scanned by a window, and the
     maxima of earlier pieces come from a per-piece table of
@@ -40,7 +40,7 @@ def prior_running_max(df: DataFrame, group_cols: list[str], order_col: str,
     """
     keyed = df if "_piece" in df.columns else with_piece(df, group_cols, order_col, bucket_size)
     inside = Window.partitionBy(*group_cols, "_piece").orderBy(order_col) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
     scanned = keyed.withColumn("_inside", F.max(value_col).over(inside))
     earlier = Window.partitionBy(*group_cols).orderBy("_piece") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -86,7 +86,7 @@ def order_signal_publish(spark: SparkSession, base: str) -> DataFrame:
     return B.order_messages(B.signals(clean_bars(spark, base)))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results, stated in DuckDB SQL ----------------------------------
 
 _RAW_BARS = """
 WITH p AS (

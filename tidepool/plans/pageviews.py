@@ -39,7 +39,7 @@ def page_view_user_fold(spark: SparkSession, base: str) -> DataFrame:
     return PV.fold_users(PV.accepted(decoded(spark, base, ("timestamp",))))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results, stated in DuckDB SQL ----------------------------------
 
 PAGE_VIEW_DECODE_SQL = """
 WITH msgs AS (

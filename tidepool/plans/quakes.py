@@ -77,7 +77,7 @@ def quake_magnitude_daily(spark: SparkSession, base: str) -> DataFrame:
     return Q.magnitude_daily(flat_records(spark, base))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results, stated in DuckDB SQL ----------------------------------
 
 QUAKE_REJECTS_SQL = """
 WITH p AS (

@@ -15,7 +15,7 @@ def user_schema_validation(spark: SparkSession, base: str, subject: str = "users
     return validate(messages, fields).distinct()
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results, stated in DuckDB SQL ----------------------------------
 
 # The users schema at its latest version: first_name and last_name, both
 # required strings.

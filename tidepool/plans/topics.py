@@ -23,7 +23,7 @@ def topic_partition_audit(spark: SparkSession, base: str) -> DataFrame:
     return partition_audit(all_logs(spark, base))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results, stated in DuckDB SQL ----------------------------------
 
 FAN_IN_SQL = """
 SELECT * FROM page_views UNION ALL SELECT * FROM posts UNION ALL SELECT * FROM user_records

@@ -56,7 +56,7 @@ def agent_map_forward(spark: SparkSession, base: str, suffix: str = "YOLO") -> D
     return emitted
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results, stated in DuckDB SQL ----------------------------------
 
 _WS_RE2 = r"[^\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 

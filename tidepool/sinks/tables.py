@@ -33,9 +33,8 @@ class KeyedTable:
         """Current rows: for each key, the row written by the latest batch."""
         rows = spark.read.parquet(self.path)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = F.max_by(F.struct(*values), "batch_id")
-        return (rows.groupBy(*self.keys).agg(latest.alias("_v"))
-                .select(*self.keys, *[F.col("_v." + c).alias(c) for c in values]))
+        # A key appears once per batch, so per-column max_by picks one row.
+        return rows.groupBy(*self.keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Rewrite the current rows as one batch, to be followed by removal

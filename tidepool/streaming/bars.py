@@ -48,10 +48,7 @@ def ingest_queries(polls: DataFrame, root: str, kafka_bootstrap: str | None = No
 
     bars = BR.normalize(polls).withWatermark("ts", expiry)
     table = KeyedTable(f"{root}/bars", ["symbol", "ts"])
-    first = (bars.groupBy("symbol", "ts")
-             .agg(F.min_by(F.struct(*BR.OHLCV), F.struct("polled_at", "poll_id")).alias("b"),
-                  F.min("polled_at").alias("first_polled_at"))
-             .select("symbol", "ts", *[F.col("b." + c).alias(c) for c in BR.OHLCV], "first_polled_at"))
+    first = BR.distinct_bars(bars)
     w = (first.writeStream.outputMode("update")
          .option("checkpointLocation", f"{root}/checkpoints/bars").foreachBatch(table.write_batch))
     q_table = (w.trigger(availableNow=True) if available_now else w).start()

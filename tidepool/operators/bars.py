@@ -15,7 +15,8 @@ from tidepool.functions import json as J
 from tidepool.operators.frames import bind
 from tidepool.operators.sequence import prior_running_max
 
-BAR_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# Bar times are UTC, written with a trailing Z.
+BAR_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 OHLCV = ["open", "high", "low", "close", "volume"]
 _SOURCE_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
 
@@ -38,7 +39,8 @@ def normalize(polls: DataFrame) -> DataFrame:
     members = exploded.select("poll_id", "polled_at", "symbol",
                               *[J.member(F.col("bar"), m).alias(m) for m in ["t", *_SOURCE_FIELDS.values()]])
     t = F.when(J.type_is(F.col("t"), "string"), F.variant_get("t", "$", "string"))
-    fields = {"t": t, "ts": F.try_to_timestamp(t, F.lit(BAR_TIME_FORMAT))}
+    ts = F.when(t.endswith("Z"), F.try_to_timestamp(t, F.lit(BAR_TIME_FORMAT)))
+    fields = {"t": t, "ts": ts}
     valid = F.lit(True)
     for dst, src in _SOURCE_FIELDS.items():
         is_num = J.type_is(F.col(src), "number")

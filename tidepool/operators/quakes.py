@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
+from tidepool.functions.time import parse_utc, utc_date, utc_instant
 from tidepool.operators.frames import bind
 from tidepool.operators.sequence import next_in_order
 
@@ -158,8 +159,8 @@ def last_feature(checked: DataFrame) -> DataFrame:
 
 
 def epoch_ms(instant: str) -> Column:
-    """Epoch milliseconds of an ISO instant given in UTC."""
-    return F.unix_millis(F.to_timestamp(F.lit(instant)))
+    """Epoch milliseconds of an ISO instant (UTC when it names no zone)."""
+    return F.lit(int(utc_instant(instant).timestamp() * 1000))
 
 
 def in_time_range(flat: DataFrame, start: str, end: str | None = None) -> DataFrame:
@@ -202,7 +203,7 @@ def coverage_gaps(polls: DataFrame) -> DataFrame:
     """
     ok = (polls.where(F.col("http_status") == 200)
           .select("poll_id", "polled_at",
-                  F.to_timestamp("start_time", "yyyy-MM-dd'T'HH:mm:ss").alias("covered_from")))
+                  parse_utc(F.col("start_time")).alias("covered_from")))
     paired = next_in_order(ok, ["polled_at", "poll_id"], ["poll_id", "covered_from"])
     gaps = paired.where(F.col("next_covered_from") > F.col("polled_at"))
     gap_us = F.unix_micros("next_covered_from") - F.unix_micros("polled_at")
@@ -220,7 +221,7 @@ def magnitude_daily(flat: DataFrame) -> DataFrame:
     counting needs no row expansion and a busy day is combined map side.
     """
     per_event = (flat.where(F.col("time").isNotNull())
-                 .select(F.to_date("event_time").alias("day"), "type", "event_id", "mag")
+                 .select(utc_date(F.col("event_time")).alias("day"), "type", "event_id", "mag")
                  .groupBy("day", "type", "event_id")
                  .agg(F.count(F.lit(1)).alias("n"), F.max("mag").alias("mx"),
                       F.sum("mag").alias("s"), F.count("mag").alias("c")))

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import utc_date
 from tidepool.operators import backtest as B
 from tidepool.operators import prices as P
 from tidepool.operators import quakes as Q
@@ -66,7 +67,7 @@ def write_alert_report(spark: SparkSession, base: str, out: str, start: str, end
     flat = quakes.flat_records(spark, base)
     report = (Q.at_alert_level(Q.in_time_range(flat, start, end), level)
               .select("poll_id", "pos", "time", "place", "cdi", "tsunami",
-                      F.to_date("event_time").alias("event_date")))
+                      utc_date(F.col("event_time")).alias("event_date")))
     write_table(report, f"{out}/alert_report", partition_by=["event_date"])
 
 

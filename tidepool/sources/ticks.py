@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import utc_instant
+
 
 def tick_stream(spark: SparkSession, rows_per_tick: int, interval: str = "5 seconds") -> DataFrame:
     """A stream of (tick_time, index) rows; use with
@@ -28,7 +30,7 @@ def tick_batch(spark: SparkSession, rows_per_tick: int, ticks: int, start: str,
     n = rows_per_tick * ticks
     tick = F.floor(F.col("id") / F.lit(rows_per_tick))
     return spark.range(n).select(
-        (F.to_timestamp(F.lit(start)) + F.make_dt_interval(secs=tick * interval_seconds)).alias("tick_time"),
+        (F.lit(utc_instant(start)) + F.make_dt_interval(secs=tick * interval_seconds)).alias("tick_time"),
         (F.col("id") % F.lit(rows_per_tick)).alias("index"))
 
 

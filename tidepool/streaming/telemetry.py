@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as TM
 from tidepool.sinks.tables import KeyedTable
 
@@ -22,7 +23,7 @@ def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
                .dropDuplicatesWithinWatermark(["seq"])
                .where(F.col("metric") == TM.KPI_METRIC)
                .observe("kpi_total", F.count(F.lit(1)).alias("kpi")))
-    daily = samples.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("kpi"))
+    daily = samples.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("kpi"))
     table = KeyedTable(f"{root}/kpi_daily", ["day"])
     w = (daily.writeStream.outputMode("update")
          .option("checkpointLocation", f"{root}/checkpoints/kpi_daily")

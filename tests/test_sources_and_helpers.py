@@ -110,3 +110,19 @@ def test_polled_responses_feed_the_quake_jobs(spark):
     checked = Q.check_polls(as_polls(responses))
     assert [r.reason for r in Q.rejected_polls(checked).collect()] == ["http_status"]
     assert Q.flatten(checked).count() == 5
+
+
+class Echo:
+    """Stand-in endpoint for the tests: 200 for even ids, 404 otherwise."""
+
+    def get(self, url, headers=None):
+        return (200 if int(url.rsplit("=", 1)[1]) % 2 == 0 else 404), None
+
+
+def test_fan_out_records_each_status(spark):
+    from tidepool.sinks.http import fan_out, request_url
+    reqs = spark.range(50).select("id", request_url("http://items.invalid/x", "id", F.col("id")).alias("url"))
+    got = fan_out(reqs, "url", Echo, concurrency=4, max_in_flight=8)
+    rows = got.collect()
+    assert len(rows) == 50 and all(r.status == (200 if r.id % 2 == 0 else 404) for r in rows)
+    assert got.rdd.getNumPartitions() == 2

@@ -46,10 +46,18 @@ def request_url(base: str, param: str, value) -> F.Column:
 
 
 def fan_out(requests: DataFrame, url_col: str, transport_factory: Callable[[], object],
-            concurrency: int = 10, key_col: str | None = None) -> DataFrame:
+            concurrency: int = 10, key_col: str | None = None,
+            max_in_flight: int | None = None) -> DataFrame:
     """One GET per row, at most ``concurrency`` at a time in each task.
     Adds ``status`` (null when no response) and ``error``.  When
-    ``key_col`` is given its value is sent as the Idempotency-Key header."""
+    ``key_col`` is given its value is sent as the Idempotency-Key header.
+
+    ``max_in_flight`` bounds the requests in flight over the whole job for
+    an endpoint with a global limit: the rows are spread over
+    ``max_in_flight // concurrency`` tasks (at least one)."""
+    if max_in_flight is not None:
+        tasks = max(1, max_in_flight // concurrency)
+        requests = requests.repartition(tasks)
     schema = T.StructType(requests.schema.fields + [
         T.StructField("status", T.IntegerType()), T.StructField("error", T.StringType())])
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.tables import is_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -102,11 +104,9 @@ class Notifier:
         spark = batch.sparkSession
         keyed = batch.withColumn("idempotency_key",
                                  F.concat_ws(":", *[F.col(c).cast("string") for c in self.key_cols]))
-        try:
+        if is_dir(spark, self.log_path):
             done = spark.read.parquet(self.log_path).where(F.col("status").between(200, 299))
             keyed = keyed.join(done.select("idempotency_key"), "idempotency_key", "left_anti")
-        except Exception:  # no deliveries recorded yet
-            pass
         reqs = keyed.withColumn("url", request_url(self.endpoint, "text", F.col(self.message_col)))
         sent = fan_out(reqs, "url", self.transport_factory, self.concurrency, "idempotency_key")
         sent = sent.select("idempotency_key", "status", "error").persist()

@@ -100,13 +100,14 @@ def stream_table(spark: SparkSession, base: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base, name)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return (reader.option("pathGlobFilter", f"{name}.parquet")
             .parquet(base.rstrip("/")))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder (on any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

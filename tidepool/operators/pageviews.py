@@ -7,11 +7,12 @@ either a typed record or the first reason it was rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.text import decode_utf8
+from tidepool.functions.time import utc_date
 from tidepool.operators.frames import bind
 from tidepool.tables import MESSAGE_KEY
 
@@ -94,3 +95,26 @@ def fold_users(views: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("pages"),
         F.min_by("id", "first_key").alias("first_page"),
         F.max_by("id", "last_key").alias("last_page"))
+
+
+# Buckets per day when ranking pages; each bucket keeps only its own top k.
+TOP_BUCKETS = 64
+
+
+def top_pages_daily(views: DataFrame, k: int = 10, time_col: str = "timestamp") -> DataFrame:
+    """The ``k`` most viewed pages of each UTC day (ties by page id).
+
+    Ranked in two exact steps: the top ``k`` within each (day, hash bucket
+    of the id), then the top ``k`` of those per day.  A page in the day's
+    top ``k`` is in its bucket's top ``k``, so nothing is lost, and a busy
+    day is ranked by many tasks.
+    """
+    daily = (views.groupBy(utc_date(F.col(time_col)).alias("day"), "id")
+             .agg(F.count(F.lit(1)).alias("views")))
+    order = [F.col("views").desc(), F.col("id").asc()]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(TOP_BUCKETS))
+    local = (daily.withColumn("_bucket", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("day", "_bucket").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "id", "views")

@@ -35,6 +35,10 @@ def page_unique_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
     return PV.unique_visitors_approx(PV.accepted(decoded(spark, base)))
 
 
+def page_view_top_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return PV.top_pages_daily(PV.accepted(decoded(spark, base, ("timestamp",))), k)
+
+
 def page_view_user_fold(spark: SparkSession, base: str) -> DataFrame:
     return PV.fold_users(PV.accepted(decoded(spark, base, ("timestamp",))))
 
@@ -96,6 +100,14 @@ SELECT "user", CAST(count(*) AS BIGINT) AS views, CAST(count(DISTINCT id) AS BIG
 FROM d WHERE "user" IS NOT NULL GROUP BY "user"
 """
 
+PAGE_VIEW_TOP_DAILY_SQL = _ACCEPTED + """
+SELECT day, CAST(rank AS INTEGER) AS rank, id, views FROM (
+  SELECT day, id, views, row_number() OVER (PARTITION BY day ORDER BY views DESC, id) AS rank
+  FROM (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, id, CAST(count(*) AS BIGINT) AS views
+        FROM d GROUP BY ALL)
+) WHERE rank <= 10
+"""
+
 # Exact distinct counts; the approximate job must stay within its error bound.
 PAGE_UNIQUE_VISITORS_EXACT_SQL = _ACCEPTED + """
 SELECT id, CAST(count(DISTINCT "user") AS DOUBLE) AS visitors FROM d GROUP BY id

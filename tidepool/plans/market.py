@@ -15,31 +15,38 @@ DEFAULT_WATCH = ["LJWI", "LJWK", "LJWM", "ZZZZ", "ljwj"]
 
 
 def raw_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Valid bar entries of every polled response, one row per (poll, symbol)."""
     return BR.normalize(spread(read_table(spark, base, "bar_polls"), ["poll_id"]))
 
 
 def bar_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Bars under their record field names, repeats across polls kept."""
     return BR.as_records(raw_bars(spark, base))
 
 
 def bar_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The one-minute bar table: one row per (symbol, ts) with its first poll time."""
     return BR.distinct_bars(raw_bars(spark, base))
 
 
 def latest_bar(spark: SparkSession, base: str) -> DataFrame:
+    """The newest bar of each symbol."""
     return BR.latest_bars(raw_bars(spark, base))
 
 
 def symbol_filter(spark: SparkSession, base: str, symbols: list[str] | None = None) -> DataFrame:
+    """Deduplicated bars of the symbols on a watch list."""
     kept = BR.only_symbols(raw_bars(spark, base), DEFAULT_WATCH if symbols is None else symbols)
     return BR.distinct_bars(kept).drop("first_polled_at")
 
 
 def bar_window_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """10-second OHLCV windows per symbol, late bars dropped as a 60 s watermark would."""
     return BR.window_rollup(raw_bars(spark, base))
 
 
 def history(spark: SparkSession, base: str) -> DataFrame:
+    """The daily price history as stored, read with its declared schema."""
     return read_table(spark, base, "price_history")
 
 
@@ -50,6 +57,7 @@ def clean_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_history_load(spark: SparkSession, base: str) -> DataFrame:
+    """Clean daily bars: price rules checked, exact repeats dropped."""
     return P.clean_history(history(spark, base))
 
 
@@ -59,30 +67,37 @@ def price_history_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sma(spark: SparkSession, base: str) -> DataFrame:
+    """10- and 20-bar simple moving averages of the close for every symbol and day."""
     return B.sma(clean_bars(spark, base))
 
 
 def crossover_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Buy and sell signals where the 10-bar average crosses the 20-bar one."""
     return B.signals(clean_bars(spark, base))
 
 
 def trade_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Trades of the 10/20 crossover strategy, filled at the next bar's open."""
     return B.trade_ledger(clean_bars(spark, base))
 
 
 def sma_crossover_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per-symbol result of the 10/20 crossover strategy from 10,000 cash."""
     return B.backtest(clean_bars(spark, base))
 
 
 def sma_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The crossover backtest for every (fast, slow) pair of the sweep grid."""
     return B.parameter_sweep(clean_bars(spark, base))
 
 
 def rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
+    """Daily log returns and their 20-bar rolling standard deviation."""
     return B.rolling_volatility(clean_bars(spark, base))
 
 
 def order_signal_publish(spark: SparkSession, base: str) -> DataFrame:
+    """One order message (key symbol, value side) and log line per signal."""
     return B.order_messages(B.signals(clean_bars(spark, base)))
 
 

@@ -20,26 +20,32 @@ def decoded(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataF
 
 
 def page_view_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Every page-view message decoded, or the reason it was rejected."""
     return decoded(spark, base)
 
 
 def page_view_count(spark: SparkSession, base: str) -> DataFrame:
+    """All-time views per page id over accepted messages."""
     return PV.count_views(PV.accepted(decoded(spark, base)))
 
 
 def page_view_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Views per page id in hourly windows of message time."""
     return PV.hourly_views(PV.accepted(decoded(spark, base, ("timestamp",))))
 
 
 def page_unique_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct users per page id."""
     return PV.unique_visitors_approx(PV.accepted(decoded(spark, base)))
 
 
 def page_view_top_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k most viewed pages of each UTC day."""
     return PV.top_pages_daily(PV.accepted(decoded(spark, base, ("timestamp",))), k)
 
 
 def page_view_user_fold(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: views, distinct pages, first and last page seen."""
     return PV.fold_users(PV.accepted(decoded(spark, base, ("timestamp",))))
 
 

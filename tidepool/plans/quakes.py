@@ -14,66 +14,81 @@ DEFAULT_LEVEL = "orange"
 
 
 def checked_polls(spark: SparkSession, base: str) -> DataFrame:
+    """Stored feed responses with the reason each unusable one is set aside."""
     return Q.check_polls(spread(read_table(spark, base, "quake_polls"), ["poll_id"]))
 
 
 def flat_records(spark: SparkSession, base: str) -> DataFrame:
+    """One typed record per feature of every usable response."""
     return Q.flatten(checked_polls(spark, base))
 
 
 def quake_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """One typed row per feature: properties and coordinates."""
     return flat_records(spark, base).select(*Q.FLAT_COLUMNS)
 
 
 def quake_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Responses that cannot be used, with the first reason that applies."""
     return Q.rejected_polls(checked_polls(spark, base))
 
 
 def quake_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Each record as the JSON message published to the earthquake topic."""
     return Q.record_values(flat_records(spark, base))
 
 
 def location_count(spark: SparkSession, base: str) -> DataFrame:
+    """Records per exact coordinate pair."""
     return Q.location_counts(flat_records(spark, base))
 
 
 def location_key_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Each location as 'latitude,longitude' text and parsed back."""
     return Q.location_key_roundtrip(location_count(spark, base))
 
 
 def last_feature_per_poll(spark: SparkSession, base: str) -> DataFrame:
+    """The last feature of each non-empty response, by position."""
     return Q.last_feature(checked_polls(spark, base))
 
 
 def quake_notify(spark: SparkSession, base: str) -> DataFrame:
+    """One notification (the record's title) per record."""
     return Q.notifications(flat_records(spark, base))
 
 
 def quake_alert_report(spark: SparkSession, base: str, start: str = DEFAULT_START,
                        end: str = DEFAULT_END, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """Time, place, intensity and tsunami flag at one alert level in a time range."""
     return Q.alert_report(flat_records(spark, base), start, end, level)
 
 
 def quake_time_range(spark: SparkSession, base: str, start: str = DEFAULT_START,
                      end: str | None = DEFAULT_END) -> DataFrame:
+    """Records whose event time falls in a half-open range."""
     return (Q.in_time_range(flat_records(spark, base), start, end)
             .select("poll_id", "pos", "event_id", "time"))
 
 
 def quake_alert_level(spark: SparkSession, base: str, level: str = DEFAULT_LEVEL) -> DataFrame:
+    """Records at one alert level."""
     return (Q.at_alert_level(flat_records(spark, base), level)
             .select("poll_id", "pos", "event_id", "alert"))
 
 
 def quake_event_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The latest revision of each event and how often it was received."""
     return Q.latest_events(flat_records(spark, base))
 
 
 def feed_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of time no successful request covered."""
     return Q.coverage_gaps(read_table(spark, base, "quake_polls"))
 
 
 def quake_magnitude_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day and event type: records, events, largest and mean magnitude."""
     return Q.magnitude_daily(flat_records(spark, base))
 
 

@@ -12,14 +12,17 @@ TOPIC_TABLES = ("page_views", "posts", "user_records")
 
 
 def all_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivery of the three topic logs as one DataFrame."""
     return merge_logs(*[read_topic(spark, base, t) for t in TOPIC_TABLES])
 
 
 def fan_in(spark: SparkSession, base: str) -> DataFrame:
+    """The topic logs merged, repeated deliveries kept."""
     return all_logs(spark, base)
 
 
 def topic_partition_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries, messages, redeliveries, gaps and late messages per topic partition."""
     return partition_audit(all_logs(spark, base))
 
 

@@ -28,24 +28,29 @@ def post_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each post message decoded as UTF-8 text, flagged when it is not text."""
     return post_texts(spark, base)
 
 
 def tokenize(spark: SparkSession, base: str) -> DataFrame:
+    """One row per word occurrence with its position in the post."""
     return W.tokenize(post_texts(spark, base))
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """All-time occurrences of every word in the posts."""
     return W.count_words(W.words(post_texts(spark, base)))
 
 
 def word_lookup(spark: SparkSession, base: str,
                 requested: list[str] | None = None) -> DataFrame:
+    """Counts of requested words, 0 for words never seen."""
     return W.lookup_words(spark, W.words(post_texts(spark, base)),
                           DEFAULT_LOOKUP if requested is None else requested)
 
 
 def word_count_json(spark: SparkSession, base: str) -> DataFrame:
+    """Each word's count as a one-member JSON object."""
     return W.counts_as_json(word_count(spark, base))
 
 

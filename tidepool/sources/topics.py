@@ -20,9 +20,15 @@ def read_topic(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_topic(spark: SparkSession, base: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landed topic log with the envelope schema."""
-    return stream_table(spark, base, name, max_files_per_trigger)
+                 max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
+    """Streaming read of a landed topic log with the envelope schema.
+
+    ``spread`` hash-partitions the messages on their name before any
+    decoding, for logs landed as a single file (which one task would read);
+    a later deduplication on the name reuses that partitioning.
+    """
+    stream = stream_table(spark, base, name, max_files_per_trigger)
+    return stream.repartition(*MESSAGE_KEY) if spread else stream
 
 
 def kafka_topic(spark: SparkSession, bootstrap: str, topics: str,

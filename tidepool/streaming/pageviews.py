@@ -18,9 +18,11 @@ from tidepool.tables import MESSAGE_KEY
 
 
 def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
-    # Decode in the scan tasks, then deduplicate the narrow decoded rows.
-    decoded = distinct_messages(PV.decode_page_views(views))
-    counts = PV.count_views(PV.accepted(decoded))
+    # Decode first, then deduplicate each output on its own: copies of a
+    # message are equal, so both are accepted or both rejected, and the
+    # quarantine keeps state only for rejected messages.
+    decoded = PV.decode_page_views(views)
+    counts = PV.count_views(distinct_messages(PV.accepted(decoded)))
     table = KeyedTable(f"{root}/page_view_counts", ["id"])
 
     def trig(w):
@@ -29,7 +31,7 @@ def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
     q_counts = trig(counts.writeStream.outputMode("update")
                     .option("checkpointLocation", f"{root}/checkpoints/page_view_counts")
                     .foreachBatch(table.write_batch)).start()
-    rejects = decoded.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "error")
+    rejects = distinct_messages(decoded.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "error"))
     q_rejects = trig(rejects.writeStream.outputMode("append")
                      .option("checkpointLocation", f"{root}/checkpoints/page_view_rejects")
                      .foreachBatch(append_with_batch(f"{root}/page_view_rejects"))).start()
@@ -37,10 +39,10 @@ def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
 
 
 def run_page_views(spark: SparkSession, base: str, root: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
     """Consume the page-view topic available in ``base`` and return the
     current view counts; re-running with the same ``root`` resumes."""
-    views = stream_topic(spark, base, "page_views", max_files_per_trigger)
+    views = stream_topic(spark, base, "page_views", max_files_per_trigger, spread)
     for q in page_view_queries(views, root):
         q.awaitTermination()
     return KeyedTable(f"{root}/page_view_counts", ["id"]).read(spark)

@@ -44,8 +44,11 @@ class WordCountPaths:
 def word_count_queries(posts: DataFrame, paths: WordCountPaths, available_now: bool = True,
                        processing_time: str | None = None):
     """Start the count and quarantine queries on a stream of post messages."""
-    texts = W.decode_text(distinct_messages(posts))
-    counts = W.count_words(W.words(texts.where(F.col("valid"))))
+    # Decode first, then deduplicate each output on its own (copies of a
+    # message decode alike), so the quarantine keeps state only for
+    # undecodable messages.
+    texts = W.decode_text(posts)
+    counts = W.count_words(W.words(distinct_messages(texts.where(F.col("valid")))))
     table = KeyedTable(paths.counts, ["word"])
 
     def trig(w):
@@ -56,7 +59,7 @@ def word_count_queries(posts: DataFrame, paths: WordCountPaths, available_now: b
     q_counts = trig(counts.writeStream.outputMode("update")
                     .option("checkpointLocation", paths.counts_checkpoint)
                     .foreachBatch(table.write_batch)).start()
-    rejects = texts.where(~F.col("valid")).select(*MESSAGE_KEY)
+    rejects = distinct_messages(texts.where(~F.col("valid")).select(*MESSAGE_KEY))
     q_rejects = trig(rejects.writeStream.outputMode("append")
                      .option("checkpointLocation", paths.rejects_checkpoint)
                      .foreachBatch(append_with_batch(paths.rejects))).start()
@@ -64,12 +67,12 @@ def word_count_queries(posts: DataFrame, paths: WordCountPaths, available_now: b
 
 
 def run_word_count(spark: SparkSession, base: str, root: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
     """Consume everything available in ``base``/posts, then return the
     current counts.  Re-running with the same ``root`` resumes from the
     checkpoints and only reads new files."""
     paths = WordCountPaths(root)
-    posts = stream_topic(spark, base, "posts", max_files_per_trigger)
+    posts = stream_topic(spark, base, "posts", max_files_per_trigger, spread)
     for q in word_count_queries(posts, paths):
         q.awaitTermination()
     return KeyedTable(paths.counts, ["word"]).read(spark)

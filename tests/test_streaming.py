@@ -8,7 +8,6 @@ import tempfile
 import uuid
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 

@@ -24,11 +24,14 @@ from tidepool.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def split_table(src: str, table: str, parts: int) -> tuple[str, list[str]]:
+def split_table(src: str, table: str, parts: int, order_by: str | None = None) -> tuple[str, list[str]]:
     """Write ``table`` as ``parts`` files of a folder table in a new scratch
-    folder; returns (base folder, file paths) with nothing yet in place."""
+    folder, optionally in ``order_by`` order (as a live feed would land
+    them); returns (base folder, file paths) with nothing yet in place."""
     base = tempfile.mkdtemp(prefix="tidepool-stream-")
     rows = pq.read_table(f"{src}/{table}.parquet")
+    if order_by:
+        rows = rows.sort_by(order_by)
     step = -(-rows.num_rows // parts)
     staged = []
     for i in range(parts):
@@ -133,3 +136,41 @@ def test_bar_rollup_stream_runs(spark, data_dir):
     from tidepool.operators import bars as BR
     distinct = BR.distinct_bars(BR.normalize(read_table(spark, base, "bar_polls"))).count()
     assert rolled.agg(F.sum("bars")).first()[0] == distinct
+
+
+def test_feed_ingest_publishes_each_record_once_across_restart(spark, data_dir):
+    from tidepool.streaming import quakes as SQ
+    from tidepool.tables import stream_table
+    src = f"{data_dir}/odd"
+    base, staged = split_table(src, "quake_polls", 3)
+    root = f"{base}/run"
+    place(base, "quake_polls", staged[:1])
+    for q in SQ.feed_ingest_queries(stream_table(spark, base, "quake_polls"), root):
+        q.awaitTermination()
+    place(base, "quake_polls", staged[1:])
+    for q in SQ.feed_ingest_queries(stream_table(spark, base, "quake_polls"), root):
+        q.awaitTermination()
+    published = spark.read.parquet(f"{root}/earthquake_topic")
+    expected = quakes.quake_feed_ingest(spark, src)
+    assert published.count() == expected.count()
+    assert_same_rows(published.select(F.col("value").cast("string").alias("value")).toPandas(),
+                     expected.select("value").toPandas(), ["value"])
+
+
+def test_bar_ingest_publishes_each_bar_once_across_restart(spark, data_dir):
+    from tidepool.plans import market
+    from tidepool.sinks.tables import KeyedTable
+    from tidepool.tables import stream_table
+    src = f"{data_dir}/odd"
+    # Polls land in poll order; the stream recognises repeats within its
+    # watermark, so a poll arriving more than a day late would be dropped.
+    base, staged = split_table(src, "bar_polls", 4, order_by="poll_id")
+    root = f"{base}/run"
+    for part in (staged[:2], staged[2:]):
+        place(base, "bar_polls", part)
+        for q in SB.ingest_queries(stream_table(spark, base, "bar_polls"), root):
+            q.awaitTermination()
+    expected = market.bar_ingest(spark, src)
+    assert spark.read.parquet(f"{root}/bars_topic").count() == expected.count()
+    table = KeyedTable(f"{root}/bars", ["symbol", "ts"]).read(spark)
+    assert_same_rows(table.toPandas(), expected.toPandas(), ["symbol", "ts", "close", "first_polled_at"])

@@ -37,7 +37,10 @@ def ingest_queries(polls: DataFrame, root: str, kafka_bootstrap: str | None = No
     * each new bar is published once to the bar topic as JSON.
 
     Repeats of a bar are recognised within a watermark trailing the newest
-    bar time by ``expiry``, which bounds the state kept per symbol.
+    bar time by ``expiry``, which bounds the state kept per symbol.  Polls
+    are expected in roughly poll order: a bar first seen more than
+    ``expiry`` behind the newest bar is late and dropped.  The batch
+    ``distinct_bars`` has no such limit.
     """
     parsed = F.from_json(F.col("body"), "map<string, variant>")
     bad = polls.where(parsed.isNull()).select("poll_id", "polled_at", "body")

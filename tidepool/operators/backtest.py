@@ -151,21 +151,38 @@ def backtest(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
 def parameter_sweep(bars: DataFrame, pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """Backtest every (fast, slow) pair on every symbol in one pass.
 
-    Moving sums for all lengths come from one window step; the pairs are
-    then exploded into rows keyed by (symbol, fast, slow).  Hash
-    partitioning on symbol already clusters those keys, so the per-pair
-    windows add no shuffle.
+    One window pass per symbol computes the moving sums for all lengths,
+    the crossing sign of every pair (as an array), the previous bar's signs
+    and the next bar's fill.  Only bars where some pair crosses are then
+    exploded into per-pair signal rows, so the per-pair windows sort
+    signals, not bars.  Hash partitioning on symbol already clusters
+    (symbol, fast, slow), so those windows add no shuffle.
     """
     pairs = pairs or SWEEP_PAIRS
     lengths = sorted({n for p in pairs for n in p})
+    w = _w(["symbol"])
     summed = with_moving_sums(bars, lengths, ["symbol"])
-    grid = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow"),
-                              cross_sign(f, s).alias("sign")) for f, s in pairs])
-    per_pair = summed.select("symbol", "ts", "open", F.explode(grid).alias("p")) \
-        .select("symbol", "ts", "open", "p.fast", "p.slow", F.col("p.sign").alias("_sign"))
+    signs = F.array(*[cross_sign(f, s) for f, s in pairs])
+    marked = summed.select("symbol", "ts", signs.alias("signs"),
+                           F.lag(signs).over(w).alias("prev"),
+                           F.lead("ts").over(w).alias("entry_ts"),
+                           F.lead("open").over(w).alias("entry_price"))
+    sides = F.transform(F.arrays_zip("signs", "prev"), lambda z: (
+        F.when((z["prev"] < 0) & (z["signs"] > 0), F.lit(1))
+        .when((z["prev"] > 0) & (z["signs"] < 0), F.lit(-1))))
+    grid = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow")) for f, s in pairs])
+    fills = (marked.where(F.col("entry_ts").isNotNull())
+             .select("symbol", "entry_ts", "entry_price",
+                     F.arrays_zip(grid.alias("pair"), sides.alias("side")).alias("z"))
+             .where(F.exists("z", lambda e: e["side"].isNotNull()))
+             .select("symbol", "entry_ts", "entry_price", F.explode("z").alias("e"))
+             .where(F.col("e.side").isNotNull())
+             .select("symbol", F.col("e.pair.fast").alias("fast"), F.col("e.pair.slow").alias("slow"),
+                     "entry_ts", F.col("e.side").alias("side"), "entry_price"))
     keys = ["symbol", "fast", "slow"]
-    marked = with_signals(per_pair, keys=keys, sign_col="_sign")
-    trades = trades_from_signals(marked, keys)
+    wt = Window.partitionBy(*keys).orderBy("entry_ts")
+    r = F.lead("entry_price").over(wt) / F.col("entry_price")
+    trades = fills.withColumn("ret", F.col("side") * (r - 1) - F.lit(COMMISSION) * (1 + r))
     grid_rows = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow")) for f, s in pairs])
     universe = (bars.select("symbol").distinct()
                 .select("symbol", F.explode(grid_rows).alias("p"))

@@ -118,24 +118,30 @@ def summarize(trades: DataFrame, universe: DataFrame, keys: list[str] | None = N
     """Per key: trade count, closed trades, win rate, final equity and
     maximum drawdown, compounding closed trades in entry order from the
     starting cash.  Equity is 0 from the first return of -100% or worse.
-    Keys of ``universe`` without trades get the untouched starting cash."""
+    Keys of ``universe`` without trades get the untouched starting cash.
+
+    One running window over the trades and one aggregation: the open last
+    trade has no return, which the running product, maximum and the
+    closed-only aggregates all skip.
+    """
     keys = keys or ["symbol"]
     run = Window.partitionBy(*keys).orderBy("entry_ts") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closed = trades.where(F.col("ret").isNotNull())
+    closed = F.col("ret").isNotNull()
     ruined = F.max((F.col("ret") <= -1).cast("int")).over(run) == 1
-    equity = F.when(ruined, F.lit(0.0)).otherwise(F.lit(START_CASH) * F.product(1 + F.col("ret")).over(run))
-    path = closed.select(*keys, "entry_ts", "ret", equity.alias("equity"))
+    growth = F.product(1 + F.col("ret")).over(run)
+    equity = F.when(closed, F.when(ruined, F.lit(0.0)).otherwise(F.lit(START_CASH) * growth))
+    path = trades.select(*keys, "entry_ts", "ret", equity.alias("equity"))
     peak = F.greatest(F.lit(START_CASH), F.max("equity").over(run))
     path = path.withColumn("drawdown", 1 - F.col("equity") / peak)
-    closed_stats = path.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("closed_trades"),
-        F.avg((F.col("ret") > 0).cast("double")).alias("win_rate"),
-        F.max_by("equity", "entry_ts").alias("final_equity"),
+    stats = path.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count("ret").alias("closed_trades"),
+        F.avg(F.when(closed, (F.col("ret") > 0).cast("double"))).alias("win_rate"),
+        F.max_by("equity", F.when(closed, F.col("entry_ts"))).alias("final_equity"),
         F.max("drawdown").alias("max_drawdown"))
-    all_stats = trades.groupBy(*keys).agg(F.count(F.lit(1)).alias("trades"))
     return (universe.select(*keys).distinct()
-            .join(all_stats, keys, "left").join(closed_stats, keys, "left")
+            .join(stats, keys, "left")
             .select(*keys,
                     F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
                     F.coalesce("closed_trades", F.lit(0)).cast("bigint").alias("closed_trades"),

@@ -56,3 +56,12 @@ def test_histogram_buckets_never_decrease(spark, data_dir):
     drops = h.withColumn("prev", F.lag("bucket").over(w)).where(F.col("bucket") < F.col("prev"))
     assert drops.count() == 0
     assert h.where((F.col("le") == float("inf")) & (F.col("bucket") != F.col("count"))).count() == 0
+
+
+def test_exposition_series_match_sql(spark, data_dir):
+    from tests.conftest import duck_for
+    for data_set in ("sf0.001", "odd"):
+        base = f"{data_dir}/{data_set}"
+        got = telemetry.telemetry_exposition(spark, base).drop("line").toPandas()
+        expected = duck_for(base).execute(telemetry.TELEMETRY_SERIES_SQL).df()
+        assert_same_rows(got, expected, ["metric", "labels", "kind", "value"])

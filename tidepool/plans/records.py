@@ -10,6 +10,8 @@ from tidepool.tables import MESSAGE_KEY, read_table, spread
 
 
 def user_schema_validation(spark: SparkSession, base: str, subject: str = "users") -> DataFrame:
+    """Each user message checked against the subject's latest registered
+    schema: the decoded fields when valid, the sorted errors otherwise."""
     fields = latest_schema(read_table(spark, base, "subject_schemas"), subject)
     messages = spread(read_topic(spark, base, "user_records"), MESSAGE_KEY)
     return validate(messages, fields).distinct()

@@ -55,8 +55,8 @@ def word_count_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def agent_map_forward(spark: SparkSession, base: str, suffix: str = "YOLO") -> DataFrame:
-    """The emitted output of the test agents; see ``W.map_and_forward`` for
-    the forwarded copy."""
+    """Each decodable post with a suffix appended (the forwarded, unchanged
+    copy comes from ``operators.words.map_and_forward``)."""
     emitted, _ = W.map_and_forward(post_texts(spark, base), suffix)
     return emitted
 

@@ -122,9 +122,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     few tasks, which would then do all per-row decoding alone.  Spreading
     on the message key also places redelivered copies together, so a later
     deduplication on those keys needs no second shuffle.  A scan that is
-    already wide is returned unchanged and decodes in its own tasks.
+    already wide is returned unchanged and decodes in its own tasks.  The
+    spread is capped at the session's shuffle partitions, so a small table
+    on a large cluster is not cut into thousands of tiny tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = min(spark.sparkContext.defaultParallelism,
+                 int(spark.conf.get("spark.sql.shuffle.partitions")))
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)

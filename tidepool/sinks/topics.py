@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def as_messages(df: DataFrame, key: Column | None, value: Column, topic: str) -> DataFrame:
-    """Rows as topic messages: binary key and value, topic and send time."""
+def as_messages(df: DataFrame, key: Column | None, value: Column, topic: str,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows as topic messages: binary key and value, topic and send time.
+    Columns in ``keep`` ride along into a file-landed topic (Kafka receives
+    key, value and topic only)."""
     k = key.cast("binary") if key is not None else F.lit(None).cast("binary")
     return df.select(k.alias("key"), value.cast("binary").alias("value"),
-                     F.lit(topic).alias("topic"), F.current_timestamp().alias("timestamp"))
+                     F.lit(topic).alias("topic"), F.current_timestamp().alias("timestamp"), *keep)
 
 
 def publish_stream(messages: DataFrame, target: str, checkpoint: str,

@@ -96,3 +96,21 @@ def test_landing_polled_responses(spark):
     assert landed.count() == 3
     assert sorted(r.start_time for r in landed.collect()) == [
         "2026-03-02T00:00:00", "2026-03-02T00:00:10", "2026-03-02T00:00:20"]
+
+
+def test_partitioned_database_scan_reads_every_row(spark):
+    import datetime as dt
+    import uuid
+
+    from tidepool.sources.jdbc import column_report, partitioned_scan
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:scan_{uuid.uuid4().hex};create=true"
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"s{i % 3}", start + dt.timedelta(days=i), float(i)) for i in range(40)]
+    rows += [rows[5], ("s9", None, 1.0)]  # a repeated row and a null partition value
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, close double")
+    df.write.jdbc(url, "PRICES", mode="overwrite", properties=props)
+    got = partitioned_scan(spark, url, "PRICES", "ts", 4, props)
+    assert got.rdd.getNumPartitions() == 4
+    assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    assert [name for name, _ in column_report(spark, url, "PRICES", props)] == ["symbol", "ts", "close"]

@@ -153,3 +153,16 @@ def test_series_indicator_runs_user_function(spark, data_dir):
     got = B.apply_series_indicator(bars, cumulative_return, "symbol string, ts timestamp, growth double")
     first = got.groupBy("symbol").agg(F.min_by("growth", "ts").alias("g")).collect()
     assert got.count() == bars.count() and all(abs(r["g"] - 1.0) < 1e-12 for r in first)
+
+
+def test_word_count_equals_python_split_on_documents(spark, data_dir):
+    from collections import Counter
+
+    from tidepool.operators import words as W
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    got = {r["word"]: r["count"] for r in W.count_words(W.words(docs, "text")).collect()}
+    expected = Counter()
+    for row in docs.select("text").toLocalIterator():
+        if row["text"] is not None:
+            expected.update(row["text"].split())
+    assert got == dict(expected)

@@ -18,7 +18,7 @@ from tidepool.operators.sequence import next_in_order, prior_running_max
 from tidepool.plans import market, pageviews, quakes, telemetry
 
 
-@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd", "sf0.1"])
 def test_unique_visitors_within_bound(spark, data_dir, data_set):
     base = f"{data_dir}/{data_set}"
     got = {r["id"]: r["visitors"] for r in pageviews.page_unique_visitors_approx(spark, base).collect()}
@@ -31,7 +31,7 @@ def test_unique_visitors_within_bound(spark, data_dir, data_set):
             assert abs(got[page] - n) <= 0.1 * n, page
 
 
-@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd", "sf0.1"])
 def test_percentiles_within_rank_bound(spark, data_dir, data_set):
     base = f"{data_dir}/{data_set}"
     got = telemetry.latency_percentiles_approx(spark, base).toPandas()

@@ -55,3 +55,13 @@ def test_jobs_write_their_outputs(spark, data_dir):
     assert bars.count() == market.bar_ingest(spark, base).count()
     summary = jobs.run_backtest(spark, base)
     assert summary.where(F.col("final_equity").isNull()).count() == 0
+
+
+def test_agents_forward_a_copy(spark, data_dir):
+    base = f"{data_dir}/odd"
+    emitted = jobs.run_agents(spark, base)
+    run = newest(spark, "agent_map_forward")
+    forwarded = spark.read.parquet(f"{run}/forwarded")
+    assert forwarded.count() == emitted.count()
+    joined = emitted.alias("e").join(forwarded.alias("f"), ["topic", "partition", "offset"])
+    assert joined.where(F.col("e.value") != F.concat(F.col("f.value"), F.lit("YOLO"))).count() == 0

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import backtest as B
-from tidepool.plans import market, outputs, quakes, records
+from tidepool.operators import words as W
+from tidepool.plans import market, outputs, quakes, records, words
 from tidepool.session import run_folder
 from tidepool.sinks.tables import KeyedTable, write_table
 from tidepool.sinks.topics import as_messages, publish
@@ -124,3 +125,14 @@ def count_kpis(spark: SparkSession, base: str) -> DataFrame:
     q.awaitTermination()
     log.info("kpi running total: %d", ST.observed_total(q))
     return KeyedTable(f"{root}/kpi_daily", ["day"]).read(spark)
+
+
+def run_agents(spark: SparkSession, base: str, suffix: str = "YOLO") -> DataFrame:
+    """The two test agents over the posts: the unchanged texts are
+    forwarded to a second output table, and the texts with ``suffix``
+    appended are returned."""
+    out = run_folder(spark, "agent_map_forward")
+    emitted, forwarded = W.map_and_forward(words.post_texts(spark, base), suffix)
+    write_table(forwarded, f"{out}/forwarded")
+    write_table(emitted, f"{out}/emitted")
+    return spark.read.parquet(f"{out}/emitted")

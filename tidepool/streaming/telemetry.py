@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as TM
 from tidepool.sinks.tables import KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
     """Daily KPI counts upserted into a table keyed by day, with the
@@ -25,9 +29,16 @@ def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
                .observe("kpi_total", F.count(F.lit(1)).alias("kpi")))
     daily = samples.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("kpi"))
     table = KeyedTable(f"{root}/kpi_daily", ["day"])
+
+    def write_and_report(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        # One row per day, so the running total is a small read.
+        total = table.read(batch.sparkSession).agg(F.sum("kpi")).first()[0] or 0
+        log.info("kpi running total after batch %d: %d", batch_id, total)
+
     w = (daily.writeStream.outputMode("update")
          .option("checkpointLocation", f"{root}/checkpoints/kpi_daily")
-         .foreachBatch(table.write_batch))
+         .foreachBatch(write_and_report))
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()

@@ -114,3 +114,36 @@ def test_partitioned_database_scan_reads_every_row(spark):
     assert got.rdd.getNumPartitions() == 4
     assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
     assert [name for name, _ in column_report(spark, url, "PRICES", props)] == ["symbol", "ts", "close"]
+
+
+def test_spread_only_touches_coarse_scans(spark, data_dir):
+    from tidepool.tables import MESSAGE_KEY, read_table, spread
+    one_file = read_table(spark, f"{data_dir}/sf0.001", "page_views")
+    spread_out = spread(one_file, MESSAGE_KEY)
+    assert spread_out is not one_file and spread_out.rdd.getNumPartitions() > 1
+    folder = tempfile.mkdtemp(prefix="tidepool-wide-")
+    one_file.repartition(32).write.parquet(f"{folder}/page_views.parquet")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
+                                             "spark.sql.files.openCostInBytes")}
+    try:
+        # Small read splits, so that each file is read by its own task.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        spark.conf.set("spark.sql.files.openCostInBytes", "4096")
+        wide = read_table(spark, folder, "page_views")
+        assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert spread(wide, MESSAGE_KEY) is wide
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
+def test_keyed_table_compaction_keeps_current_values(spark):
+    from tidepool.sinks.tables import KeyedTable
+    table = KeyedTable(f"{tempfile.mkdtemp(prefix='tidepool-keyed-')}/t", ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1)  # a retried batch
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    assert before == [("a", 5), ("b", 1)]
+    table.compact(spark, 2)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before

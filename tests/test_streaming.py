@@ -7,6 +7,7 @@ import sys
 import tempfile
 import uuid
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -174,3 +175,36 @@ def test_bar_ingest_publishes_each_bar_once_across_restart(spark, data_dir):
     assert spark.read.parquet(f"{root}/bars_topic").count() == expected.count()
     table = KeyedTable(f"{root}/bars", ["symbol", "ts"]).read(spark)
     assert_same_rows(table.toPandas(), expected.toPandas(), ["symbol", "ts", "close", "first_polled_at"])
+
+
+def test_bar_rollup_stream_drops_bars_behind_its_watermark(spark):
+    import datetime as dt
+    import json
+    import os
+
+    base = tempfile.mkdtemp(prefix="tidepool-rollup-")
+    os.makedirs(f"{base}/bar_polls.parquet")
+    epoch = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up polls: four arrivals of one symbol's bars, by seconds after
+    # the epoch above.
+    arrivals = [[0, 9, 10], [100], [5], [6, 45]]
+    poll_id = 0
+    for i, seconds in enumerate(arrivals):
+        rows = []
+        for s in seconds:
+            t = (epoch + dt.timedelta(seconds=s)).strftime("%Y-%m-%dT%H:%M:%SZ")
+            body = json.dumps({"SYMB": {"t": t, "o": 1.0, "h": 2.0, "l": 0.5, "c": 1.5, "v": 10.0}})
+            rows.append((poll_id, epoch + dt.timedelta(seconds=s), body))
+            poll_id += 1
+        path = f"{base}/bar_polls.parquet/part-{i}.parquet"
+        pd.DataFrame(rows, columns=["poll_id", "polled_at", "body"]).to_parquet(path)
+        # The file stream takes files in modification-time order.
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    root = f"{base}/run"
+    from tidepool.tables import stream_table
+    SB.rollup_query(stream_table(spark, base, "bar_polls", max_files_per_trigger=1), root).awaitTermination()
+    from tidepool.sinks.tables import KeyedTable
+    got = KeyedTable(f"{root}/bar_windows", ["symbol", "window_start"]).read(spark)
+    start = F.unix_seconds("window_start") - F.lit(int(epoch.timestamp()))
+    counts = {r["offset"]: r["bars"] for r in got.select(start.alias("offset"), "bars").collect()}
+    assert counts == {0: 3, 10: 1, 40: 1, 100: 1}

@@ -39,7 +39,7 @@ def test_price_history_and_backtest_tables(spark, data_dir):
 
 def test_orders_published_once_and_logged(spark, data_dir):
     base = f"{data_dir}/odd"
-    lines = outputs.publish_orders(spark, base, f"{scratch()}/orders")
+    lines = outputs.publish_order_messages(spark, base, f"{scratch()}/orders")
     expected = market.order_signal_publish(spark, base)
     assert_same_rows(lines.toPandas(), expected.toPandas(), ["key", "value", "line"])
 

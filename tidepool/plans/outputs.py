@@ -43,7 +43,7 @@ def write_backtest(spark: SparkSession, base: str, out: str) -> None:
     write_table(B.summarize(ledger, bars), f"{out}/backtest_summary")
 
 
-def publish_orders(spark: SparkSession, base: str, topic_dir: str,
+def publish_order_messages(spark: SparkSession, base: str, topic_dir: str,
                    kafka_bootstrap: str | None = None) -> DataFrame:
     """Publish one order message per crossover signal to the order topic,
     keyed by symbol, and return the order lines as a consumer logs them."""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_overlaps
+from tidepool.llm.language import held_out, identify_languages, train_languages
+from tidepool.llm.licenses import find_licenses
+from tidepool.llm.line_quality import clean_lines
 from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.sharding import shuffle_into_shards
 from tidepool.tables import read_table
@@ -27,3 +30,21 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     sharded = shuffle_into_shards(read_table(spark, base, "documents"), shards=16)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
                           "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices in the documents, with licence, similarity and place."""
+    return find_licenses(read_table(spark, base, "documents"))
+
+
+def line_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's counts and whether it is kept after removing bad lines."""
+    return clean_lines(read_table(spark, base, "documents"), with_text=False)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents."""
+    docs = read_table(spark, base, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    model = train_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_overlaps
@@ -10,7 +12,12 @@ from tidepool.llm.language import held_out, identify_languages, train_languages
 from tidepool.llm.licenses import find_licenses
 from tidepool.llm.line_quality import clean_lines
 from tidepool.llm.near_duplicates import near_duplicates
+from tidepool.llm.packing import pack, word_count
+from tidepool.llm.secrets import find_secrets, span_list
 from tidepool.llm.sharding import shuffle_into_shards
+from tidepool.llm.token_counts import TokenCounter, count_tokens
+from tidepool.llm.warc import read_warc, write_warc
+from tidepool.session import run_folder
 from tidepool.tables import read_table
 
 
@@ -48,3 +55,36 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = train_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's tokens, and whether it is longer than 4,096 of them."""
+    counter = TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(read_table(spark, base, "documents"), counter).withColumn(
+        "over_limit", F.col("n_tokens") > 4096)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's record after writing the pages to archives and reading them back."""
+    folder = run_folder(spark, "archived_pages")
+    pages = read_table(spark, base, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = read_warc(write_warc(pages, folder), folder, with_payload=False)
+    return records.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast(kind))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's credentials: counts and places."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return find_secrets(read_table(spark, base, "documents")).select(
+        "doc_id", *map(count, ("assign", "access", "hex")),
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.sort_array(F.concat("base", "linked"))).alias("spans"))
+
+
+def training_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in length buckets and batches, in words."""
+    return pack(read_table(spark, base, "documents"), word_count())

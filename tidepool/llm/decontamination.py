@@ -94,20 +94,24 @@ def suspicious_regions(text: bytes | None, known: np.ndarray) -> list[tuple]:
 
 def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int,
                  identity: float) -> tuple[int, int, int]:
-    """The alignment's stretch with most equal words at ``identity`` or more.
+    """The alignment's stretch with most equal words, ``identity`` of it or more.
 
-    ``shift`` is the item's start in ``doc``.  Returns equal words, first and
-    last + 1 position in ``doc``.  Equal words score 1 and replaced ones so
-    much less that a stretch at ``identity`` scores 0; the stretch with the
-    highest sum is taken.
+    ``shift`` is the item's start in ``doc``.  Returns the equal words and the
+    stretch's first and last + 1 position in ``doc``.
     """
     lo, hi = max(0, shift), min(len(doc), shift + len(item))
     same = doc[lo:hi] == item[lo - shift:hi - shift]
-    sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -identity / (1 - identity)))])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(gains.argmax())
-    start = int(sums[:end + 1].argmin())
-    return int(same[start:end].sum()), lo + start, lo + end
+    # A stretch has enough equal words if these sums do not fall over it, so
+    # each end pairs with the first start whose sum is not above its own.
+    sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - identity, -identity))])
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -(sums + 1e-9))
+    equal = np.concatenate([[0], np.cumsum(same)])
+    end = int((equal - equal[starts]).argmax())
+    start = int(starts[end])
+    found = int(equal[end] - equal[start])
+    if found:
+        start += int(same[start:].argmax())
+    return found, lo + start, lo + end
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",

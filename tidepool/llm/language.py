@@ -74,7 +74,10 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray):
         """``counts``: a row of n-gram counts for each language."""
-        self.languages, self.code = languages, codewords(len(languages))
+        self.languages = languages
+        if not languages:
+            return
+        self.code = codewords(len(languages))
         shares = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
         self.weights = np.stack([
             np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0))
@@ -87,7 +90,7 @@ class LanguageModel:
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The language and how clearly its codeword wins, from 0 (tie) to 1."""
         counts = ngram_counts(text)
-        if not counts.any():
+        if not self.languages or not counts.any():
             return UNDETERMINED, 0.0
         if len(self.languages) == 1:
             return self.languages[0], 1.0
@@ -102,7 +105,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """Count n-grams per language over all rows with a text and a language.
 
     The driver receives the sums only: at most ``BUCKETS`` numbers for each
-    language.
+    language.  A model without any labelled row finds every text undetermined.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"),
                            F.col(text_col).cast("binary").alias("text")).dropna()
@@ -125,7 +128,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     counts = np.zeros((len(languages), BUCKETS))
     counts[np.searchsorted(languages, sums["lang"].to_numpy(str)) if languages else [],
            sums["bucket"].to_numpy(int)] = sums["n"]
-    return LanguageModel(languages, counts) if languages else LanguageModel([UNDETERMINED], counts[:0])
+    return LanguageModel(languages, counts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
@@ -133,8 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """``doc_id, lang_pred, score, ambiguous`` for every row of ``docs``.
 
     ``lang_pred`` is one of the model's languages, or ``und`` with score 0 for
-    a text that is null or has no letter.  ``ambiguous`` marks letters-bearing
-    texts whose two best codewords nearly tie.
+    a text that is null or has no letter.  ``ambiguous`` marks texts with
+    letters whose two best codewords nearly tie.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+import shutil
 import tempfile
 
 from pyspark import cloudpickle
@@ -145,5 +146,17 @@ def test_keyed_table_compaction_keeps_current_values(spark):
     table.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1)  # a retried batch
     before = sorted(tuple(r) for r in table.read(spark).collect())
     assert before == [("a", 5), ("b", 1)]
-    table.compact(spark, 2)
+    assert table.compact(spark) == 0  # the latest batch may still be retried
     assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+    table.write_batch(spark.createDataFrame([("a", 6)], "k string, n long"), 1)  # such a retry
+    table.write_batch(spark.createDataFrame([("c", 7)], "k string, n long"), 2)
+    assert table.compact(spark) == 1
+    shutil.rmtree(f"{table.path}/batch_id=0")  # the owner removes what the snapshot covers
+    shutil.rmtree(f"{table.path}/batch_id=1")
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 6), ("b", 1), ("c", 7)]
+
+
+def test_identifier_quotes():
+    from tidepool.sources.jdbc import quote_name
+    assert [quote_name("batch_id", q) for q in ('"', "`", "")] == ['"batch_id"', "`batch_id`", "batch_id"]
+    assert quote_name('a"b', '"') == '"a""b"'

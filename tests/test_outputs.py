@@ -3,6 +3,8 @@ the corresponding query result, and nothing is lost or duplicated."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import tempfile
 
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tidepool.streaming import quakes as SQ
 from tidepool.streaming import telemetry as ST
 from tidepool.streaming import words as SW
 from tidepool.sources.topics import stream_topic
-from tidepool.tables import read_table, stream_table
+from tidepool.tables import TELEMETRY, read_table, stream_table
 
 
 def scratch() -> str:
@@ -83,20 +85,33 @@ def test_agents_stream_two_outputs(spark, data_dir):
     assert forwarded.count() == emitted.count()
 
 
-def test_kpi_stream_reports_running_total(spark, data_dir):
+def test_kpi_stream_reports_running_total(spark, data_dir, caplog):
     base, root = f"{data_dir}/sf0.001", scratch()
-    q = ST.kpi_query(stream_table(spark, base, "telemetry"), root)
-    q.awaitTermination()
+    with caplog.at_level("INFO", logger="tidepool.streaming.telemetry"):
+        ST.kpi_query(stream_table(spark, base, "telemetry"), root).awaitTermination()
     from tidepool.sinks.tables import KeyedTable
     daily = KeyedTable(f"{root}/kpi_daily", ["day"]).read(spark)
     assert_same_rows(daily.toPandas(), telemetry.kpi_daily_count(spark, base).toPandas(), ["day", "kpi"])
-    assert ST.observed_total(q) == telemetry.kpi_daily_count(spark, base).agg(F.sum("kpi")).first()[0]
+    total = telemetry.kpi_daily_count(spark, base).agg(F.sum("kpi")).first()[0]
+    assert caplog.messages[-1].endswith(f": {total}")
+
+
+def test_kpi_samples_count_however_late(spark):
+    from tidepool.plans.jobs import count_kpis
+    base = scratch()
+    root = f"{base}/run"
+    for run, days in enumerate(([20, 20], [1, 20], [2])):  # made-up samples, weeks behind in later runs
+        rows = [(10 * d, dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc), m, {}, 1.0)
+                for d in days for m in ("kpi", "other")]
+        (spark.createDataFrame(rows, TELEMETRY).coalesce(1).write.mode("append")
+         .parquet(f"{base}/telemetry.parquet"))
+        got = {r.day.day: r.kpi for r in count_kpis(spark, base, root).collect()}
+    assert got == {1: 1, 2: 1, 20: 1}
 
 
 def test_bar_ingest_stream(spark, data_dir):
     base, root = f"{data_dir}/odd", scratch()
-    for q in SB.ingest_queries(stream_table(spark, base, "bar_polls"), root):
-        q.awaitTermination()
+    SB.ingest_query(stream_table(spark, base, "bar_polls"), root).awaitTermination()
     from tidepool.sinks.tables import KeyedTable
     table = KeyedTable(f"{root}/bars", ["symbol", "ts"]).read(spark)
     expected = market.bar_ingest(spark, base)

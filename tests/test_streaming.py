@@ -98,7 +98,8 @@ def test_snapshot_retry_replaces_batch(spark, data_dir):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     counts = Q.location_counts(quakes.flat_records(spark, f"{data_dir}/sf0.001")) \
         .withColumnRenamed("count", "occurrence")
-    sink = SnapshotAppender(url, "SNAP", props, valid=~F.isnan("latitude"))
+    skipped = f"{tempfile.mkdtemp(prefix='tidepool-skipped-')}/rows"
+    sink = SnapshotAppender(url, "SNAP", props, valid=~F.isnan("latitude"), quarantine=skipped)
     sink(counts, 0)
     sink(counts, 1)
     sink(counts, 1)  # retried batch
@@ -106,6 +107,11 @@ def test_snapshot_retry_replaces_batch(spark, data_dir):
     n = counts.count()
     assert stored.where("batch_id = 0").count() == n and stored.where("batch_id = 1").count() == n
     assert set(stored.columns) >= {"batch_id", "query_time", "occurrence"}
+    unstorable = spark.range(1500).select(F.lit(float("nan")).alias("latitude"), F.lit(0.0).alias("longitude"),
+                                          F.col("id").alias("occurrence"))
+    sink(counts.unionByName(unstorable), 2)
+    assert spark.read.parquet(skipped).where("batch_id = 2").count() == 1500
+    assert spark.read.jdbc(url, "SNAP", properties=props).where("batch_id = 2").count() == n
 
 
 class AcceptAll:
@@ -119,11 +125,12 @@ def test_notifier_skips_delivered_keys(spark, data_dir):
     notes = Q.notifications(quakes.flat_records(spark, f"{data_dir}/sf0.001"))
     log_path = f"{tempfile.mkdtemp(prefix='tidepool-notify-')}/deliveries"
     notify = Notifier("http://push.invalid/send", log_path, AcceptAll)
-    notify(notes, 0)
-    notify(notes, 1)  # a replay of the same records
-    log = spark.read.parquet(log_path)
-    assert log.where("batch_id = 0").count() == notes.count()
-    assert log.where("batch_id = 1").count() == 0
+    first = notes.limit(1).withColumn("message", F.lit(None).cast("string")).withColumn("pos", F.lit(-1))
+    notes = notes.unionByName(first)  # a record without a title
+    for batch_id in (0, 0, 0, 1):  # two retries of the batch, then a replay of the same records
+        notify(notes, batch_id)
+        log = spark.read.parquet(log_path)
+        assert log.count() == log.select("idempotency_key").distinct().count() == notes.count()
 
 
 def test_bar_rollup_stream_runs(spark, data_dir):
@@ -163,14 +170,15 @@ def test_bar_ingest_publishes_each_bar_once_across_restart(spark, data_dir):
     from tidepool.sinks.tables import KeyedTable
     from tidepool.tables import stream_table
     src = f"{data_dir}/odd"
-    # Polls land in poll order; the stream recognises repeats within its
-    # watermark, so a poll arriving more than a day late would be dropped.
+    # The newest polls land first, so the second run only has bars from days
+    # before, and earlier polls of bars that are already in the table.
     base, staged = split_table(src, "bar_polls", 4, order_by="poll_id")
     root = f"{base}/run"
-    for part in (staged[:2], staged[2:]):
+    for part in (staged[2:], staged[:2]):
         place(base, "bar_polls", part)
-        for q in SB.ingest_queries(stream_table(spark, base, "bar_polls"), root):
-            q.awaitTermination()
+        SB.ingest_query(stream_table(spark, base, "bar_polls", max_files_per_trigger=1),
+                        root).awaitTermination()
+        KeyedTable(f"{root}/bars", ["symbol", "ts"]).compact(spark)
     expected = market.bar_ingest(spark, src)
     assert spark.read.parquet(f"{root}/bars_topic").count() == expected.count()
     table = KeyedTable(f"{root}/bars", ["symbol", "ts"]).read(spark)

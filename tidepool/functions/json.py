@@ -77,22 +77,43 @@ def is_type(v: Column, type_name: str) -> Column:
     return type_is(v, type_name)
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(text: Column, object_type: str) -> Column:
+    """``text`` parsed as ``object_type`` (a struct or map of VARIANT), or null
+    unless it is exactly one standard JSON object.
+
+    Spark's parser stops after the first value and ignores what follows.  So
+    the text is parsed as the first of two array elements; the second holds
+    a hash of the text and is found only if the first ends where the text does.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(pair, f"array<{object_type}>", _STRICT)
+
+    def whole(p: Column) -> Column:
+        end = F.get(p, F.lit(1))["_end"]
+        return (F.size(p) == 2) & (F.variant_get(end, "$", "string") == mark)
+
+    # The filter evaluates the parser once for the test and the result.
+    return F.get(F.get(F.filter(F.array(parsed), whole), F.lit(0)), F.lit(0))
+
+
 def parse_members(text: Column, names: list[str]) -> Column:
     """Parse a JSON object once, keeping only the named members as VARIANT.
 
-    The result is null for null or empty text; its ``_corrupt`` field is
-    set when the text is not a JSON object (malformed, an array or a
-    scalar).  A member is SQL null when absent and a VARIANT null when the
+    The result is null when the text is null or not exactly one standard
+    JSON object.  A member is SQL null when absent and a VARIANT null when the
     JSON value is null.  Other members are skipped by the parser.
     """
-    fields = ", ".join(f"`{n}` variant" for n in names)
-    return F.from_json(text, f"{fields}, _corrupt string",
-                       {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    fields = ", ".join(f"`{n}`: variant" for n in [*names, "_end"])
+    return parse_object(text, f"struct<{fields}>")
 
 
 def is_object_record(parsed: Column) -> Column:
     """True when ``parse_members`` found a JSON object."""
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+    return parsed.isNotNull()
 
 
 def one_member_object(name: Column, value: Column) -> Column:

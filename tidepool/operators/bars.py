@@ -25,6 +25,11 @@ _SOURCE_FIELDS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume":
 INLINE_SYMBOLS_LIMIT = 10_000
 
 
+def body_entries() -> Column:
+    """The bars of a response by symbol; null if ``body`` is not a JSON object."""
+    return J.parse_object(F.col("body"), "map<string, variant>")
+
+
 def normalize(polls: DataFrame) -> DataFrame:
     """One row per valid (poll, symbol) entry: symbol, the ``t`` text, its
     instant ``ts`` and the five prices and volume.
@@ -34,8 +39,7 @@ def normalize(polls: DataFrame) -> DataFrame:
     all JSON numbers; other entries are dropped one by one.  Each body is
     parsed once and each bar member's type is computed once.
     """
-    entries = F.from_json(F.col("body"), "map<string, variant>")
-    exploded = polls.select("poll_id", "polled_at", F.explode(entries).alias("symbol", "bar"))
+    exploded = polls.select("poll_id", "polled_at", F.explode(body_entries()).alias("symbol", "bar"))
     members = exploded.select("poll_id", "polled_at", "symbol",
                               *[J.member(F.col("bar"), m).alias(m) for m in ["t", *_SOURCE_FIELDS.values()]])
     t = F.when(J.type_is(F.col("t"), "string"), F.variant_get("t", "$", "string"))

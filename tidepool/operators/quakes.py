@@ -29,13 +29,11 @@ def check_polls(polls: DataFrame) -> DataFrame:
     """Each poll with ``reason`` (null when usable) and ``features``, the
     feature array as VARIANT elements.  The body is parsed once, keeping
     only the feature array."""
-    parsed = F.from_json(F.col("body"), "features array<variant>, _corrupt string",
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    parsed = J.parse_object(F.col("body"), "struct<features: array<variant>, _end: variant>")
     staged = polls.select("poll_id", "polled_at", "start_time", "http_status", "body",
                           parsed.alias("_p"))
-    features = F.when(F.col("_p._corrupt").isNull(), F.col("_p.features"))
     checked = staged.select("poll_id", "polled_at", "start_time", "http_status", "body",
-                            features.alias("features"))
+                            F.col("_p.features").alias("features"))
     reason = (F.when(F.col("http_status") != 200, "http_status")
               .when(F.col("body").isNull(), "no_body")
               .when(F.col("features").isNull(), "bad_json"))

@@ -96,34 +96,34 @@ def publish_orders(spark: SparkSession, base: str, kafka_bootstrap: str | None =
     return written
 
 
-def ingest_bars(spark: SparkSession, base: str) -> DataFrame:
+def ingest_bars(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream the landed bar responses: quarantine unparseable bodies,
     upsert the bar table on (symbol, ts) and publish each new bar once.
-    Returns the bar table."""
-    root = run_folder(spark, "bar_ingest")
-    for q in SB.ingest_queries(_polls_stream(spark, base, "bar_polls"), root):
-        q.awaitTermination()
-    return KeyedTable(f"{root}/bars", ["symbol", "ts"]).read(spark)
+    Returns the bar table.  A run continues where the last one with the same
+    ``root`` stopped."""
+    root = root or run_folder(spark, "bar_ingest")
+    SB.ingest_query(_polls_stream(spark, base, "bar_polls"), root).awaitTermination()
+    return KeyedTable(f"{root}/bars", ["symbol", "ts"]).read(spark).drop("is_new")
 
 
-def ingest_feed(spark: SparkSession, base: str) -> DataFrame:
+def ingest_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream the landed feed responses: quarantine unusable polls and
     publish one message per record, keyed by the record.  Returns the
-    published records with their poll and position."""
-    root = run_folder(spark, "quake_feed_ingest")
+    published records with their poll and position.  A run continues where the
+    last one with the same ``root`` stopped."""
+    root = root or run_folder(spark, "quake_feed_ingest")
     for q in SQ.feed_ingest_queries(_polls_stream(spark, base, "quake_polls"), root):
         q.awaitTermination()
     topic = spark.read.parquet(f"{root}/earthquake_topic")
     return topic.select("poll_id", "pos", F.col("value").cast("string").alias("value"))
 
 
-def count_kpis(spark: SparkSession, base: str) -> DataFrame:
+def count_kpis(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream the telemetry KPI samples into daily counts, reporting the
-    running total as the stream runs; returns the daily table."""
-    root = run_folder(spark, "kpi_daily_count")
-    q = ST.kpi_query(stream_table(spark, base, "telemetry"), root)
-    q.awaitTermination()
-    log.info("kpi running total: %d", ST.observed_total(q))
+    running total as the stream runs; returns the daily table.  A run
+    continues where the last one with the same ``root`` stopped."""
+    root = root or run_folder(spark, "kpi_daily_count")
+    ST.kpi_query(stream_table(spark, base, "telemetry"), root).awaitTermination()
     return KeyedTable(f"{root}/kpi_daily", ["day"]).read(spark)
 
 

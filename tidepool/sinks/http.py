@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,8 +32,8 @@ class UrllibTransport:
         self.timeout = timeout
 
     def get(self, url: str, headers: dict[str, str] | None = None) -> tuple[int | None, str | None]:
-        req = urllib.request.Request(url, headers=headers or {})
         try:
+            req = urllib.request.Request(url, headers=headers or {})
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return int(resp.status), None
         except urllib.error.HTTPError as e:
@@ -85,9 +86,10 @@ class Notifier:
     """foreachBatch target that sends each record's message to ``endpoint``.
 
     Each notification carries an idempotency key made from ``key_cols``.
-    Delivered keys are recorded in ``log_path``; a retried or replayed
+    Every attempt is added to the log in ``log_path``; a retried or replayed
     batch skips keys already delivered.  Failed deliveries are logged and
-    recorded, and the stream continues.
+    recorded, and the stream continues.  A record without a message is sent
+    with an empty text.
     """
 
     def __init__(self, endpoint: str, log_path: str, transport_factory: Callable[[], object],
@@ -107,11 +109,14 @@ class Notifier:
         if is_dir(spark, self.log_path):
             done = spark.read.parquet(self.log_path).where(F.col("status").between(200, 299))
             keyed = keyed.join(done.select("idempotency_key"), "idempotency_key", "left_anti")
-        reqs = keyed.withColumn("url", request_url(self.endpoint, "text", F.col(self.message_col)))
+        reqs = keyed.withColumn("url", request_url(
+            self.endpoint, "text", F.coalesce(F.col(self.message_col), F.lit(""))))
         sent = fan_out(reqs, "url", self.transport_factory, self.concurrency, "idempotency_key")
-        sent = sent.select("idempotency_key", "status", "error").persist()
-        sent.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={int(batch_id)}")
-        failed = sent.where(F.col("status").isNull() | (F.col("status") >= 300)).count()
+        attempt = uuid.uuid4().hex
+        entries = f"{self.log_path}/batch_id={int(batch_id)}"
+        (sent.select("idempotency_key", "status", "error", F.lit(attempt).alias("attempt"))
+         .write.mode("append").parquet(entries))
+        failed = (spark.read.parquet(entries).where(F.col("attempt") == attempt)
+                  .where(F.col("status").isNull() | (F.col("status") >= 300)).count())
         if failed:
             log.warning("batch %s: %d notifications failed", batch_id, failed)
-        sent.unpersist()

@@ -33,8 +33,8 @@ def feed_source(fetch: Callable[[str, str], tuple[int, str | None]],
     import time
 
     def parse(s: str) -> float:
-        return dt.datetime.fromisoformat(s.replace("Z", "+00:00")).replace(
-            tzinfo=dt.timezone.utc).timestamp()
+        at = dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
+        return (at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).timestamp()
 
     def iso(t: float) -> str:
         return dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import bars as BR
 from tidepool.sinks.tables import KeyedTable, append_with_batch
-from tidepool.sinks.topics import as_messages, publish_stream
+from tidepool.sinks.topics import as_messages, publish
 from tidepool.functions.json import record_json
 
 
@@ -27,44 +27,48 @@ def rollup_query(polls: DataFrame, root: str, size: str = "10 seconds",
     return w.start()
 
 
-def ingest_queries(polls: DataFrame, root: str, kafka_bootstrap: str | None = None,
-                   expiry: str = "1 day", available_now: bool = True):
-    """Bar ingestion as three queries over the landed polls:
+def ingest_query(polls: DataFrame, root: str, kafka_bootstrap: str | None = None,
+                 available_now: bool = True):
+    """Bar ingestion as one query over the landed polls:
 
-    * bodies that do not parse as a JSON object go to ``root/bad_bodies``;
-    * the bar table ``root/bars`` is upserted on (symbol, ts), keeping the
-      first poll time of each bar;
-    * each new bar is published once to the bar topic as JSON.
+    * bodies that are not a JSON object go to ``root/bad_bodies``;
+    * the bar table ``root/bars`` is upserted on (symbol, ts), with the
+      earliest poll time of each bar, also when that poll comes late;
+    * each bar is published once to the bar topic as JSON.
 
-    Repeats of a bar are recognised within a watermark trailing the newest
-    bar time by ``expiry``, which bounds the state kept per symbol.  Polls
-    are expected in roughly poll order: a bar first seen more than
-    ``expiry`` behind the newest bar is late and dropped.  The batch
-    ``distinct_bars`` has no such limit.
+    A bar is new if the table did not have it before this batch, however long
+    ago its time is.  A retried batch leaves out its own earlier rows and so
+    writes the same again; Kafka receives its messages a second time.
     """
-    parsed = F.from_json(F.col("body"), "map<string, variant>")
-    bad = polls.where(parsed.isNull()).select("poll_id", "polled_at", "body")
-    w = (bad.writeStream.outputMode("append")
-         .option("checkpointLocation", f"{root}/checkpoints/bad_bodies")
-         .foreachBatch(append_with_batch(f"{root}/bad_bodies")))
-    q_bad = (w.trigger(availableNow=True) if available_now else w).start()
-
-    bars = BR.normalize(polls).withWatermark("ts", expiry)
     table = KeyedTable(f"{root}/bars", ["symbol", "ts"])
-    first = BR.distinct_bars(bars)
-    w = (first.writeStream.outputMode("update")
-         .option("checkpointLocation", f"{root}/checkpoints/bars").foreachBatch(table.write_batch))
-    q_table = (w.trigger(availableNow=True) if available_now else w).start()
-    q_pub = _publish_new_bars(bars, root, kafka_bootstrap, available_now)
-    return q_bad, q_table, q_pub
+    quarantine = append_with_batch(f"{root}/bad_bodies")
+    publish_batch = append_with_batch(f"{root}/bars_topic")
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        quarantine(batch.where(BR.body_entries().isNull()).select("poll_id", "polled_at", "body"), batch_id)
+        found = BR.distinct_bars(BR.normalize(batch))
+        known = table.read(batch.sparkSession, before=batch_id)
+        if known is not None:
+            seen = known.select("symbol", "ts", F.col("first_polled_at").alias("seen_at"))
+            found = found.join(seen, ["symbol", "ts"], "left")
+        else:
+            found = found.withColumn("seen_at", F.lit(None).cast("timestamp"))
+        changed = found.where("seen_at IS NULL OR first_polled_at < seen_at")
+        table.write_batch(changed.withColumn("is_new", F.col("seen_at").isNull()).drop("seen_at"), batch_id)
+        messages = _bar_messages(table.batch(batch.sparkSession, batch_id).where("is_new"))
+        if kafka_bootstrap:
+            publish(messages, "", kafka_bootstrap)
+        else:
+            publish_batch(messages, batch_id)
+
+    w = (polls.writeStream.option("checkpointLocation", f"{root}/checkpoints/bars")
+         .foreachBatch(ingest))
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def _publish_new_bars(bars: DataFrame, root: str, kafka_bootstrap: str | None,
-                      available_now: bool):
-    bars = bars.dropDuplicatesWithinWatermark(["symbol", "ts"])
-    value = record_json(Name=F.col("symbol"), datetime=F.col("t"), Open=F.col("open"),
+def _bar_messages(bars: DataFrame) -> DataFrame:
+    time = F.date_format(F.to_utc_timestamp("ts", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    value = record_json(Name=F.col("symbol"), datetime=time, Open=F.col("open"),
                         High=F.col("high"), Low=F.col("low"), Close=F.col("close"),
                         Volume=F.col("volume"))
-    msgs = as_messages(bars, F.col("symbol"), value, "bars")
-    return publish_stream(msgs, f"{root}/bars_topic", f"{root}/checkpoints/bars_publish",
-                          kafka_bootstrap, available_now=available_now)
+    return as_messages(bars, F.col("symbol"), value, "bars")

@@ -15,18 +15,14 @@ log = logging.getLogger(__name__)
 
 
 def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
-    """Daily KPI counts upserted into a table keyed by day, with the
-    running total reported alongside as an observed metric: each
-    progress event carries ``observedMetrics['kpi_total']`` for the rows of
-    that micro-batch, and the sum over batches is the total so far.
+    """Daily KPI counts upserted into a table keyed by day; the running total
+    is logged after every micro-batch.
 
-    Samples are deduplicated on seq within a two-day watermark on their
-    time; redeliveries arrive close to the original.
+    A sample counts once by its seq, however late it or its redelivery
+    arrives.  That needs one state entry for each KPI sample; samples of other
+    metrics are filtered out first and keep no state.
     """
-    samples = (telemetry.withWatermark("ts", "2 days")
-               .dropDuplicatesWithinWatermark(["seq"])
-               .where(F.col("metric") == TM.KPI_METRIC)
-               .observe("kpi_total", F.count(F.lit(1)).alias("kpi")))
+    samples = telemetry.where(F.col("metric") == TM.KPI_METRIC).dropDuplicates(["seq"])
     daily = samples.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("kpi"))
     table = KeyedTable(f"{root}/kpi_daily", ["day"])
 
@@ -42,9 +38,3 @@ def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
-
-
-def observed_total(query) -> int:
-    """The KPI total observed over all progress events a query reported."""
-    return sum(int(p.observedMetrics["kpi_total"]["kpi"])
-               for p in query.recentProgress if "kpi_total" in (p.observedMetrics or {}))

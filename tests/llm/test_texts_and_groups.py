@@ -189,3 +189,5 @@ def test_license_notices(spark):
     for r in found:
         assert r.similarity >= 0.8 and "icense" in texts[r.doc_id][r.start:r.end]
     assert next(r for r in found if r.doc_id == 3).start == 6
+    repeated = spark.createDataFrame([(1, "Released under the MIT License.\n" * 20_000)], "doc_id bigint, text string")
+    assert find_licenses(repeated).count() == 20_000

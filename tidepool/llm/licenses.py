@@ -9,6 +9,7 @@ has at least t / (2 - t) times the size of the larger.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 
 from pyspark.sql import DataFrame
 
@@ -82,21 +83,26 @@ class NoticeFinder:
             return []
         candidates: list[tuple] = []
         pieces = [m.span() for m in _PIECE.finditer(string)]
-        held = [bigrams(string[a:b]) for a, b in pieces]
+        held = [_WORD.findall(string[a:b].lower()) for a, b in pieces]
         for i, (start, _) in enumerate(pieces):
-            if held[i].isdisjoint(self.known):
+            if self.known.isdisjoint(zip(held[i], held[i][1:])):
                 continue
+            run: list[str] = []
             for j in range(i, len(pieces)):
-                run = held[i] if i == j else bigrams(string[start:pieces[j][1]])
-                if len(run) > self.largest:
+                # Repeated words count, so a run ends soon in any text.
+                if len(run) + len(held[j]) - 1 > self.largest:
                     break
-                if match := self.best(run):
+                run += held[j]
+                if match := self.best(frozenset(zip(run, run[1:]))):
                     candidates.append((-match[0], start, pieces[j][1], match[1]))
         taken: list[tuple] = []
+        starts: list[int] = []
         for score, start, end, name in sorted(candidates):  # the most similar first
-            if all(end <= a or b <= start for _, _, a, b in taken):
-                taken.append((name, -score, start, end))
-        return sorted(taken, key=lambda notice: notice[2])
+            at = bisect(starts, start)
+            if (at == 0 or taken[at - 1][3] <= start) and (at == len(taken) or end <= starts[at]):
+                taken.insert(at, (name, -score, start, end))
+                starts.insert(at, start)
+        return taken
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from tidepool.session import RECOMMENDED_CONF
 
 PROJECT_TABLES = ["page_views", "posts", "user_records", "subject_schemas", "quake_polls",
-                  "bar_polls", "price_history", "telemetry"]
+                  "bar_polls", "price_history", "telemetry", "push_responses"]
 
 
 @pytest.fixture(scope="session")

@@ -38,14 +38,20 @@ def cents(price: Column) -> Column:
     return F.round(price * 100).cast("long")
 
 
-def with_moving_sums(bars: DataFrame, lengths: list[int], keys: list[str]) -> DataFrame:
-    """Add ``n_<k>`` (bars in frame) and ``s_<k>`` (sum of close cents) for
-    each length k, over the k most recent bars."""
+def as_written(price: Column) -> Column:
+    """A price with up to eight decimals as an exact decimal."""
+    return price.cast("decimal(20,8)")
+
+
+def with_moving_sums(bars: DataFrame, lengths: list[int], keys: list[str],
+                     exact: Callable[[Column], Column] = cents) -> DataFrame:
+    """Add ``n_<k>`` (bars in frame) and ``s_<k>`` (sum of the closes made
+    ``exact``) for each length k, over the k most recent bars."""
     cols = []
     for k in sorted(set(lengths)):
         frame = _w(keys).rowsBetween(-(k - 1), 0)
         cols += [F.count(F.lit(1)).over(frame).alias(f"n_{k}"),
-                 F.sum(cents(F.col("close"))).over(frame).alias(f"s_{k}")]
+                 F.sum(exact(F.col("close"))).over(frame).alias(f"s_{k}")]
     return bars.select("*", *cols)
 
 
@@ -83,6 +89,15 @@ def with_signals(bars: DataFrame, fast: int = FAST, slow: int = SLOW,
     return bars.withColumn("side", side)
 
 
+def live_signals(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
+    """Crossover signals of one-minute bars, whose closes may have fractions
+    of a cent, with the close of the bar."""
+    signed = (with_moving_sums(bars, [fast, slow], ["symbol"], as_written)
+              .withColumn("_sign", cross_sign(fast, slow)))
+    return (with_signals(signed, sign_col="_sign").where(F.col("side").isNotNull())
+            .select("symbol", "ts", "side", "close"))
+
+
 def signals(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
     """One row per crossover signal."""
     return (with_signals(bars, fast, slow).where(F.col("side").isNotNull())
@@ -154,6 +169,39 @@ def backtest(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
     return summarize(trade_ledger(bars, fast, slow), bars)
 
 
+def equity_curve(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
+    """Per bar: the position held, the equity realised by closed trades, the
+    equity with the open trade at the bar's close, and the drawdown from the
+    highest equity so far.
+
+    A trade opens at the bar after its signal and closes the one before it,
+    so every value is a running window over the symbol's bars.
+    """
+    w = _w(["symbol"])
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    fill = F.lag("side").over(w)
+    filled = with_signals(bars, fast, slow).select("symbol", "ts", "close", F.when(
+        fill.isNotNull(), F.struct(F.when(fill == "buy", 1).otherwise(-1).alias("side"),
+                                   F.col("open").alias("price"))).alias("opened"))
+    held = filled.select("*", F.last("opened", ignorenulls=True).over(run).alias("trade"),
+                         F.last("opened", ignorenulls=True).over(earlier).alias("closed"))
+    r = F.col("opened.price") / F.col("closed.price")
+    ret = F.col("closed.side") * (r - 1) - F.lit(COMMISSION) * (1 + r)
+    returns = held.withColumn("ret", ret)
+    ruined = F.coalesce(F.max((F.col("ret") <= -1).cast("int")).over(run), F.lit(0)) == 1
+    growth = F.coalesce(F.product(1 + F.col("ret")).over(run), F.lit(1.0))
+    realised = returns.select(
+        "symbol", "ts", "close", "trade", F.coalesce("trade.side", F.lit(0)).alias("position"),
+        F.when(ruined, F.lit(0.0)).otherwise(F.lit(START_CASH) * growth).alias("realised"))
+    open_return = F.col("position") * (F.col("close") / F.col("trade.price") - 1) - F.lit(COMMISSION)
+    equity = (F.when(F.col("position") == 0, F.col("realised"))
+              .otherwise(F.greatest(F.lit(0.0), F.col("realised") * (1 + open_return))))
+    curve = realised.select("symbol", "ts", "position", "realised", equity.alias("equity"))
+    peak = F.greatest(F.lit(START_CASH), F.max("equity").over(run))
+    return curve.withColumn("drawdown", 1 - F.col("equity") / peak)
+
+
 def parameter_sweep(bars: DataFrame, pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """Backtest every (fast, slow) pair on every symbol in one pass.
 
@@ -226,3 +274,18 @@ def apply_series_indicator(bars: DataFrame, fn: Callable[[pd.DataFrame], pd.Data
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(pdf.sort_values("ts", kind="stable").reset_index(drop=True))
     return bars.groupBy("symbol").applyInPandas(run, schema)
+
+
+def exponential_average(closes: pd.Series, length: int = 20) -> pd.Series:
+    """Exponential average that starts at the first close."""
+    return closes.ewm(span=length, adjust=False).mean()
+
+
+def series_indicator(bars: DataFrame,
+                     indicator: Callable[[pd.Series], pd.Series] = exponential_average) -> DataFrame:
+    """``symbol, ts, close, value`` with what ``indicator`` returns for a symbol's
+    closes in time order: one value, or null, per bar."""
+    def add_value(series: pd.DataFrame) -> pd.DataFrame:
+        return series.assign(value=indicator(series["close"]))
+    return apply_series_indicator(bars.select("symbol", "ts", "close"), add_value,
+                                  "symbol string, ts timestamp, close double, value double")

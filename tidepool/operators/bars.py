@@ -67,7 +67,7 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     that poll.  Copies of a bar are equal, so each value is taken by its
     own ``min_by``; fixed-width buffers keep this a hash aggregation."""
     return (bars.groupBy("symbol", "ts")
-            .agg(*[F.min_by(c, "polled_at").alias(c) for c in OHLCV],
+            .agg(*[F.min_by(c, "poll_id").alias(c) for c in OHLCV],
                  F.min("polled_at").alias("first_polled_at")))
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions import json as J
-from tidepool.functions.text import decode_utf8
 from tidepool.functions.time import utc_date
-from tidepool.operators.frames import bind
+from tidepool.operators.records import Field, decode_records
+from tidepool.operators.sequence import prior_running_max
 from tidepool.tables import MESSAGE_KEY
 
+PAGE_VIEW = {"id": Field(), "user": Field(nullable=True)}
+
 # Rejection reasons, in the order they are checked.
 REJECT_REASONS = ("null_value", "bad_utf8", "bad_json", "missing_field", "wrong_type")
 
@@ -31,23 +32,7 @@ def decode_page_views(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     user.  Columns named in ``keep`` (for example ``timestamp``) are carried
     through.  The JSON is parsed once, keeping only ``id`` and ``user``.
     """
-    cols = [*MESSAGE_KEY, *keep]
-    text = decode_utf8(F.col("value"))
-    staged = messages.select(*cols, F.col("value").isNull().alias("_null"), text.alias("_text"))
-    parsed = staged.select(*cols, "_null", F.col("_text").isNull().alias("_bad_utf8"),
-                           J.parse_members(F.col("_text"), ["id", "user"]).alias("_r"))
-    id_v, user_v = F.col("_r.id"), F.col("_r.user")
-    error = (F.when(F.col("_null"), "null_value")
-             .when(F.col("_bad_utf8"), "bad_utf8")
-             .when(~J.is_object_record(F.col("_r")), "bad_json")
-             .when(id_v.isNull() | user_v.isNull(), "missing_field")
-             .when(~J.type_is(id_v, "string") | ~J.type_is(user_v, "string", "null"), "wrong_type"))
-    checked = parsed.select(*cols, "_r", error.alias("error"))
-    ok = F.col("error").isNull()
-    return bind(checked, cols,
-                id=F.when(ok, F.variant_get("_r.id", "$", "string")),
-                user=F.when(ok, F.variant_get("_r.user", "$", "string")),
-                error=F.col("error"))
+    return decode_records(messages, PAGE_VIEW, [*MESSAGE_KEY, *keep])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -97,6 +82,35 @@ def fold_users(views: DataFrame) -> DataFrame:
         F.max_by("id", "last_key").alias("last_page"))
 
 
+# Microseconds per piece when a user's views are scanned in time order.
+SESSION_PIECE = 3_600_000_000
+
+
+def sessions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Visits of each user: views with less than ``gap_seconds`` between them.
+
+    Views without a user are left out.  A visit starts at a view with no
+    earlier view of that user within the gap; every view belongs to the latest
+    start up to it.  Both are running maxima over time, computed piecewise, so
+    one busy user is spread over many tasks.
+    """
+    timed = views.where(F.col("user").isNotNull()).withColumn("_at", F.unix_micros("timestamp"))
+    spaced = prior_running_max(timed, ["user"], "_at", "_at", "_previous", SESSION_PIECE)
+    opens = F.col("_previous").isNull() | (F.col("_at") - F.col("_previous") >= gap_seconds * 1_000_000)
+    marked = spaced.withColumn("_start", F.when(opens, F.col("_at"))).drop("_previous")
+    placed = prior_running_max(marked, ["user"], "_at", "_start", "_open", SESSION_PIECE)
+    order = F.struct("timestamp", "partition", "offset")
+    per_page = (placed.groupBy("user", F.coalesce("_start", "_open").alias("_session"), "id")
+                .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first_key"),
+                     F.max(order).alias("last_key")))
+    return per_page.groupBy("user", "_session").agg(
+        F.min("first_key.timestamp").alias("session_start"),
+        F.max("last_key.timestamp").alias("session_end"),
+        F.sum("n").alias("views"), F.count(F.lit(1)).alias("pages"),
+        F.min_by("id", "first_key").alias("entry_page"),
+        F.max_by("id", "last_key").alias("exit_page")).drop("_session")
+
+
 # Buckets per day when ranking pages; each bucket keeps only its own top k.
 TOP_BUCKETS = 64
 

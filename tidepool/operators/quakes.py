@@ -13,7 +13,7 @@ for data produced by tools that used that order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
@@ -233,3 +233,26 @@ def magnitude_daily(flat: DataFrame) -> DataFrame:
 def notifications(flat: DataFrame) -> DataFrame:
     """One notification per record: its title, with no threshold."""
     return flat.select("poll_id", "pos", F.col("title").alias("message"))
+
+
+def deliveries(notes: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per notification with its idempotency key, the attempts made,
+    the last status and the outcome.
+
+    ``notes`` has ``poll_id, pos, message``; ``responses`` one row per attempt,
+    accepted when its status is 200 to 299.  Attempts after an acceptance are
+    second deliveries and do not count.
+    """
+    keys = ["poll_id", "pos"]
+    tries = responses.select(*keys, "attempt", "status").distinct()
+    ok = F.coalesce(F.col("status").between(200, 299), F.lit(False))
+    done_at = F.min(F.when(ok, F.col("attempt"))).over(Window.partitionBy(*keys))
+    made = (tries.withColumn("done_at", done_at).where("done_at IS NULL OR attempt <= done_at")
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"),
+                                F.max_by("status", "attempt").alias("last_status"),
+                                F.max(ok).alias("accepted")))
+    return notes.join(made, keys, "left").select(
+        *keys, F.concat_ws(":", *keys).alias("idempotency_key"), "message",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_status",
+        F.when(F.col("accepted"), "delivered").when(F.col("attempts") > 0, "failed")
+        .otherwise("pending").alias("status"))

@@ -10,6 +10,10 @@ no shuffle beyond message deduplication.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +66,61 @@ def validate(messages: DataFrame, fields: list[tuple[str, str, bool]]) -> DataFr
     values = {name: F.when(valid, F.variant_get(F.col("_r")[name], "$", _SPARK_TYPES.get(t, "string")))
               for name, t, _ in fields}
     return bind(checked, list(MESSAGE_KEY), **values, valid=valid, errors=F.col("errors"))
+
+
+@dataclass(frozen=True)
+class Field:
+    """One declared member of a topic's record.
+
+    ``type`` is ``string``, ``integer`` or ``number``.  An ``optional`` member
+    may be absent and then takes ``default``; an explicit null needs
+    ``nullable``.
+    """
+
+    type: str = "string"
+    nullable: bool = False
+    optional: bool = False
+    default: str | int | float | None = None
+
+
+def decode_records(messages: DataFrame, record: dict[str, Field],
+                   keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+    """``keep``, the declared fields as typed columns, and ``error``.
+
+    ``error`` is null for accepted messages, else the first of ``null_value``,
+    ``bad_utf8``, ``bad_json`` (not exactly one JSON object), ``missing_field``
+    and ``wrong_type`` that applies; rejected messages have null fields.
+    Extra members are ignored.  The JSON is parsed once.
+    """
+    text = decode_utf8(F.col("value"))
+    staged = messages.select(*keep, F.col("value").isNull().alias("_null"), text.alias("_text"))
+    parsed = staged.select(*keep, "_null", F.col("_text").isNull().alias("_bad_utf8"),
+                           J.parse_members(F.col("_text"), list(record)).alias("_r"))
+
+    def typed(name: str) -> Column:
+        return F.try_variant_get(F.col("_r")[name], "$", _SPARK_TYPES[record[name].type])
+
+    def wrong(name: str, field: Field) -> Column:
+        sent = F.col("_r")[name]
+        fits = J.type_is(sent, field.type, *(["null"] if field.nullable else []))
+        if field.type == "integer":  # whole numbers beyond 64 bits do not fit
+            fits = fits & (typed(name).isNotNull() | J.type_is(sent, "null"))
+        return sent.isNotNull() & ~fits
+
+    missing = [F.col("_r")[name].isNull() for name, field in record.items() if not field.optional]
+    error = (F.when(F.col("_null"), "null_value")
+             .when(F.col("_bad_utf8"), "bad_utf8")
+             .when(~J.is_object_record(F.col("_r")), "bad_json")
+             .when(reduce(Column.__or__, missing, F.lit(False)), "missing_field")
+             .when(reduce(Column.__or__, [wrong(*item) for item in record.items()]), "wrong_type"))
+    checked = parsed.select(*keep, "_r", error.alias("error"))
+
+    def value(name: str, field: Field) -> Column:
+        sent = typed(name)
+        if field.optional:
+            default = F.lit(field.default).cast(_SPARK_TYPES[field.type])
+            sent = F.when(F.col("_r")[name].isNull(), default).otherwise(sent)
+        return F.when(F.col("error").isNull(), sent)
+
+    return bind(checked, list(keep), **{name: value(name, field) for name, field in record.items()},
+                error=F.col("error"))

@@ -9,13 +9,19 @@ The pure computations these jobs write are in the sibling modules.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.json import record_json
 from tidepool.operators import backtest as B
+from tidepool.operators import prices as P
+from tidepool.operators import quakes as Q
+from tidepool.operators import telemetry as TM
 from tidepool.operators import words as W
-from tidepool.plans import market, outputs, quakes, records, words
+from tidepool.operators.records import Field, decode_records
+from tidepool.plans import market, outputs, quakes, records, telemetry, words
 from tidepool.session import run_folder
 from tidepool.sinks.tables import KeyedTable, write_table
 from tidepool.sinks.topics import as_messages, publish
@@ -23,7 +29,7 @@ from tidepool.sources.jdbc import log_rows
 from tidepool.streaming import bars as SB
 from tidepool.streaming import quakes as SQ
 from tidepool.streaming import telemetry as ST
-from tidepool.tables import is_dir, stream_table, table_path
+from tidepool.tables import MESSAGE_KEY, is_dir, read_table, spread, stream_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +138,108 @@ def run_agents(spark: SparkSession, base: str, suffix: str = "YOLO") -> DataFram
     forwarded to a second output table, and the texts with ``suffix``
     appended are returned."""
     out = run_folder(spark, "agent_map_forward")
-    emitted, forwarded = W.map_and_forward(words.post_texts(spark, base), suffix)
+    _, forwarded = W.map_and_forward(words.post_texts(spark, base), suffix)
     write_table(forwarded, f"{out}/forwarded")
+    emitted, _ = W.map_and_forward(spark.read.parquet(f"{out}/forwarded"), suffix, text_col="value")
     write_table(emitted, f"{out}/emitted")
     return spark.read.parquet(f"{out}/emitted")
+
+
+def publish_bars(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The messages on the bar topic after ingesting the landed bar
+    responses: one per bar, with the record as key and value."""
+    root = root or run_folder(spark, "bar_topic_messages")
+    ingest_bars(spark, base, root)
+    return spark.read.parquet(f"{root}/bars_topic").select(
+        "symbol", "ts", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def publish_live_orders(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Stream the landed bar responses through the 10/20 crossover and publish
+    an order per signal; returns the orders that stand.  A run continues
+    where the last one with the same ``root`` stopped."""
+    root = root or run_folder(spark, "live_crossover_orders")
+    SB.live_orders_query(_polls_stream(spark, base, "bar_polls"), root).awaitTermination()
+    return KeyedTable(f"{root}/orders", ["symbol", "ts"]).read(spark).where("side IS NOT NULL")
+
+
+def total_kpis(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The last running total that the KPI stream reported, beside the sum of
+    the per-day counts of a batch over the whole table."""
+    root = root or run_folder(spark, "kpi_running_total")
+    count_kpis(spark, base, root)
+    reported = spark.read.parquet(f"{root}/kpi_reports").agg(F.max_by("total", "batch_id").alias("total"))
+    daily = telemetry.kpi_daily_count(spark, base).agg(
+        F.coalesce(F.sum("kpi"), F.lit(0)).cast("bigint").alias("daily_total"))
+    return reported.join(daily)  # one row each
+
+
+def report_health(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly health report written as a table."""
+    out = run_folder(spark, "monitor_health_hourly")
+    write_table(TM.hourly_health(read_table(spark, base, "telemetry")), f"{out}/health")
+    return spark.read.parquet(f"{out}/health")
+
+
+def write_equity_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Daily equity and drawdown of the 10/20 crossover strategy, written as a table."""
+    out = run_folder(spark, "backtest_equity_curve")
+    write_table(B.equity_curve(market.clean_bars(spark, base)), f"{out}/equity_curve")
+    return spark.read.parquet(f"{out}/equity_curve")
+
+
+def refresh_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """The price history with the live bars' days merged in, written as a
+    table; history rows and daily bars that break a price rule are
+    quarantined with it."""
+    out = run_folder(spark, "price_history_refresh")
+    write_table(P.daily_bars(market.bar_ingest(spark, base)), f"{out}/daily_bars")
+    daily, history = spark.read.parquet(f"{out}/daily_bars"), market.history(spark, base)
+    write_table(P.rejected_rows(history), f"{out}/price_history_rejects")
+    write_table(P.rejected_rows(daily), f"{out}/daily_bar_rejects")
+    write_table(P.merge_daily(history, daily), f"{out}/price_history")
+    return spark.read.parquet(f"{out}/price_history")
+
+
+def log_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """The delivery log of the earthquake notifications, written as a table:
+    one row per record, made from the endpoint's answers, so that a replay
+    gives the same log.  Failed deliveries are counted in the job's log."""
+    out = run_folder(spark, "notification_deliveries")
+    write_table(Q.deliveries(quakes.quake_notify(spark, base), read_table(spark, base, "push_responses")),
+                f"{out}/deliveries")
+    written = spark.read.parquet(f"{out}/deliveries")
+    failed = written.where("status = 'failed'").count()
+    if failed:
+        log.warning("%d notifications were never accepted", failed)
+    return written
+
+
+# The declared record of each topic, and the table its messages land in.
+TOPIC_RECORDS = {
+    "page_views": ("page_views", {"id": Field(), "user": Field(nullable=True),
+                                  "ref": Field(nullable=True, optional=True, default="")}),
+    "users": ("user_records", {"first_name": Field(), "last_name": Field(),
+                               "email": Field(nullable=True, optional=True, default="")}),
+}
+
+
+def decode_topics(spark: SparkSession, base: str,
+                  topics: dict[str, tuple[str, dict[str, Field]]] | None = None) -> DataFrame:
+    """Every message of the topics decoded by its topic's declared record.
+
+    Each topic gets a table partitioned by ``outcome``: ``accepted`` holds
+    its records in typed columns, ``rejected`` the positions and reasons.
+    Returns all messages with the record as JSON, or the error.
+    """
+    out = run_folder(spark, "record_decode")
+    decoded = []
+    for topic, (table, record) in (topics or TOPIC_RECORDS).items():
+        messages = spread(read_table(spark, base, table).where(F.col("topic") == topic), MESSAGE_KEY)
+        rows = decode_records(messages, record).distinct().withColumn(
+            "outcome", F.when(F.col("error").isNull(), "accepted").otherwise("rejected"))
+        write_table(rows, f"{out}/{topic}", partition_by=["outcome"])
+        value = record_json(**{name: F.col(name) for name in record})
+        decoded.append(spark.read.schema(rows.schema).parquet(f"{out}/{topic}").select(
+            *MESSAGE_KEY, F.when(F.col("error").isNull(), value).alias("record"), "error"))
+    return reduce(DataFrame.unionByName, decoded)

@@ -86,6 +86,11 @@ def sma_crossover_backtest(spark: SparkSession, base: str) -> DataFrame:
     return B.backtest(clean_bars(spark, base))
 
 
+def series_indicator(spark: SparkSession, base: str) -> DataFrame:
+    """The 20-bar exponential average of every symbol's closes."""
+    return B.series_indicator(clean_bars(spark, base))
+
+
 def sma_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The crossover backtest for every (fast, slow) pair of the sweep grid."""
     return B.parameter_sweep(clean_bars(spark, base))
@@ -275,3 +280,28 @@ SELECT symbol, ts, ret,
   CASE WHEN count(ret) OVER w = 20 THEN stddev_samp(ret) OVER w END AS vol20
 FROM r WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
+
+PRICE_HISTORY_REFRESH_SQL = f"""
+WITH h AS ({PRICE_HISTORY_LOAD_SQL}), b AS ({BAR_INGEST_SQL}), d AS (
+  SELECT symbol, date_trunc('day', ts) + INTERVAL 21 HOUR AS ts, arg_min(open, ts) AS open,
+    max(high) AS high, min(low) AS low, arg_max(close, ts) AS close, sum(volume) AS volume
+  FROM b GROUP BY symbol, date_trunc('day', ts)
+), ok AS (
+  SELECT * FROM d WHERE least(open, high, low, close) > 0
+    AND low <= least(open, close) AND high >= greatest(open, close)
+)
+SELECT symbol, ts, open, high, low, close, volume FROM ok
+UNION ALL BY NAME
+SELECT symbol, ts, open, high, low, close, volume FROM h ANTI JOIN ok USING (symbol, ts)
+"""
+
+# Each value is the mean of all closes so far, weighted by age; the first
+# close takes the weight of all before it.
+SERIES_INDICATOR_SQL = f"""
+WITH h AS ({PRICE_HISTORY_LOAD_SQL}), n AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS i FROM h
+)
+SELECT a.symbol, a.ts, a.close,
+  sum(b.close * pow(19.0 / 21, a.i - b.i) * CASE WHEN b.i = 1 THEN 1 ELSE 2.0 / 21 END) AS value
+FROM n a JOIN n b ON a.symbol = b.symbol AND b.i <= a.i GROUP BY a.symbol, a.ts, a.close
+"""

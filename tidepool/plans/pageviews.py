@@ -39,6 +39,11 @@ def page_unique_visitors_approx(spark: SparkSession, base: str) -> DataFrame:
     return PV.unique_visitors_approx(PV.accepted(decoded(spark, base)))
 
 
+def page_view_sessions(spark: SparkSession, base: str, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Each user's visits, separated by inactivity, with entry and exit page."""
+    return PV.sessions(PV.accepted(decoded(spark, base, ("timestamp",))), gap_seconds)
+
+
 def page_view_top_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k most viewed pages of each UTC day."""
     return PV.top_pages_daily(PV.accepted(decoded(spark, base, ("timestamp",))), k)
@@ -118,3 +123,19 @@ SELECT day, CAST(rank AS INTEGER) AS rank, id, views FROM (
 PAGE_UNIQUE_VISITORS_EXACT_SQL = _ACCEPTED + """
 SELECT id, CAST(count(DISTINCT "user") AS DOUBLE) AS visitors FROM d GROUP BY id
 """
+
+PAGE_VIEW_SESSIONS_SQL = f"""
+WITH d AS ({PAGE_VIEW_DECODE_SQL}), v AS (
+  SELECT DISTINCT d.*, p."timestamp" AS seen FROM d
+  JOIN page_views p USING (topic, "partition", "offset") WHERE d.error IS NULL AND d."user" IS NOT NULL
+), g AS (
+  SELECT *, coalesce(seen - lag(seen) OVER o >= INTERVAL 30 MINUTE, true)::INT AS opens FROM v
+  WINDOW o AS (PARTITION BY "user" ORDER BY seen, "partition", "offset")
+), s AS (
+  SELECT *, sum(opens) OVER (PARTITION BY "user" ORDER BY seen, "partition", "offset") AS session FROM g
+)
+SELECT "user", min(seen) AS session_start, max(seen) AS session_end, count(*) AS views,
+  count(DISTINCT id) AS pages, arg_min(id, (seen, "partition", "offset")) AS entry_page,
+  arg_max(id, (seen, "partition", "offset")) AS exit_page
+FROM s GROUP BY "user", session
+"""

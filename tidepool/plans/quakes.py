@@ -210,3 +210,20 @@ FROM n WHERE next_from > polled_at
 LOCATION_SNAPSHOT_SQL = f"""
 SELECT latitude, longitude, count AS occurrence FROM ({LOCATION_COUNT_SQL})
 """
+
+NOTIFICATION_DELIVERIES_SQL = f"""
+WITH n AS ({QUAKE_NOTIFY_SQL}), r AS (
+  SELECT DISTINCT poll_id, pos, attempt, status FROM push_responses
+), d AS (
+  SELECT poll_id, pos, min(attempt) FILTER (status BETWEEN 200 AND 299) AS done FROM r GROUP BY ALL
+), m AS (
+  SELECT r.* FROM r JOIN d USING (poll_id, pos) WHERE done IS NULL OR attempt <= done
+), a AS (
+  SELECT poll_id, pos, count(*) AS attempts, max(attempt) AS last FROM m GROUP BY ALL
+)
+SELECT n.poll_id, n.pos, concat(n.poll_id, ':', n.pos) AS idempotency_key, n.message,
+  coalesce(a.attempts, 0) AS attempts, r.status AS last_status,
+  CASE WHEN d.done IS NOT NULL THEN 'delivered' WHEN a.attempts > 0 THEN 'failed' ELSE 'pending' END AS status
+FROM n LEFT JOIN d USING (poll_id, pos) LEFT JOIN a USING (poll_id, pos)
+LEFT JOIN r ON r.poll_id = n.poll_id AND r.pos = n.pos AND r.attempt = a.last
+"""

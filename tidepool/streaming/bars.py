@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators import backtest as B
 from tidepool.operators import bars as BR
-from tidepool.sinks.tables import KeyedTable, append_with_batch
+from tidepool.sinks.tables import KeyedTable, append_with_batch, numbered_folders
 from tidepool.sinks.topics import as_messages, publish
 from tidepool.functions.json import record_json
 
@@ -71,4 +72,40 @@ def _bar_messages(bars: DataFrame) -> DataFrame:
     value = record_json(Name=F.col("symbol"), datetime=time, Open=F.col("open"),
                         High=F.col("high"), Low=F.col("low"), Close=F.col("close"),
                         Volume=F.col("volume"))
-    return as_messages(bars, F.col("symbol"), value, "bars")
+    return as_messages(bars, value, value, "bars", keep=("symbol", "ts"))
+
+
+def live_orders_query(polls: DataFrame, root: str, available_now: bool = True):
+    """Orders for the crossover signals of the live one-minute bars.
+
+    Each micro-batch adds its bars to ``root/bars`` and computes the signals of
+    the symbols it touched again, because a late bar moves the averages after
+    it.  Only differences from the order table ``root/orders`` are written and
+    published to ``root/orders_topic``, keyed by symbol: a new or turned signal
+    with its side, an overturned one with ``cancel``.  A batch leaves its own
+    earlier rows out of the comparison, so that a retry publishes the same.
+    """
+    bars = f"{root}/bars"
+    orders = KeyedTable(f"{root}/orders", ["symbol", "ts"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        append_with_batch(bars)(BR.normalize(batch).drop("t"), batch_id)
+        stored = spark.read.option("basePath", bars).parquet(
+            *(f"{bars}/batch_id={n}" for n in numbered_folders(spark, bars, "batch_id") if n <= batch_id))
+        touched = stored.where(F.col("batch_id") == batch_id).select("symbol").distinct()
+        now = B.live_signals(BR.distinct_bars(stored.join(touched, "symbol", "left_semi")))
+        known = orders.read(spark, before=batch_id)
+        if known is None:
+            known = now.limit(0)
+        known = known.join(touched, "symbol", "left_semi").select("symbol", "ts", F.col("side").alias("was"))
+        changed = (now.join(known, ["symbol", "ts"], "full")
+                   .where(~F.col("side").eqNullSafe(F.col("was"))).drop("was"))
+        orders.write_batch(changed, batch_id)
+        append_with_batch(f"{root}/orders_topic")(
+            as_messages(orders.batch(spark, batch_id), F.col("symbol"),
+                        F.coalesce("side", F.lit("cancel")), "orders", keep=("ts",)), batch_id)
+
+    w = (polls.writeStream.option("checkpointLocation", f"{root}/checkpoints/orders")
+         .foreachBatch(update))
+    return (w.trigger(availableNow=True) if available_now else w).start()

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as TM
-from tidepool.sinks.tables import KeyedTable
+from tidepool.sinks.tables import KeyedTable, append_with_batch
 
 log = logging.getLogger(__name__)
 
 
 def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
     """Daily KPI counts upserted into a table keyed by day; the running total
-    is logged after every micro-batch.
+    is logged after every micro-batch and added to ``root/kpi_reports``.
 
     A sample counts once by its seq, however late it or its redelivery
     arrives.  That needs one state entry for each KPI sample; samples of other
@@ -26,10 +26,13 @@ def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
     daily = samples.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("kpi"))
     table = KeyedTable(f"{root}/kpi_daily", ["day"])
 
+    report = append_with_batch(f"{root}/kpi_reports")
+
     def write_and_report(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
         # One row per day, so the running total is a small read.
         total = table.read(batch.sparkSession).agg(F.sum("kpi")).first()[0] or 0
+        report(batch.sparkSession.range(1).select(F.lit(total).cast("bigint").alias("total")), batch_id)
         log.info("kpi running total after batch %d: %d", batch_id, total)
 
     w = (daily.writeStream.outputMode("update")

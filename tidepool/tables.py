@@ -63,6 +63,14 @@ TELEMETRY = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+PUSH_RESPONSES = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("answered_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "page_views": ENVELOPE,
     "posts": ENVELOPE,
@@ -72,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "bar_polls": BAR_POLLS,
     "price_history": PRICE_HISTORY,
     "telemetry": TELEMETRY,
+    "push_responses": PUSH_RESPONSES,
 }
 
 

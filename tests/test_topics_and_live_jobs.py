@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tidepool.operators import backtest as B
+from tidepool.operators.bars import normalize, window_rollup
 from tidepool.operators.records import Field, decode_records
 from tidepool.plans import jobs, market, quakes
 from tidepool.session import run_folder
@@ -151,3 +152,26 @@ def test_topic_consumer_counts_locations_once(spark, data_dir):
     want = quakes.location_count(spark, base).withColumnRenamed("count", "occurrence")
     assert_same_rows(counted_locations(spark, f"{root}/consumer").toPandas(), want.toPandas(), want.columns)
     assert sum(told) == quakes.quake_notify(spark, base).count()
+
+
+def test_windows_expire_by_poll_however_the_stream_is_cut(spark):
+    # Made-up bars: the second of each bar's time, poll by poll.
+    arrivals = [[0, 9, 10], [44], [100], [5], [45, 6, 41], [41, 99]]
+    polls = []
+    for n, seconds in enumerate(arrivals):
+        for i, second in enumerate(seconds):
+            bar = {"t": f"2026-03-02T10:{second // 60:02}:{second % 60:02}Z",
+                   "o": second, "h": second + 1, "l": second - 1, "c": second, "v": 1}
+            polls.append((10 * n + (i if n == 0 else 0), n, json.dumps({f"S{i}" if n == 0 else "S0": bar})))
+    rows = spark.createDataFrame(polls, "poll_id bigint, n int, body string").select(
+        "poll_id", F.timestamp_seconds(F.col("n") + 1_772_445_600).alias("polled_at"), "body", "n")
+    want = window_rollup(normalize(rows)).toPandas()
+    assert want[want.symbol == "S0"].bars.sum() == 6  # 5 and 6 s come after 100 s was seen
+
+    for cuts in ([range(6)], [range(2), range(2, 4), range(4, 6)], [[n] for n in range(6)]):
+        root = run_folder(spark, "test_poll_windows")
+        for part in cuts:
+            (rows.where(F.col("n").isin(list(part))).drop("n")
+             .write.mode("append").parquet(table_path(f"{root}/landed", "bar_polls")))
+            got = jobs.roll_up_bars(spark, f"{root}/landed", f"{root}/job")
+        assert_same_rows(got.toPandas(), want, list(want.columns))

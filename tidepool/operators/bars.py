@@ -89,7 +89,8 @@ def only_symbols(bars: DataFrame, symbols: list[str]) -> DataFrame:
                      "symbol", "left_semi")
 
 
-def _ohlcv_rollup(kept: DataFrame, window: Column) -> DataFrame:
+def roll_up(kept: DataFrame, window: Column) -> DataFrame:
+    """Open, high, low, close, volume and number of bars per symbol and window."""
     return (kept.groupBy("symbol", window.alias("w"))
             .agg(F.min_by("open", "ts").alias("open"), F.max("high").alias("high"),
                  F.min("low").alias("low"), F.max_by("close", "ts").alias("close"),
@@ -103,16 +104,14 @@ def _ohlcv_rollup(kept: DataFrame, window: Column) -> DataFrame:
 ARRIVAL_PIECE = 1 << 16
 
 
-def window_rollup(bars: DataFrame, size: str = "10 seconds",
-                  expiry_seconds: int = 60) -> DataFrame:
-    """Tumbling OHLCV roll-up per symbol as a stream reading one poll per
-    arrival would produce it.
-
-    Each bar is taken at its first arrival.  The watermark before a poll is
-    the newest bar time of all earlier polls less ``expiry_seconds``; a bar
-    whose window has ended by then arrived too late and is dropped.  A bar
-    seen in an earlier poll first arrived in an earlier poll, so that
-    newest time is the largest ts among bars whose first arrival is
+def on_time_bars(bars: DataFrame, size: str = "10 seconds", expiry_seconds: int = 60) -> DataFrame:
+    """Each bar at its first arrival, without those that came too late for a
+    stream that reads one poll at a time.
+
+    The watermark before a poll is the newest bar time of all earlier polls
+    less ``expiry_seconds``; a bar whose window has ended by then arrived too
+    late.  A bar seen in an earlier poll first arrived in an earlier poll, so
+    that newest time is the largest ts among bars whose first arrival is
     earlier: a running maximum over the deduplicated bars in arrival order,
     computed piecewise (see ``prior_running_max``).
     """
@@ -120,10 +119,20 @@ def window_rollup(bars: DataFrame, size: str = "10 seconds",
              .agg(F.min("poll_id").alias("first_poll"),
                   *[F.min_by(c, "poll_id").alias(c) for c in OHLCV]))
     marked = prior_running_max(first, [], "first_poll", "ts", "newest_before", ARRIVAL_PIECE)
-    watermark = F.col("newest_before") - F.make_dt_interval(secs=F.lit(expiry_seconds))
-    w = F.window("ts", size)
-    kept = marked.where(F.col("newest_before").isNull() | (w.end > watermark))
-    return _ohlcv_rollup(kept, F.window("ts", size))
+    return (marked.where(F.col("newest_before").isNull()
+                         | is_open(F.col("ts"), F.col("newest_before"), size, expiry_seconds))
+            .select("symbol", "ts", F.col("first_poll").alias("poll_id"), *OHLCV))
+
+
+def is_open(ts: Column, newest: Column, size: str = "10 seconds", expiry_seconds: int = 60) -> Column:
+    """Whether the window of a bar at ``ts`` still takes bars once ``newest`` was seen."""
+    return F.window(ts, size).end > newest - F.make_dt_interval(secs=F.lit(expiry_seconds))
+
+
+def window_rollup(bars: DataFrame, size: str = "10 seconds",
+                  expiry_seconds: int = 60) -> DataFrame:
+    """Tumbling OHLCV roll-up per symbol over the bars that came on time."""
+    return roll_up(on_time_bars(bars, size, expiry_seconds), F.window("ts", size))
 
 
 def stream_window_rollup(bars: DataFrame, size: str = "10 seconds",
@@ -132,4 +141,4 @@ def stream_window_rollup(bars: DataFrame, size: str = "10 seconds",
     ``expiry`` behind the newest bar and evicts their state."""
     deduped = (bars.withWatermark("ts", expiry)
                .dropDuplicatesWithinWatermark(["symbol", "ts"]))
-    return _ohlcv_rollup(deduped, F.window("ts", size))
+    return roll_up(deduped, F.window("ts", size))

@@ -154,6 +154,15 @@ def publish_bars(spark: SparkSession, base: str, root: str | None = None) -> Dat
         "symbol", "ts", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def roll_up_bars(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Stream the landed bar responses into 10-second OHLCV windows that
+    expire 60 s behind the newest bar; returns the table of windows.  A run
+    continues where the last one with the same ``root`` stopped."""
+    root = root or run_folder(spark, "bar_window_rollup")
+    SB.poll_windows_query(_polls_stream(spark, base, "bar_polls"), root).awaitTermination()
+    return KeyedTable(f"{root}/bar_windows", ["symbol", "window_start"]).read(spark)
+
+
 def publish_live_orders(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream the landed bar responses through the 10/20 crossover and publish
     an order per signal; returns the orders that stand.  A run continues
@@ -171,7 +180,8 @@ def total_kpis(spark: SparkSession, base: str, root: str | None = None) -> DataF
     reported = spark.read.parquet(f"{root}/kpi_reports").agg(F.max_by("total", "batch_id").alias("total"))
     daily = telemetry.kpi_daily_count(spark, base).agg(
         F.coalesce(F.sum("kpi"), F.lit(0)).cast("bigint").alias("daily_total"))
-    return reported.join(daily)  # one row each
+    return reported.unionByName(daily, allowMissingColumns=True).agg(
+        F.max("total").alias("total"), F.max("daily_total").alias("daily_total"))
 
 
 def report_health(spark: SparkSession, base: str) -> DataFrame:

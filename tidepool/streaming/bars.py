@@ -28,6 +28,37 @@ def rollup_query(polls: DataFrame, root: str, size: str = "10 seconds",
     return w.start()
 
 
+def poll_windows_query(polls: DataFrame, root: str, size: str = "10 seconds",
+                       expiry_seconds: int = 60, available_now: bool = True):
+    """Tumbling OHLCV windows whose watermark moves with every poll, however
+    the polls are cut into micro-batches.
+
+    A batch writes its bars that came on time to ``root/on_time``, together
+    with those of windows that were still open before it; the newest bar is
+    always among them and so carries the watermark on.  The windows of these
+    bars are upserted into ``root/bar_windows``.
+    """
+    on_time = f"{root}/on_time"
+    table = KeyedTable(f"{root}/bar_windows", ["symbol", "window_start"])
+
+    def roll(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bars = BR.normalize(batch).select("symbol", "ts", "poll_id", *BR.OHLCV)
+        earlier = [n for n in numbered_folders(spark, on_time, "batch_id") if n < batch_id]
+        if earlier:
+            before = spark.read.parquet(f"{on_time}/batch_id={earlier[-1]}")
+            newest = F.timestamp_micros(F.lit(before.agg(F.unix_micros(F.max("ts"))).first()[0]).cast("bigint"))
+            bars = bars.unionByName(before.where(BR.is_open(F.col("ts"), newest, size, expiry_seconds))
+                                    .select(*bars.columns))
+        append_with_batch(on_time)(BR.on_time_bars(bars, size, expiry_seconds), batch_id)
+        kept = spark.read.parquet(f"{on_time}/batch_id={batch_id}")
+        table.write_batch(BR.roll_up(kept, F.window("ts", size)), batch_id)
+
+    w = (polls.writeStream.option("checkpointLocation", f"{root}/checkpoints/poll_windows")
+         .foreachBatch(roll))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 def ingest_query(polls: DataFrame, root: str, kafka_bootstrap: str | None = None,
                  available_now: bool = True):
     """Bar ingestion as one query over the landed polls:

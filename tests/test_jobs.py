@@ -21,12 +21,14 @@ def test_jobs_write_their_outputs(spark, data_dir):
     base = f"{data_dir}/odd"
     assert_same_rows(jobs.load_price_history(spark, base).toPandas(),
                      market.price_history_load(spark, base).toPandas(), ["symbol", "ts", "close"])
-    assert spark.read.parquet(f"{newest(spark, 'price_history_load')}/price_history_rejects").count() >= 0
+    rejects = spark.read.parquet(f"{newest(spark, 'price_history_load')}/price_history_rejects")
+    assert rejects.count() == market.price_history_rejects(spark, base).count()
 
     checked = jobs.validate_users(spark, base)
     run = newest(spark, "user_schema_validation")
-    assert spark.read.parquet(f"{run}/users").count() + \
-        spark.read.parquet(f"{run}/users_quarantine").count() == checked.count()
+    accepted, rejected = (spark.read.parquet(f"{run}/users/outcome={o}") for o in ("accepted", "rejected"))
+    assert accepted.where("NOT valid").count() == rejected.where("valid").count() == 0
+    assert accepted.count() + rejected.count() == checked.count()
     assert checked.count() == records.user_schema_validation(spark, base).count()
 
     orders = jobs.publish_orders(spark, base)

@@ -58,16 +58,14 @@ def run_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_users(spark: SparkSession, base: str, subject: str = "users") -> DataFrame:
-    """Every user message checked against its registered schema; valid
-    records and quarantined messages written as tables.  Returns the full
-    checked table."""
+    """Every user message checked against its registered schema, written as
+    a table partitioned by ``outcome``: ``accepted`` holds the valid records,
+    ``rejected`` the quarantined messages.  Returns the full checked table."""
     out = run_folder(spark, "user_schema_validation")
-    write_table(records.user_schema_validation(spark, base, subject), f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    write_table(checked.where("valid").drop("valid", "errors"), f"{out}/{subject}")
-    write_table(checked.where("NOT valid").select("topic", "partition", "offset", "errors"),
-                f"{out}/{subject}_quarantine")
-    return checked
+    checked = records.user_schema_validation(spark, base, subject).withColumn(
+        "outcome", F.when(F.col("valid"), "accepted").otherwise("rejected"))
+    write_table(checked, f"{out}/{subject}", partition_by=["outcome"])
+    return spark.read.schema(checked.schema).parquet(f"{out}/{subject}").drop("outcome")
 
 
 def snapshot_telemetry(spark: SparkSession, base: str) -> DataFrame:

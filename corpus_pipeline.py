@@ -8,7 +8,7 @@ so a failed run can continue from the last written stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_overlaps
@@ -21,28 +21,52 @@ from tidepool.session import run_folder
 from tidepool.tables import read_table
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Names a row by id and text, so that a verdict on one text leaves other
+    texts with the same id, or without one, alone."""
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_key"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """What the operators read: row keys, as ``doc_id``, and texts."""
+    return docs.select(_row_key(docs).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
-    """``docs`` but for the rejected ids.  The ids are written first, so that
-    Spark knows their size and shuffles the texts only for a long list."""
-    ids = written(rejected.select("doc_id").distinct(), run_folder(docs.sparkSession, stage), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` but for the rejected row keys.  The keys are written first, so
+    that Spark knows their size and shuffles the texts only for a long list."""
+    keys = written(rejected.select(F.col("doc_id").alias("rejected")).distinct(),
+                   run_folder(docs.sparkSession, stage), "rejected")
+    return docs.join(keys, _row_key(docs) == keys["rejected"], "left_anti")
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a language; those whose text is null or has no letter go."""
-    found = identify_languages(docs, train_languages(docs))
+    found = identify_languages(_keyed(docs), train_languages(docs))
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED), "identify")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    return _without(docs, groups.where("doc_id <> component_id"), "deduplicate")
+    """One document of each near-duplicate group, that with the smallest id.
+
+    Rows that repeat both id and text leave one row, whichever Spark meets first.
+    """
+    folder = run_folder(spark, "deduplicate")
+    groups = written(near_duplicates(_keyed(docs), words_per_shingle=3, max_bits=2), folder, "groups")
+    first = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    repeated = written(first.where("count > 1").select(F.col("doc_id").alias("repeated")),
+                       folder, "repeated")
+    kept = _without(docs, groups.where("doc_id <> component_id"), "deduplicate")
+    if repeated.isEmpty():
+        return kept
+    is_repeated = _row_key(kept) == repeated["repeated"]
+    return kept.join(repeated, is_repeated, "left_anti").union(
+        kept.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")),
+    return _without(docs, benchmark_overlaps(_keyed(docs), read_table(spark, sf_dir, "benchmark")),
                     "decontaminate")
 
 

@@ -78,10 +78,10 @@ def decode_record(data: bytes) -> tuple[str | None, str, str | None, int, str, b
     stated = int(http.get("content-length", "-1"))
     if kind == "revisit":
         target = head.get("warc-refers-to", "").removeprefix("<urn:page:").removesuffix(">")
-        return page, kind, target, stated, digest, None
+        return page or None, kind, target, stated, digest, None
     if len(payload) != stated or hashlib.sha1(payload).hexdigest() != digest:
         raise ArchiveError(f"payload of record {page} differs from its length or digest")
-    return page, kind, None, stated, digest, payload
+    return page or None, kind, None, stated, digest, payload
 
 
 def write_archive(out, records: Iterator[bytes]) -> int:
@@ -150,8 +150,9 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
 
     A null html is an empty payload.  Of pages with equal payloads of at least
     ``SMALLEST_REVISIT`` bytes the one with the largest id is stored and the
-    others refer to it.  A task starts another archive after ``archive_bytes``
-    of records.  Archives have names of their own for every attempt of a task,
+    others refer to it.  A null id is written as an empty one and read back as
+    null.  A task starts another archive after ``archive_bytes`` of records.
+    Archives have names of their own for every attempt of a task,
     and only those listed in the returned table count.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -161,7 +162,8 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
                         F.octet_length(html).cast("bigint").alias("payload_bytes"))
     typed = full.join(_record_types(full.drop("payload", "url")), "payload_digest", "left").select(
         F.col("page_id").cast("string"), "url",
-        F.when((F.col("payload_bytes") >= SMALLEST_REVISIT) & (F.col("original") != F.col("page_id")),
+        F.when((F.col("payload_bytes") >= SMALLEST_REVISIT)
+               & ~F.col("original").eqNullSafe(F.col("page_id")),
                F.col("original").cast("string")).alias("refers_to"),
         "payload_bytes", "payload_digest", "payload")
 

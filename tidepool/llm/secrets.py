@@ -2,9 +2,10 @@
 
 Patterns that are strong evidence on their own are always reported: assigned
 passwords and tokens, access key ids, long hexadecimal strings.  Weak
-candidates (an account name, a random-looking string, a service address) are
-common in harmless text; each is reported only where the parts that would
-make it usable stand close by.
+candidates (an account name, a short password, a random-looking string, a
+service address) are common in harmless text; each is reported only where the
+parts that would make it usable stand close by.  An address can hold such parts
+itself, as in ``postgres://user:password@host``.
 """
 
 from __future__ import annotations
@@ -17,20 +18,30 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import written
 from tidepool.session import run_folder
 
-VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+VALUE = ASSIGNED + r"([A-Za-z0-9+/_.=-]+)"
+SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
+ADDRESS_REST = r"""[^\x09-\x0D\x20"'<>]+"""
 # Kind, pattern, part of a credential, least length of the value (of the last
 # group for assignments).  Base kinds come first; the others are weak.
 KINDS = (
-    ("assign", r"(?i:password|passwd|secret|token|api_?key)" + VALUE, "key", 12),
+    ("assign", SECRET_NAME + VALUE, "key", 12),
     ("access", r"AKIA[A-Z0-9]+", "account", 18),
     ("hex", r"[0-9a-f]{16,}", "key", 16),
     ("identifier", r"(?i:client_?id|access_?key_?id|account|user_?name|user|login)" + VALUE,
      "account", 3),
     ("random", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", "key", 20),
-    ("endpoint", r"""(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\x09-\x0D\x20"'<>]+""",
-     "place", 8),
+    # Known services, and any address with a password.
+    ("endpoint", r"(?:(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://"
+     r"""|(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*+://(?=[^\x09-\x0D\x20"'<>/?#:@]*:[^\x09-\x0D\x20"'<>/?#]+@))"""
+     + ADDRESS_REST, "place", 8),
+    # Assigned values of any length and with any signs; base spans cover the long ones.
+    ("password", SECRET_NAME + ASSIGNED + r"""[^\x09-\x0D\x20"'<>,;&]+""", "key", 1),
 )
 BASE_KINDS = 3
+# Parts inside an address.  One with a password but no user name is for the
+# service's default account.
+ADDRESS_PARTS = {"account": r"://(?:[^/?#:@]+@|[^/?#:@]*:[^/?#]+@)", "key": r"://[^/?#:@]*:[^/?#]+@"}
 # The parts that must stand near a weak candidate of each part.
 COMPLEMENTS = {"account": ["key"], "key": ["account"], "place": ["account", "key"]}
 
@@ -60,6 +71,13 @@ def _part(kind: Column) -> Column:
     return F.element_at(F.array(*(F.lit(part) for _, _, part, _ in KINDS)), kind + 1)
 
 
+def _parts(kind: Column, match: Column) -> Column:
+    """The match's own part and, for an address, those inside it."""
+    held = F.array(*(F.when(match.rlike(pattern), F.lit(part)) for part, pattern in ADDRESS_PARTS.items()))
+    own = F.array(_part(kind))
+    return F.when(_part(kind) == "place", F.concat(own, F.array_compact(held))).otherwise(own)
+
+
 def _linked(spans: DataFrame, scope: int) -> DataFrame:
     """Weak spans with every complementary part within ``scope`` code points.
 
@@ -68,11 +86,12 @@ def _linked(spans: DataFrame, scope: int) -> DataFrame:
     reach, so a cell full of parts costs no more than one.
     """
     cell = F.floor(F.col("start") / scope)
-    parts = spans.groupBy("at", cell.alias("cell"), "part").agg(
+    parts = spans.select("at", "start", F.explode("parts").alias("part")).groupBy(
+        "at", cell.alias("cell"), "part").agg(
         F.min("start").alias("first"), F.max("start").alias("last"))
     weak = (spans.where(F.col("kind") >= BASE_KINDS)
             .withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-            .withColumnRenamed("part", "own"))
+            .withColumn("own", _part(F.col("kind"))))
     near = (F.least(F.abs(F.col("start") - F.col("first")), F.abs(F.col("start") - F.col("last")))
             <= scope)
     reached = F.collect_set("part")
@@ -113,7 +132,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     base_end = F.max(F.when(F.col("kind") < BASE_KINDS, F.col("end"))).over(earlier)
     spans = written(placed.withColumn("covered", base_end)
                     .where(f"kind < {BASE_KINDS} OR covered IS NULL OR covered < end")
-                    .select("at", "kind", "start", "end", _part(F.col("kind")).alias("part")),
+                    .select("at", "kind", "start", "end",
+                            _parts(F.col("kind"), F.col("match")).alias("parts")),
                     folder, "spans")
     names = F.array(*(F.lit(name) for name, *_ in KINDS))
     span = F.struct("start", F.col("kind").alias("kind_order"), "end",

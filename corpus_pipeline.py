@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tidepool.llm.decontamination import benchmark_overlaps
 from tidepool.llm.language import UNDETERMINED, identify_languages, train_languages
 from tidepool.llm.near_duplicates import near_duplicates
-from tidepool.llm.packing import pack, word_count
+from tidepool.llm.packing import pack
+from tidepool.llm.queries import tokenizer
 from tidepool.llm.secrets import redact_secrets
 from tidepool.llm.texts import written
+from tidepool.llm.token_counts import count_tokens
 from tidepool.session import run_folder
 from tidepool.tables import read_table
 
@@ -76,8 +78,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def batch(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces with their length bucket, batch and slot."""
-    return pack(docs, word_count())
+    """Each document's pieces with their length bucket, batch and slot, in tokens."""
+    return pack(count_tokens(docs, tokenizer()), F.col("n_tokens"))
 
 
 STAGES = [

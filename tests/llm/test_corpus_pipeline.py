@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from tidepool.llm.queries import training_batches
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, text_key string"
 
@@ -25,6 +28,14 @@ def docs(spark):
     return table
 
 
+def pieces(texts):
+    """Each text's pieces of at most 4,096 tokens."""
+    encode = SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).encode
+    sizes = {i: len(encode(t)) for i, t in texts.items()}
+    return [(i, k, min(4096, n - 4096 * k)) for i, n in sizes.items() for k in range(max(1, -(-n // 4096)))]
+
+
 def ids(frame):
     return sorted((r.doc_id for r in frame.collect()), key=lambda i: (i is not None, i))
 
@@ -65,8 +76,16 @@ def test_all_stages(spark, docs, tmp_path):
                  (5, None), (6, sentences(6, 5000)))
     table.drop("text_key").write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert sorted((r.doc_id, r.piece, r.length) for r in packed) == [
-        (1, 0, 60), (4, 0, 61), (6, 0, 4096), (6, 1, 904)]
+    texts = {1: sentences(1), 4: f"{sentences(4)} [removed]", 6: sentences(6, 5000)}
+    assert sorted((r.doc_id, r.piece, r.length) for r in packed) == pieces(texts)
+
+
+def test_batches_hold_tokens(spark, docs, tmp_path):
+    texts = {1: "no_spaces_at_all," * 3000, 2: sentences(2, 3000), 3: "", 4: "short"}
+    table = docs(*texts.items())
+    table.drop("text_key").write.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (corpus_pipeline.batch(spark, table, ""), training_batches(spark, str(tmp_path))):
+        assert sorted((r.doc_id, r.piece, r.length) for r in packed.collect()) == pieces(texts)
 
 
 def test_empty_tables(spark, docs, tmp_path):

@@ -49,11 +49,6 @@ def best_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list
     return ends[::-1]
 
 
-def word_count(text_col: str = "text") -> Column:
-    """Words between ASCII white space; 0 for a null text."""
-    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-
-
 def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", longest: int = 4096,
          buckets: int = 16, budget: int = 65536, folder: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, bucket, batch, slot`` for every sequence.

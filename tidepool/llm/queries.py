@@ -12,7 +12,7 @@ from tidepool.llm.language import held_out, identify_languages, train_languages
 from tidepool.llm.licenses import find_licenses
 from tidepool.llm.line_quality import clean_lines
 from tidepool.llm.near_duplicates import near_duplicates
-from tidepool.llm.packing import pack, word_count
+from tidepool.llm.packing import pack
 from tidepool.llm.secrets import find_secrets, span_list
 from tidepool.llm.sharding import shuffle_into_shards
 from tidepool.llm.token_counts import TokenCounter, count_tokens
@@ -57,10 +57,14 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def tokenizer() -> TokenCounter:
+    """The tokenizer that lengths are measured with, from the folder in ``TOKENIZER_DIR``."""
+    return TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens, and whether it is longer than 4,096 of them."""
-    counter = TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return count_tokens(read_table(spark, base, "documents"), counter).withColumn(
+    return count_tokens(read_table(spark, base, "documents"), tokenizer()).withColumn(
         "over_limit", F.col("n_tokens") > 4096)
 
 
@@ -86,5 +90,5 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's place in length buckets and batches, in words."""
-    return pack(read_table(spark, base, "documents"), word_count())
+    """Every document's place in length buckets and batches, in tokens."""
+    return pack(count_tokens(read_table(spark, base, "documents"), tokenizer()), F.col("n_tokens"))

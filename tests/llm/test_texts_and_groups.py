@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import smallest_reachable
-from tidepool.llm.decontamination import benchmark_overlaps
+from tidepool.llm.decontamination import MASKS, benchmark_overlaps
 from tidepool.llm.language import codewords, identify_languages, train_languages
 from tidepool.llm.licenses import find_licenses
 from tidepool.llm.line_quality import clean_lines
@@ -127,6 +127,37 @@ def test_overlaps_tolerate_replaced_words(spark):
     assert place[0, 0] == (30, 60, 90) and place[1, 1] == (26, 60, 90) and place[5, 0] == (30, 90, 120)
 
 
+def test_every_allowed_pattern_leaves_a_seed():
+    """The fewest replaced words that leave no mask intact, for each length of a
+    stretch: all patterns at once, kept by their last nine words."""
+    recent = np.arange(1 << 9)  # a set bit is a replaced word, the lowest the latest
+    masks = [(m[-1], sum(1 << (m[-1] - o) for o in m)) for m in MASKS]
+    fewest = np.where(recent == 0, 0, np.inf)
+    for length in range(1, 400):
+        after = np.full(1 << 9, np.inf)
+        for replaced in (0, 1):
+            np.minimum.at(after, (recent << 1 | replaced) & 511, fewest + replaced)
+        for last, bits in masks:
+            if length > last:
+                after[recent & bits == 0] = np.inf
+        fewest = after
+        assert length < 8 or fewest.min() > length // 5, length
+
+
+def test_short_items_and_replaced_words(spark):
+    words = made_up_texts(1, words=16, seed=11)[0].split()
+    items = ["Who wrote it?", "one", " ".join(words[:8]), " ".join(words)]
+    fill = made_up_texts(2, words=30, seed=12)
+    changed = [[w if i != p else "other" for i, w in enumerate(words[:8])] for p in range(8)]
+    changed.append([w if i not in (0, 6, 7) else "other" for i, w in enumerate(words)])
+    texts = [f"{fill[0]} who wrote it {fill[1]} Who wrote it", "who wrote that", "One!",
+             *(f"{fill[0]} {' '.join(c)} {fill[1]}" for c in changed)]
+    found = benchmark_overlaps(spark.createDataFrame(rows_of(texts), SCHEMA),
+                               spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), *((3 + p, 2) for p in range(8)), (11, 3)}
+    assert next((r.equal_words, r.doc_start, r.doc_end) for r in found if r.doc_id == 0) == (3, 63, 66)
+
+
 def test_codewords_correct_errors():
     for n in (2, 3, 4, 5, 9, 30):
         code = codewords(n)

@@ -5,13 +5,13 @@ mask leaves out, so a passage with replaced words still shares hashes with
 the benchmark.  Documents are scanned once; a fixed-size bitmap of benchmark
 hashes sorts out nearly all positions there.  The remaining hashes are joined
 with the benchmark's, and every hit is verified on its alignment, where
-replaced words are tolerated.
+replaced words are tolerated.  Items too short for a seed are hashed whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import map_texts, written
 from tidepool.session import run_folder
 
-# Positions of the words that count, within each mask's window.
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 6, 7), (0, 1, 3, 5, 6, 8))
+# Positions of the words that count, within each mask's window.  Wherever a
+# fifth of 8 or more words is replaced, one of the masks fits between them.
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 4, 5, 6, 7), (0, 1, 2, 3, 4, 5), (0, 1, 3, 5, 7, 8),
+         (0, 1, 3, 4, 7, 8))
+SHORT = 8  # items of fewer words are hashed whole
+FACTORS = np.array([xxhash.xxh64_intdigest(f"factor {i}") | 1 for i in range(SHORT + 1)], np.uint64)
 CONTEXT = 64
 BITMAP_BITS = 1 << 24
 _WORD = re.compile(r"\w+")
@@ -35,20 +39,26 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
 
 
-def seed_hashes(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each mask, its number and the hash at every position with a full window."""
-    for mask, offsets in enumerate(MASKS):
+def seed_hashes(words: np.ndarray, masks: Iterable[tuple[int, ...]]) -> Iterator[np.ndarray]:
+    """For each mask, the hash at every position with a full window."""
+    scaled = [words.view(np.uint64) * factor for factor in FACTORS]
+    for offsets in masks:
         n = max(0, len(words) - offsets[-1])
-        total = np.full(n, mask + 1, np.uint64)
+        total = np.full(n, xxhash.xxh64_intdigest(str(offsets)), np.uint64)
         for offset in offsets:
-            total = (total ^ words[offset:offset + n].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(29)
-        yield mask, total.view(np.int64)
+            total += scaled[offset][offset:offset + n]
+        yield total.view(np.int64)
+
+
+def masks_for(words: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find an item of so many words."""
+    return MASKS if words >= SHORT else (tuple(range(words)),) if words else ()
 
 
 def _benchmark_rows(text: bytes | None) -> list[tuple]:
     words = word_hashes(text)
-    seeds = [(h, p) for _, hashes in seed_hashes(words) for p, h in enumerate(hashes.tolist())]
+    seeds = [(h, p) for hashes in seed_hashes(words, masks_for(len(words)))
+             for p, h in enumerate(hashes.tolist())]
     return [(words.tolist(), [h for h, _ in seeds], [p for _, p in seeds])]
 
 
@@ -72,15 +82,19 @@ def seed_bitmap(seeds: DataFrame) -> bytes:
     return bits.tobytes()
 
 
-def suspicious_regions(text: bytes | None, known: np.ndarray) -> list[tuple]:
+def suspicious_regions(text: bytes | None, known: np.ndarray,
+                       masks: Iterable[tuple[int, ...]]) -> list[tuple]:
     """Stretches of words around positions whose seed hash the bitmap holds:
-    first word's position, word hashes, seed hashes and their positions."""
+    first word's position, word hashes, seed hashes and their positions.  Of a
+    short item's copies the last one stands for all."""
     words = word_hashes(text)
     found: list[tuple[int, int]] = []
-    for _, hashes in seed_hashes(words):
+    for mask, hashes in zip(masks, seed_hashes(words, masks)):
         one, two = _slots(hashes)
-        at = np.flatnonzero(known[one] & known[two])
-        found += zip(at.tolist(), hashes[at].tolist())
+        at = np.flatnonzero(known[one])
+        at = at[known[two[at]]]
+        hits = zip(at.tolist(), hashes[at].tolist())
+        found += hits if mask in MASKS else [(p, h) for h, p in {h: p for p, h in hits}.items()]
     regions, group = [], []
     for hit in [*sorted(found), None]:
         if group and (hit is None or hit[0] - group[-1][0] > CONTEXT):
@@ -123,10 +137,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     An overlap counts when ``min_words`` aligned words are equal, or
     ``identity`` of the item's words if that is less, and at most
-    1 - ``identity`` of the stretch is replaced.  Documents without one have
-    no row.  Null and empty texts match nothing, nor do items of under 8
-    words, which are no evidence of a leak.  Repeated document rows give one
-    row per id and item.  Rows with a null id are matched as one document.
+    1 - ``identity`` of the stretch is replaced; none is missed from an
+    ``identity`` of 0.8 on.  Items of under 8 words count only when repeated
+    whole, wherever they stand.  Documents without an overlap have no row.
+    Null and empty texts match nothing.  Repeated document rows give one row
+    per id and item.  Rows with a null id are matched as one document.
     """
     folder = folder or run_folder(docs.sparkSession, "benchmark_overlaps")
     items = written(map_texts(
@@ -136,6 +151,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         .withColumn("item", F.monotonically_increasing_id()), folder, "items")
     seeds = items.select("item", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(
         "item", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_place"))
+    sizes = [n for n, in items.select(F.least(F.size("words"), F.lit(SHORT))).distinct().collect()]
+    masks = [mask for n in sorted(sizes) for mask in masks_for(n)]
     packed = docs.sparkSession.sparkContext.broadcast(seed_bitmap(seeds))
     unpacked: list[np.ndarray] = []
 
@@ -143,7 +160,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         if not unpacked:
             unpacked.append(np.unpackbits(np.frombuffer(packed.value, np.uint8),
                                           bitorder="little").view(bool))
-        return suspicious_regions(text, unpacked[0])
+        return suspicious_regions(text, unpacked[0], masks)
 
     found = written(map_texts(
         docs, id_col, text_col,
@@ -161,7 +178,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         return pd.DataFrame([best_overlap(d, i, s, identity) for d, i, s in zip(region, words, shift)],
                             columns=["equal", "first", "last"])
 
-    least = F.least(F.lit(min_words), F.ceil(F.size("words") * F.lit(identity)))
+    least = F.when(F.size("words") < SHORT, F.size("words")).otherwise(
+        F.least(F.lit(min_words), F.ceil(F.size("words") * F.lit(identity))))
     return (aligned.join(found.select("doc_id", "at", "start", "region"), "at")
             .join(items.select("item", "item_id", "words"), "item")
             .select("doc_id", "item_id", "start", least.alias("least"),

@@ -107,6 +107,16 @@ def test_null_ids_and_repeated_rows(spark):
     assert got == {(None, 4): 2, (4, 4): 2, (None, None): 1}
 
 
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    # The texts are the fingerprints' bits, so that distances are known.
+    monkeypatch.setattr("tidepool.llm.near_duplicates.simhash", lambda text, _: int(text, 2))
+    docs = spark.createDataFrame(
+        [(7, "0"), (None, "11"), (5, "1111"), (None, "1" * 20), (None, "1" * 21), (8, "1" * 40), (8, "1" * 60)],
+        "doc_id bigint, text string")
+    got = sorted((int(r.fingerprint, 16).bit_count(), r.component_id) for r in near_duplicates(docs).collect())
+    assert got == [(0, 5), (2, 5), (4, 5), (20, None), (21, None), (40, 8), (60, 8)]
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     items = made_up_texts(5, words=30, seed=9)
     fill = made_up_texts(8, words=60, seed=10)

@@ -115,11 +115,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = written(map_texts(docs, id_col, text_col, {"fingerprint": "bigint"},
                                lambda text: [(simhash(text, words_per_shingle),)]),
                      folder, "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")),
-                       folder, "distinct")
-    linked = smallest_reachable(near_pairs(distinct.where("node IS NOT NULL"), max_bits), folder)
+    # Nodes sort by document id, null last; the fingerprint keeps them apart.
+    node = F.struct(F.col("first").isNull().alias("unnamed"), "first", "fingerprint")
+    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+                       .select("fingerprint", node.alias("node")), folder, "distinct")
+    linked = smallest_reachable(near_pairs(distinct, max_bits), folder)
     groups = distinct.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("label", "node").alias("component_id"))
+        "fingerprint", F.coalesce("label", "node")["first"].alias("component_id"))
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")

@@ -62,9 +62,8 @@ def shuffle_into_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``size`` is the text's UTF-8 bytes plus 1 and ``text_crc32`` its unsigned
     CRC-32; a null text counts as empty.  Slots run from 0 without gaps in
-    every shard.  The shuffle depends on the ids, ``shards`` and ``seed``;
-    rows with equal or null ids take places of their own, ordered by
-    checksum and size.
+    every shard.  The shuffle depends on the ids, checksums and sizes,
+    ``shards`` and ``seed``; rows with equal or null ids take places of their own.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_col).alias("doc_id"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidepool.llm.components import smallest_reachable
 from tidepool.llm.decontamination import MASKS, benchmark_overlaps
 from tidepool.llm.language import codewords, identify_languages, train_languages
-from tidepool.llm.licenses import find_licenses
+from tidepool.llm.license_templates import BSD_2_TEXT, BSD_3_TEXT, ISC_TEXT, UNLICENSE_TEXT
+from tidepool.llm.licenses import TEMPLATES, NoticeFinder, find_licenses
 from tidepool.llm.line_quality import clean_lines
 from tidepool.llm.near_duplicates import near_duplicates, near_pairs, signed
 from tidepool.session import run_folder
@@ -221,6 +222,21 @@ def test_lines_that_are_not_prose_go(spark):
     assert not got[2].kept and not got[2].base_failed
 
 
+def test_relatives_of_a_license_are_told_apart():
+    gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General "
+           "Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n"
+           "(at your option) any later version.\n")
+    cc = "This work is licensed under the Creative Commons Attribution-{} 4.0 International License.\n"
+    texts = {gnu.format(";", "", ";", 2): "GPL-2.0", gnu.format(":", "", ", ", 3): "GPL-3.0",
+             gnu.format(":", "Affero ", ", ", 3): "AGPL-3.0", cc.format("ShareAlike"): "CC-BY-SA-4.0",
+             cc.format("NonCommercial"): "CC-BY-NC-4.0", "Distributed under the MIT License.": "MIT",
+             BSD_2_TEXT: "BSD-2-Clause", BSD_3_TEXT.replace("copyright holder", "University"): "BSD-3-Clause",
+             ISC_TEXT: "ISC", UNLICENSE_TEXT: "Unlicense", "Licensed under the GNU General Public License.": "GPL"}
+    finder = NoticeFinder(TEMPLATES, 0.8)
+    for text, name in texts.items():
+        assert [n[0] for n in finder.notices(f"Some words.\n{text}\nThe end.".encode())] == [name], text
+
+
 def test_license_notices(spark):
     texts = ["Some text. Licensed under the Apache License, Version 2.0. More text follows here.",
              "# Released under the\n# MIT License.\nprint()", "The license of this driver was taken away in May.",

@@ -10,44 +10,14 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 
+from tidepool.llm.license_templates import all_templates
 from tidepool.llm.texts import map_texts
 
-# Notices by SPDX identifier, as their authors ask to have them stated.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the \"Software\"), to deal in the Software "
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions:"],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-        "except in compliance with the License. You may obtain a copy of the License at"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version "
-        "3 of the License, or (at your option) any later version."],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met:"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
+TEMPLATES = all_templates()
 _WORD = re.compile(r"\w+")
 _PIECE = re.compile(r"[^\n]+?(?:[.!?;:](?=\s)|(?=\n)|\Z)")
 Bigrams = frozenset[tuple[str, str]]
@@ -62,42 +32,69 @@ def bigrams(text: str) -> Bigrams:
 class NoticeFinder:
     def __init__(self, templates: dict[str, list[str]], least: float):
         self.least = least
-        self.templates = sorted((len(b), name, b) for name, texts in templates.items()
-                                for b in map(bigrams, texts) if b)
-        self.known = frozenset().union(*(b for _, _, b in self.templates))
-        self.largest = max((n for n, _, _ in self.templates), default=0) * (2 - least) / least
-
-    def best(self, found: Bigrams) -> tuple[float, str] | None:
-        """The most similar template among those of a fitting size."""
-        bound = self.least / (2 - self.least)
-        scores = [(2 * len(found & b) / (n + len(found)), name) for n, name, b in self.templates
-                  if bound * len(found) <= n and bound * n <= len(found)]
-        return max((s for s in scores if s[0] >= self.least), default=None,
-                   key=lambda s: (s[0], [-ord(c) for c in s[1]]))
+        self.bound = least / (2 - least)
+        distinct = {(name, b) for name, texts in templates.items() for b in map(bigrams, texts) if b}
+        self.templates = sorted(((name, len(b), b) for name, b in distinct), key=lambda t: t[:2])
+        # Repeated words count, so a run ends soon in any text.
+        longest: dict[tuple[str, Bigrams], int] = {}
+        for name, texts in templates.items():
+            for text in texts:
+                key = name, bigrams(text)
+                longest[key] = max(longest.get(key, 0), len(_WORD.findall(text)) - 1)
+        self.longest = [longest[name, b] / self.bound for name, _, b in self.templates]
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for t, (_, _, b) in enumerate(self.templates):
+            for pair in b:
+                self.holders[pair].append(t)
+
+    def within_reach(self, found: set[tuple[str, str]]) -> set[int]:
+        """Templates of which ``found`` holds enough for the least similarity."""
+        shared = Counter(t for pair in self.holders.keys() & found for t in self.holders[pair])
+        return {t for t, n in shared.items() if n >= self.bound * self.templates[t][1]}
+
+    def best(self, size: int, shared: dict[int, int]) -> tuple[float, float, str] | None:
+        """The most similar template, the first by name among equals: how far the
+        shared bigrams exceed the least, the similarity and the name."""
+        score, t = max(((2 * n / (size + self.templates[t][1]), -t) for t, n in shared.items()),
+                       default=(0.0, 0))
+        name, n, _ = self.templates[-t]
+        return ((score - self.least) * (size + n), score, name) if score >= self.least else None
 
     def notices(self, text: bytes | None) -> list[tuple]:
         """License, similarity, first and last + 1 code point of each notice."""
         string = (text or b"").decode("utf-8", "replace")
         words = _WORD.findall(string.lower())
-        if self.known.isdisjoint(zip(words, words[1:])):
+        live = self.within_reach(set(zip(words, words[1:])))
+        if not live:
             return []
+        holders = {pair: kept for t in live for pair in self.templates[t][2]
+                   if (kept := [u for u in self.holders[pair] if u in live])}
+        largest = max(self.longest[t] for t in live)
         candidates: list[tuple] = []
         pieces = [m.span() for m in _PIECE.finditer(string)]
         held = [_WORD.findall(string[a:b].lower()) for a, b in pieces]
         for i, (start, _) in enumerate(pieces):
-            if self.known.isdisjoint(zip(held[i], held[i][1:])):
+            if holders.keys().isdisjoint(zip(held[i], held[i][1:])):
                 continue
-            run: list[str] = []
+            found: set[tuple[str, str]] = set()
+            shared: dict[int, int] = defaultdict(int)
+            length, last = 0, []
             for j in range(i, len(pieces)):
-                # Repeated words count, so a run ends soon in any text.
-                if len(run) + len(held[j]) - 1 > self.largest:
+                length += len(held[j])
+                if length - 1 > largest:
                     break
-                run += held[j]
-                if match := self.best(frozenset(zip(run, run[1:]))):
-                    candidates.append((-match[0], start, pieces[j][1], match[1]))
+                run = last + held[j]
+                last = run[-1:]
+                for pair in set(zip(run, run[1:])) - found:
+                    found.add(pair)
+                    for t in holders.get(pair, ()):
+                        shared[t] += 1
+                if match := self.best(len(found), shared):
+                    candidates.append((-match[0], -match[1], start, pieces[j][1], match[2]))
         taken: list[tuple] = []
         starts: list[int] = []
-        for score, start, end, name in sorted(candidates):  # the most similar first
+        # The notice that explains most text comes first, not a part of it.
+        for _, score, start, end, name in sorted(candidates):
             at = bisect(starts, start)
             if (at == 0 or taken[at - 1][3] <= start) and (at == len(taken) or end <= starts[at]):
                 taken.insert(at, (name, -score, start, end))

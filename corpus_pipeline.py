@@ -43,9 +43,10 @@ def _without(docs: DataFrame, rejected: DataFrame, stage: str) -> DataFrame:
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a language; those whose text is null or has no letter go."""
+    """Documents with a clear language; those whose text is null, has no letter or
+    fits two languages nearly alike go."""
     found = identify_languages(_keyed(docs), train_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED), "identify")
+    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | F.col("ambiguous")), "identify")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -48,6 +49,15 @@ def test_documents_without_letters_go(spark, docs):
     assert ids(kept) == [None, 1, 5]
 
 
+def test_documents_between_two_languages_go(spark, docs):
+    letters = str.maketrans("abcdefgh", "ijklmnop")
+    one = sentences(1).translate({v: k for k, v in letters.items()})
+    other = one.translate(letters)
+    table = docs((1, one), (2, other), (3, f"{one} {other}")).withColumn(
+        "lang", F.when(F.col("doc_id") == 1, "en").when(F.col("doc_id") == 2, "fr"))
+    assert ids(corpus_pipeline.identify(spark, table, "")) == [1, 2]
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     a, b, c = map(sentences, (1, 2, 3))
     table = docs((1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (4, c), (5, sentences(4)))

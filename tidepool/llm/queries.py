@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_overlaps
+from tidepool.llm.hard_negatives import hard_negatives
 from tidepool.llm.language import held_out, identify_languages, train_languages
 from tidepool.llm.licenses import find_licenses
 from tidepool.llm.line_quality import clean_lines
 from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.packing import pack
+from tidepool.llm.phrases import collocations
+from tidepool.llm.repeated_lines import drop_repeated_lines
 from tidepool.llm.secrets import find_secrets, span_list
 from tidepool.llm.sharding import shuffle_into_shards
 from tidepool.llm.token_counts import TokenCounter, count_tokens
@@ -92,3 +95,26 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def training_batches(spark: SparkSession, base: str) -> DataFrame:
     """Every document's place in length buckets and batches, in tokens."""
     return pack(count_tokens(read_table(spark, base, "documents"), tokenizer()), F.col("n_tokens"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document after lines that other documents hold are dropped."""
+    cleaned = drop_repeated_lines(read_table(spark, base, "documents"),
+                                  run_folder(spark, "documents_without_repeats"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most often stand together."""
+    return collocations(read_table(spark, base, "documents"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh row gets its neighbour's label, as mislabelled rows that the
+    mining has to live with.
+    """
+    rows = read_table(spark, base, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)

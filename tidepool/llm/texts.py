@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
-    "string": pa.string(), "array<bigint>": pa.list_(pa.int64()),
+    "string": pa.string(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
 }
 
 

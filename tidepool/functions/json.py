@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -28,8 +28,18 @@ def json_path(*names: str | int) -> str:
     return "".join(parts)
 
 
+def last_member_counts() -> None:
+    """Let objects repeat a member, as JSON parsers commonly do; the last one
+    counts.  Spark otherwise fails the whole text around such an object.  This
+    is a setting of the session, so every parser here makes it."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column) -> Column:
     """Text to VARIANT; null when the text is not JSON."""
+    last_member_counts()
     return F.try_parse_json(text)
 
 
@@ -88,6 +98,7 @@ def parse_object(text: Column, object_type: str) -> Column:
     the text is parsed as the first of two array elements; the second holds
     a hash of the text and is found only if the first ends where the text does.
     """
+    last_member_counts()
     mark = F.xxhash64(text).cast("string")
     pair = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
     parsed = F.from_json(pair, f"array<{object_type}>", _STRICT)

@@ -42,6 +42,11 @@ def stamp(df, column: str = "stamped_at", clock: str | None = None):
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def instant(millis: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))

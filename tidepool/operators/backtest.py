@@ -39,8 +39,10 @@ def cents(price: Column) -> Column:
 
 
 def as_written(price: Column) -> Column:
-    """A price with up to eight decimals as an exact decimal."""
-    return price.cast("decimal(20,8)")
+    """A price as an exact decimal; null if it has more than 16 digits before
+    the point or 17 after it."""
+    exact = price.try_cast("decimal(33,17)")
+    return F.when(exact.cast("double") == price, exact)
 
 
 def with_moving_sums(bars: DataFrame, lengths: list[int], keys: list[str],
@@ -58,8 +60,9 @@ def with_moving_sums(bars: DataFrame, lengths: list[int], keys: list[str],
 def cross_sign(fast: int, slow: int) -> Column:
     """Sign of sma_fast - sma_slow, null until both frames are full."""
     full = (F.col(f"n_{fast}") == fast) & (F.col(f"n_{slow}") == slow)
-    d = F.lit(slow) * F.col(f"s_{fast}") - F.lit(fast) * F.col(f"s_{slow}")
-    return F.when(full, F.signum(d))
+    ahead, behind = F.lit(slow) * F.col(f"s_{fast}"), F.lit(fast) * F.col(f"s_{slow}")
+    # A comparison is exact where the difference of two wide decimals is rounded.
+    return F.when(full, F.when(ahead > behind, 1).when(ahead < behind, -1).otherwise(0))
 
 
 def sma(bars: DataFrame, lengths: tuple[int, ...] = (FAST, SLOW),
@@ -91,8 +94,12 @@ def with_signals(bars: DataFrame, fast: int = FAST, slow: int = SLOW,
 
 def live_signals(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFrame:
     """Crossover signals of one-minute bars, whose closes may have fractions
-    of a cent, with the close of the bar."""
-    signed = (with_moving_sums(bars, [fast, slow], ["symbol"], as_written)
+    of a cent, with the close of the bar.  Bars whose close has no exact
+    decimal (see ``as_written``) are left out."""
+    usable = bars.where(as_written(F.col("close")).isNotNull())
+    # Spark rounds products of wider decimals.
+    sums = {f"s_{k}": F.col(f"s_{k}").cast("decimal(35,17)") for k in (fast, slow)}
+    signed = (with_moving_sums(usable, [fast, slow], ["symbol"], as_written).withColumns(sums)
               .withColumn("_sign", cross_sign(fast, slow)))
     return (with_signals(signed, sign_col="_sign").where(F.col("side").isNotNull())
             .select("symbol", "ts", "side", "close"))

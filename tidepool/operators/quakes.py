@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
-from tidepool.functions.time import parse_utc, utc_date, utc_instant
+from tidepool.functions.time import instant, parse_utc, utc_date, utc_instant
 from tidepool.operators.frames import bind
 from tidepool.operators.sequence import next_in_order
 
@@ -69,7 +69,7 @@ def flatten(checked: DataFrame, swap_axes: bool = False) -> DataFrame:
         J.get(f, "id").alias("event_id"),
         prop("title", "string"), prop("place", "string"), prop("type", "string"),
         prop("mag", "double"), prop("magType", "string"),
-        time.alias("time"), F.timestamp_millis(time).alias("event_time"),
+        time.alias("time"), instant(time).alias("event_time"),
         prop("alert", "string"), prop("cdi", "double"), prop("tsunami", "bigint"),
         J.get(f, "properties", "updated", as_type="bigint").alias("updated"),
         _coordinate(f, lat_i).alias("latitude"),

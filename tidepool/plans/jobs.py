@@ -81,8 +81,7 @@ def report_alerts(spark: SparkSession, base: str, start: str = quakes.DEFAULT_ST
     """The alert report written as a table partitioned by event date;
     returns the report."""
     out = run_folder(spark, "quake_alert_report")
-    outputs.write_alert_report(spark, base, out, start, end, level)
-    return spark.read.parquet(f"{out}/alert_report").drop("event_date")
+    return outputs.write_alert_report(spark, base, out, start, end, level).drop("event_date")
 
 
 def publish_orders(spark: SparkSession, base: str, kafka_bootstrap: str | None = None) -> DataFrame:

@@ -62,13 +62,15 @@ def order_lines(spark: SparkSession, topic_dir: str) -> DataFrame:
 
 
 def write_alert_report(spark: SparkSession, base: str, out: str, start: str, end: str,
-                       level: str) -> None:
-    """The alert report as a table partitioned by event date."""
+                       level: str) -> DataFrame:
+    """The alert report as a table partitioned by event date; returns the table,
+    which is empty after a quiet period."""
     flat = quakes.flat_records(spark, base)
     report = (Q.at_alert_level(Q.in_time_range(flat, start, end), level)
               .select("poll_id", "pos", "time", "place", "cdi", "tsunami",
                       utc_date(F.col("event_time")).alias("event_date")))
     write_table(report, f"{out}/alert_report", partition_by=["event_date"])
+    return spark.read.schema(report.schema).parquet(f"{out}/alert_report")
 
 
 def write_user_validation(spark: SparkSession, base: str, out: str, subject: str = "users") -> None:

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators.deliveries import first_seen
 from tidepool.tables import ENVELOPE_COLUMNS, MESSAGE_KEY, read_table, stream_table
 
 
@@ -46,11 +47,11 @@ def kafka_topic(spark: SparkSession, bootstrap: str, topics: str,
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
+def distinct_messages(stream: DataFrame) -> DataFrame:
     """One row per message name; redeliveries are equal rows, so any copy
-    stands for the message.  On a stream this keeps one state entry per
-    message name."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    stands for the message.  Decode and select first: the rows pass through
+    Python, and state holds one bit for each offset."""
+    return first_seen(stream, "offset", ["topic", "partition"])
 
 
 def fan_in(*logs: DataFrame) -> DataFrame:

@@ -115,6 +115,8 @@ def live_orders_query(polls: DataFrame, root: str, available_now: bool = True):
     published to ``root/orders_topic``, keyed by symbol: a new or turned signal
     with its side, an overturned one with ``cancel``.  A batch leaves its own
     earlier rows out of the comparison, so that a retry publishes the same.
+    Bars whose close is too large or too finely divided to be compared exactly
+    are written to ``root/rejected_prices`` and give no signal.
     """
     bars = f"{root}/bars"
     orders = KeyedTable(f"{root}/orders", ["symbol", "ts"])
@@ -122,6 +124,8 @@ def live_orders_query(polls: DataFrame, root: str, available_now: bool = True):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_with_batch(bars)(BR.normalize(batch).drop("t"), batch_id)
+        added = spark.read.parquet(f"{bars}/batch_id={batch_id}")
+        append_with_batch(f"{root}/rejected_prices")(added.where(B.as_written(F.col("close")).isNull()), batch_id)
         stored = spark.read.option("basePath", bars).parquet(
             *(f"{bars}/batch_id={n}" for n in numbered_folders(spark, bars, "batch_id") if n <= batch_id))
         touched = stored.where(F.col("batch_id") == batch_id).select("symbol").distinct()

@@ -22,7 +22,7 @@ def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
     # message are equal, so both are accepted or both rejected, and the
     # quarantine keeps state only for rejected messages.
     decoded = PV.decode_page_views(views)
-    counts = PV.count_views(distinct_messages(PV.accepted(decoded)))
+    counts = PV.count_views(distinct_messages(PV.accepted(decoded).select(*MESSAGE_KEY, "id")))
     table = KeyedTable(f"{root}/page_view_counts", ["id"])
 
     def trig(w):

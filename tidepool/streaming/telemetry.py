@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as TM
+from tidepool.operators.deliveries import first_seen
 from tidepool.sinks.tables import KeyedTable, append_with_batch
 
 log = logging.getLogger(__name__)
@@ -19,10 +20,10 @@ def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
     is logged after every micro-batch and added to ``root/kpi_reports``.
 
     A sample counts once by its seq, however late it or its redelivery
-    arrives.  That needs one state entry for each KPI sample; samples of other
-    metrics are filtered out first and keep no state.
+    arrives.  That needs one bit of state for each seq from the first KPI sample
+    of a block of them to its last.
     """
-    samples = telemetry.where(F.col("metric") == TM.KPI_METRIC).dropDuplicates(["seq"])
+    samples = first_seen(telemetry.where(F.col("metric") == TM.KPI_METRIC).select("seq", "ts"), "seq", [])
     daily = samples.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("kpi"))
     table = KeyedTable(f"{root}/kpi_daily", ["day"])
 

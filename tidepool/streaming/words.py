@@ -48,7 +48,7 @@ def word_count_queries(posts: DataFrame, paths: WordCountPaths, available_now: b
     # message decode alike), so the quarantine keeps state only for
     # undecodable messages.
     texts = W.decode_text(posts)
-    counts = W.count_words(W.words(distinct_messages(texts.where(F.col("valid")))))
+    counts = W.count_words(W.words(distinct_messages(texts.where(F.col("valid")).select(*MESSAGE_KEY, "text"))))
     table = KeyedTable(paths.counts, ["word"])
 
     def trig(w):
@@ -96,7 +96,7 @@ def map_forward_query(posts: DataFrame, root: str, suffix: str = "YOLO",
     """The two test agents on a stream: each micro-batch writes the texts
     with ``suffix`` appended to ``root/emitted`` and forwards the unchanged
     texts to ``root/forwarded``.  The batch is decoded once for both."""
-    texts = W.decode_text(distinct_messages(posts))
+    texts = distinct_messages(W.decode_text(posts))
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

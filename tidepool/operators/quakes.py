@@ -53,11 +53,11 @@ def _coordinate(f: Column, index: int) -> Column:
             .otherwise(J.get(f, "geometry", "coordinates", index, as_type="double")))
 
 
-def flatten(checked: DataFrame, swap_axes: bool = False) -> DataFrame:
-    """One typed row per feature of every usable poll."""
+def flatten(checked: DataFrame, swap_axes: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per feature of every usable poll, with the poll's columns ``keep``."""
     lat_i, lon_i = (0, 1) if swap_axes else (1, 0)
     exploded = (checked.where(F.col("reason").isNull())
-                .select("poll_id", F.posexplode("features").alias("pos", "f")))
+                .select("poll_id", *keep, F.posexplode("features").alias("pos", "f")))
     f = F.col("f")
 
     def prop(name: str, as_type: str) -> Column:
@@ -65,7 +65,7 @@ def flatten(checked: DataFrame, swap_axes: bool = False) -> DataFrame:
 
     time = J.get(f, "properties", "time", as_type="bigint")
     return exploded.select(
-        "poll_id", F.col("pos").cast("int").alias("pos"),
+        "poll_id", *keep, F.col("pos").cast("int").alias("pos"),
         J.get(f, "id").alias("event_id"),
         prop("title", "string"), prop("place", "string"), prop("type", "string"),
         prop("mag", "double"), prop("magType", "string"),

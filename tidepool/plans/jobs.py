@@ -23,6 +23,7 @@ from tidepool.operators import words as W
 from tidepool.operators.records import Field, decode_records
 from tidepool.plans import market, outputs, quakes, records, telemetry, words
 from tidepool.session import run_folder
+from tidepool.sinks.retries import RetryQueue, recorded_sender
 from tidepool.sinks.tables import KeyedTable, write_table
 from tidepool.sinks.topics import as_messages, publish
 from tidepool.sources.jdbc import log_rows
@@ -222,6 +223,20 @@ def log_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return written
 
 
+def retry_notifications(spark: SparkSession, base: str, root: str | None = None, max_attempts: int = 5,
+                        delay_seconds: float = 10) -> DataFrame:
+    """Stream the earthquake notifications through the retry queue, with the
+    endpoint's recorded answers; returns every attempt made.  Records that were
+    refused ``max_attempts`` times lie in ``root/dead_letters``.  A run
+    continues where the last one with the same ``root`` stopped."""
+    root = root or run_folder(spark, "notification_retry")
+    keys = ["poll_id", "pos"]
+    queue = RetryQueue(recorded_sender(read_table(spark, base, "push_responses"), keys), root, keys,
+                       max_attempts, delay_seconds)
+    SQ.retry_notifications(_polls_stream(spark, base, "quake_polls"), queue, f"{root}/checkpoint").awaitTermination()
+    return queue.attempts(spark)
+
+
 # The declared record of each topic, and the table its messages land in.
 TOPIC_RECORDS = {
     "page_views": ("page_views", {"id": Field(), "user": Field(nullable=True),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 from fractions import Fraction
 
 import pandas as pd
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tidepool.operators import backtest as B
-from tidepool.operators.bars import normalize, window_rollup
+from tidepool.operators.bars import distinct_bars, normalize, window_rollup
 from tidepool.operators.records import Field, decode_records
 from tidepool.plans import jobs, market, quakes
 from tidepool.session import run_folder
+from tidepool.streaming.bars import BARS, bars_to_recompute
 from tidepool.streaming.quakes import consume_records, counted_locations
 from tidepool.tables import read_table, table_path
 
@@ -175,3 +178,32 @@ def test_windows_expire_by_poll_however_the_stream_is_cut(spark):
              .write.mode("append").parquet(table_path(f"{root}/landed", "bar_polls")))
             got = jobs.roll_up_bars(spark, f"{root}/landed", f"{root}/job")
         assert_same_rows(got.toPandas(), want, list(want.columns))
+
+
+def test_only_bars_near_new_ones_are_recomputed(spark):
+    """Signals of the recomputed stretch equal those of the whole history; made-up closes."""
+    start = dt.datetime(2026, 3, 2, 15)
+    draw = random.Random(4)
+
+    def bar(symbol, at, batch):
+        close = float(draw.randint(90, 110))
+        return (1, start, symbol, at, close, close, close, close, 1.0, batch, at.date())
+
+    # One symbol has a bar every 30 minutes, the other five a day.
+    history = [bar("BUSY", start + dt.timedelta(minutes=30 * i), 0) for i in range(2000)]
+    history += [bar("RARE", start + dt.timedelta(days=i // 5, minutes=i % 5), 0) for i in range(200)]
+    late = [bar("BUSY", start + dt.timedelta(days=20, minutes=1), 1),
+            bar("RARE", start + dt.timedelta(days=21, minutes=9), 1)]
+    stored = spark.createDataFrame(history + late, BARS).cache()
+    near, moved = bars_to_recompute(stored, stored.where("batch_id = 1"))
+    assert 80 < near.count() < 1500
+    inside = "ts >= first AND ts <= last"
+    assert moved.count() == 2
+    whole = B.live_signals(distinct_bars(stored))
+    before = B.live_signals(distinct_bars(stored.where("batch_id = 0")))
+    found = B.live_signals(near).join(moved, "symbol").where(inside).select(whole.columns)
+    assert sorted(found.collect()) == sorted(whole.join(moved, "symbol").where(inside).select(whole.columns).collect())
+    # Nothing outside the stretch has moved.
+    outside = f"NOT ({inside})"
+    assert sorted(whole.join(moved, "symbol").where(outside).select(whole.columns).collect()) == sorted(
+        before.join(moved, "symbol").where(outside).select(whole.columns).collect())

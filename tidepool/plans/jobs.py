@@ -22,9 +22,9 @@ from tidepool.operators import telemetry as TM
 from tidepool.operators import words as W
 from tidepool.operators.records import Field, decode_records
 from tidepool.plans import market, outputs, quakes, records, telemetry, words
-from tidepool.session import run_folder
+from tidepool.session import rocksdb_state, run_folder
 from tidepool.sinks.retries import RetryQueue, recorded_sender
-from tidepool.sinks.tables import KeyedTable, write_table
+from tidepool.sinks.tables import KeyedTable, append_with_batch, write_table
 from tidepool.sinks.topics import as_messages, publish
 from tidepool.sources.jdbc import log_rows
 from tidepool.streaming import bars as SB
@@ -131,6 +131,19 @@ def count_kpis(spark: SparkSession, base: str, root: str | None = None) -> DataF
     return KeyedTable(f"{root}/kpi_daily", ["day"]).read(spark)
 
 
+def report_offset_resets(spark: SparkSession, base: str, root: str | None = None, **fold) -> DataFrame:
+    """Stream the monitor samples through a stateful function for each topic
+    partition, by default one that reports offsets that fall back; returns all
+    reports.  ``fold`` may name another function (see ``streaming.telemetry.offset_alerts``).
+    A run continues where the last one with the same ``root`` stopped."""
+    root = root or run_folder(spark, "offset_reset_alerts")
+    alerts = ST.offset_alerts(stream_table(spark, base, "telemetry"), **fold)
+    with rocksdb_state(spark):
+        (alerts.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+         .foreachBatch(append_with_batch(f"{root}/alerts")).start().awaitTermination())
+    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts").select(alerts.columns)
+
+
 def run_agents(spark: SparkSession, base: str, suffix: str = "YOLO") -> DataFrame:
     """The two test agents over the posts: the unchanged texts are
     forwarded to a second output table, and the texts with ``suffix``

@@ -9,6 +9,8 @@ machine-local folder: when the setting is absent it raises, and callers
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,19 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             continue
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, whatever the session's
+    setting; keyed state with several variables needs it."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)

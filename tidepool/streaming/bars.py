@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import backtest as B
@@ -10,6 +12,10 @@ from tidepool.operators import bars as BR
 from tidepool.sinks.tables import KeyedTable, append_with_batch, numbered_folders
 from tidepool.sinks.topics import as_messages, publish
 from tidepool.functions.json import record_json
+from tidepool.functions.time import utc_date
+
+BARS = ("poll_id bigint, polled_at timestamp, symbol string, ts timestamp, open double, high double,"
+        " low double, close double, volume double, batch_id int, day date")
 
 
 def rollup_query(polls: DataFrame, root: str, size: str = "10 seconds",
@@ -106,12 +112,47 @@ def _bar_messages(bars: DataFrame) -> DataFrame:
     return as_messages(bars, value, value, "bars", keep=("symbol", "ts"))
 
 
+def bars_to_recompute(stored: DataFrame, added: DataFrame, reach: int = B.SLOW) -> tuple[DataFrame, DataFrame]:
+    """The bars around each symbol's ``added`` ones, and the stretch (``symbol, first,
+    last``) whose averages or crossings these can move.
+
+    There are ``reach`` bars before and after the added ones, or all that exist.
+    ``stored`` is read by ``day``, in a range that grows until it holds enough.
+    """
+    new = added.groupBy("symbol").agg(F.min("ts").alias("first"), F.max("ts").alias("newest"))
+    oldest, latest = stored.agg(F.min("day"), F.max("day")).first()
+    start, end = added.agg(F.min("day"), F.max("day")).first()
+    if start is None:
+        return BR.distinct_bars(stored.limit(0)), new.select("symbol", "first", F.col("newest").alias("last"))
+    margin = datetime.timedelta(days=1)
+    while True:
+        whole = start - margin <= oldest and end + margin >= latest
+        days = F.lit(True) if whole else F.col("day").between(start - margin, end + margin)
+        near = BR.distinct_bars(stored.where(days & B.as_written(F.col("close")).isNotNull())
+                                .join(new.select("symbol"), "symbol", "left_semi"))
+        placed = near.join(new, "symbol")
+        around = placed.groupBy("symbol").agg(F.count_if(F.col("ts") < F.col("first")).alias("before"),
+                                              F.count_if(F.col("ts") > F.col("newest")).alias("after"))
+        # Few bars after the new ones are enough where no later day exists.
+        short = (F.col("before") < reach) | (F.lit(end + margin < latest)
+                                             & (F.col("after") < reach))
+        if whole or around.where(short).isEmpty():
+            break
+        margin *= 4
+    later = Window.partitionBy("symbol").orderBy("ts")
+    until = (placed.where("ts > newest").withColumn("n", F.row_number().over(later)).where(F.col("n") <= reach)
+             .groupBy("symbol").agg(F.max("ts").alias("last")))
+    moved = new.join(until, "symbol", "left").select("symbol", "first", F.coalesce("last", "newest").alias("last"))
+    return near, moved
+
+
 def live_orders_query(polls: DataFrame, root: str, available_now: bool = True):
     """Orders for the crossover signals of the live one-minute bars.
 
-    Each micro-batch adds its bars to ``root/bars`` and computes the signals of
-    the symbols it touched again, because a late bar moves the averages after
-    it.  Only differences from the order table ``root/orders`` are written and
+    Each micro-batch adds its bars to ``root/bars``, by day, and computes the
+    signals that they can move again: from a symbol's first new bar to the last
+    average that its last new bar is in.  Only the days around these bars are
+    read, however long the history.  Only differences from the order table ``root/orders`` are written and
     published to ``root/orders_topic``, keyed by symbol: a new or turned signal
     with its side, an overturned one with ``cancel``.  A batch leaves its own
     earlier rows out of the comparison, so that a retry publishes the same.
@@ -123,17 +164,20 @@ def live_orders_query(polls: DataFrame, root: str, available_now: bool = True):
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_with_batch(bars)(BR.normalize(batch).drop("t"), batch_id)
-        added = spark.read.parquet(f"{bars}/batch_id={batch_id}")
+        (BR.normalize(batch).drop("t").withColumn("day", utc_date(F.col("ts")))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{bars}/batch_id={batch_id}"))
+        stored = (spark.read.schema(BARS).option("basePath", bars).parquet(
+            *(f"{bars}/batch_id={n}" for n in numbered_folders(spark, bars, "batch_id") if n <= batch_id)))
+        added = stored.where(F.col("batch_id") == batch_id)
         append_with_batch(f"{root}/rejected_prices")(added.where(B.as_written(F.col("close")).isNull()), batch_id)
-        stored = spark.read.option("basePath", bars).parquet(
-            *(f"{bars}/batch_id={n}" for n in numbered_folders(spark, bars, "batch_id") if n <= batch_id))
-        touched = stored.where(F.col("batch_id") == batch_id).select("symbol").distinct()
-        now = B.live_signals(BR.distinct_bars(stored.join(touched, "symbol", "left_semi")))
+        near, moved = bars_to_recompute(stored, added.where(B.as_written(F.col("close")).isNotNull()))
+        inside = (F.col("ts") >= F.col("first")) & (F.col("ts") <= F.col("last"))
+        now = B.live_signals(near).join(moved, "symbol").where(inside).drop("first", "last")
         known = orders.read(spark, before=batch_id)
         if known is None:
             known = now.limit(0)
-        known = known.join(touched, "symbol", "left_semi").select("symbol", "ts", F.col("side").alias("was"))
+        known = (known.join(moved, "symbol").where(inside)
+                 .select("symbol", "ts", F.col("side").alias("was")))
         changed = (now.join(known, ["symbol", "ts"], "full")
                    .where(~F.col("side").eqNullSafe(F.col("was"))).drop("was"))
         orders.write_batch(changed, batch_id)

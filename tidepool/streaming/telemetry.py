@@ -11,10 +11,24 @@ from tidepool.functions.time import utc_date
 from tidepool.operators import telemetry as TM
 from tidepool.operators.deliveries import first_seen
 from tidepool.sinks.tables import KeyedTable, append_with_batch
+from tidepool.streaming.folds import fallen_values, fold_in_order
 
 log = logging.getLogger(__name__)
 
 
+def offset_alerts(telemetry: DataFrame, fold=fallen_values, state_schema: str = "value double",
+                  output: str = "previous double, value double", expiry_seconds: float = 7 * 86_400) -> DataFrame:
+    """A user's stateful ``fold`` over the offsets of each topic partition, gauge by
+    gauge; by default it reports offsets that fall back."""
+    topic, partition = (F.col("labels").getItem(name).alias(name) for name in ("topic", "partition"))
+    samples = telemetry.select("metric", topic, partition, "seq", "ts", "value").where(
+        F.col("metric").isin(TM.LAST_VALUE_METRICS)
+        & F.col("topic").isNotNull() & F.col("partition").isNotNull()
+        & F.col("value").isNotNull() & ~F.isnan("value"))
+    return fold_in_order(samples, ["metric", "topic", "partition"], "seq", "ts", ["value"], fold,
+                         state_schema, output, expiry_seconds)
+
+
 def kpi_query(telemetry: DataFrame, root: str, available_now: bool = True):
     """Daily KPI counts upserted into a table keyed by day; the running total
     is logged after every micro-batch and added to ``root/kpi_reports``.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import utc_date
 from tidepool.operators.records import Field, decode_records
-from tidepool.operators.sequence import prior_running_max
+from tidepool.operators.sequence import next_in_order, prior_running_max
 from tidepool.tables import MESSAGE_KEY
 
 PAGE_VIEW = {"id": Field(), "user": Field(nullable=True)}
@@ -132,3 +132,21 @@ def top_pages_daily(views: DataFrame, k: int = 10, time_col: str = "timestamp")
              .where(F.col("_r") <= k))
     ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("day", "rank", "id", "views")
+
+
+def transitions(views: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """How often visitors go from one page to the next, and the share of all steps
+    from that page.  A visit's last view steps to null; visits are as in ``sessions``.
+
+    Each view finds the next one in the order of all users' views, so that one
+    busy user is spread over many tasks.
+    """
+    order = ["user", "timestamp", "partition", "offset"]
+    followed = next_in_order(views.where(F.col("user").isNotNull()).select(*order, "id"), order,
+                             ["user", "timestamp", "id"])
+    gap = F.unix_micros("next_timestamp") - F.unix_micros("timestamp")
+    stays = (F.col("next_user") == F.col("user")) & (gap < gap_seconds * 1_000_000)
+    steps = (followed.groupBy(F.col("id").alias("from_page"), F.when(stays, F.col("next_id")).alias("to_page"))
+             .agg(F.count(F.lit(1)).alias("steps")))
+    total = F.sum("steps").over(Window.partitionBy("from_page"))
+    return steps.withColumn("share", F.col("steps") / total)

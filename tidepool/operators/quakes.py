@@ -99,6 +99,24 @@ def location_counts(flat: DataFrame) -> DataFrame:
             .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("count")))
 
 
+def location_history(flat: DataFrame, tick_seconds: int = 10) -> DataFrame:
+    """Every location's running count, as stretches of ticks with the same count.
+
+    ``flat`` has ``latitude``, ``longitude`` and ``polled_at``; a record counts from
+    the first tick at or after its poll.  ``valid_to`` is the tick of the next
+    change, null for the last stretch.  The history grows with the changes,
+    not with the ticks.
+    """
+    width = tick_seconds * 1_000_000
+    tick = F.ceil(F.unix_micros("polled_at") / F.lit(width)) * width
+    added = (flat.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+             .select(_plain_zero("latitude"), _plain_zero("longitude"), F.timestamp_micros(tick).alias("valid_from"))
+             .groupBy("latitude", "longitude", "valid_from").agg(F.count(F.lit(1)).alias("added")))
+    place = Window.partitionBy("latitude", "longitude").orderBy("valid_from")
+    return added.select("latitude", "longitude", "valid_from", F.lead("valid_from").over(place).alias("valid_to"),
+                        F.sum("added").over(place).alias("occurrence"))
+
+
 def decimal_text(x: Column) -> Column:
     """A double as plain decimal text that parses back to the same double.
 

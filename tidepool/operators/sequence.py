@@ -86,3 +86,23 @@ def next_in_order(df: DataFrame, order_cols: list[str], carry_cols: list[str],
         out = out.withColumn(prefix + c, F.when(F.col("_last"), F.col("_succ_" + c))
                              .otherwise(F.col(prefix + c)))
     return out.drop("_range", "_rn", "_last", *["_succ_" + c for c in carry_cols])
+
+
+def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str], position: str,
+                    out_col: str, bucket_size: int = 1 << 16) -> DataFrame:
+    """Add ``out_col``: 0, 1, 2 and so on within each group, in the order of
+    ``order_cols`` and then ``position``, a whole number without ties.
+
+    Rows are numbered in pieces of ``bucket_size`` positions, and each piece
+    starts after the rows of the pieces before it, so that one busy group is
+    spread over many tasks.
+    """
+    piece = [*group_cols, *order_cols, "_piece"]
+    keyed = df.withColumn("_piece", F.floor(F.col(position) / F.lit(bucket_size)))
+    earlier = (Window.partitionBy(*group_cols).orderBy(*order_cols, "_piece")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (keyed.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*piece, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    inside = F.row_number().over(Window.partitionBy(*piece).orderBy(position)) - 1
+    return (keyed.withColumn("_inside", inside).join(starts, piece)
+            .withColumn(out_col, F.col("_start") + F.col("_inside")).drop("_piece", "_inside", "_start"))

@@ -8,6 +8,8 @@ counting, so only requested words are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,26 @@ def map_and_forward(texts: DataFrame, suffix: str = "YOLO",
     emitted = decoded.select(*MESSAGE_KEY, append_suffix(F.col(text_col), suffix).alias("value"))
     forwarded = decoded.select(*MESSAGE_KEY, F.col(text_col).alias("value"))
     return emitted, forwarded
+
+
+def neighbour_pairs(text: str) -> Iterator[str]:
+    """Each two neighbouring words of a text, joined by a space."""
+    words = text.split()
+    return map(" ".join, zip(words, words[1:]))
+
+
+def count_outputs(texts: DataFrame, function: Callable[[str], Iterable[str | None]] = neighbour_pairs) -> DataFrame:
+    """How often a user's ``function`` returns each string over all texts.
+
+    It may return any number of strings for a text; nulls do not count, and null
+    texts never reach it.
+    """
+    @F.udtf(returnType="phrase string", useArrow=True)
+    class Outputs:
+        def eval(self, text: str) -> Iterator[tuple[str]]:
+            for found in function(text):
+                if found is not None:
+                    yield found,
+
+    phrases = texts.where(F.col("text").isNotNull()).select("text").lateralJoin(Outputs(F.col("text").outer()))
+    return phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("count"))

@@ -27,7 +27,9 @@ from tidepool.sinks.retries import RetryQueue, recorded_sender
 from tidepool.sinks.tables import KeyedTable, append_with_batch, write_table
 from tidepool.sinks.topics import as_messages, publish
 from tidepool.sources.jdbc import log_rows
+from tidepool.sources.topics import stream_topic
 from tidepool.streaming import bars as SB
+from tidepool.streaming import pageviews as SPV
 from tidepool.streaming import quakes as SQ
 from tidepool.streaming import telemetry as ST
 from tidepool.tables import MESSAGE_KEY, is_dir, read_table, spread, stream_table, table_path
@@ -131,6 +133,35 @@ def count_kpis(spark: SparkSession, base: str, root: str | None = None) -> DataF
     return KeyedTable(f"{root}/kpi_daily", ["day"]).read(spark)
 
 
+def write_location_history(spark: SparkSession, base: str, tick_seconds: int = 10) -> DataFrame:
+    """The history of the location counts, from which the counts as of any tick
+    can be read, written as a table."""
+    out = run_folder(spark, "quake_location_history")
+    flat = Q.flatten(Q.check_polls(read_table(spark, base, "quake_polls")), keep=("polled_at",))
+    history = Q.location_history(flat, tick_seconds)
+    write_table(history, f"{out}/location_history")
+    return spark.read.schema(history.schema).parquet(f"{out}/location_history")
+
+
+def chart_latencies(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
+    """Latency percentiles of the last 24 hours for every hour, from a table with one
+    summary per metric and hour."""
+    out = run_folder(spark, "latency_percentiles_rolling")
+    summaries = TM.hourly_latencies(telemetry.samples(spark, base))
+    write_table(summaries, f"{out}/hourly_latencies")
+    return TM.rolling_percentiles(spark.read.schema(summaries.schema).parquet(f"{out}/hourly_latencies"), hours)
+
+
+def rekey_page_views(spark: SparkSession, base: str, root: str | None = None, partitions: int = 8) -> DataFrame:
+    """Stream the page-view topic into one keyed by page id; returns its messages with
+    the place that each came from.  A run continues where the last one with the
+    same ``root`` stopped."""
+    root = root or run_folder(spark, "page_view_rekey")
+    SPV.rekey_query(stream_topic(spark, base, "page_views", spread=not is_dir(spark, table_path(base, "page_views"))),
+                    root, partitions).awaitTermination()
+    return spark.read.parquet(f"{root}/rekeyed").drop("batch_id")
+
+
 def report_offset_resets(spark: SparkSession, base: str, root: str | None = None, **fold) -> DataFrame:
     """Stream the monitor samples through a stateful function for each topic
     partition, by default one that reports offsets that fall back; returns all

@@ -44,6 +44,11 @@ def page_view_sessions(spark: SparkSession, base: str, gap_seconds: int = 30 * 6
     return PV.sessions(PV.accepted(decoded(spark, base, ("timestamp",))), gap_seconds)
 
 
+def page_view_transitions(spark: SparkSession, base: str, gap_seconds: int = 30 * 60) -> DataFrame:
+    """From each page, the pages that visitors open next, or null where they leave."""
+    return PV.transitions(PV.accepted(decoded(spark, base, ("timestamp",))), gap_seconds)
+
+
 def page_view_top_daily(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k most viewed pages of each UTC day."""
     return PV.top_pages_daily(PV.accepted(decoded(spark, base, ("timestamp",))), k)
@@ -139,3 +144,15 @@ SELECT "user", min(seen) AS session_start, max(seen) AS session_end, count(*) AS
   arg_max(id, (seen, "partition", "offset")) AS exit_page
 FROM s GROUP BY "user", session
 """
+
+PAGE_VIEW_TRANSITIONS_SQL = f"""
+WITH d AS ({PAGE_VIEW_DECODE_SQL}), v AS (
+  SELECT DISTINCT d.*, p."timestamp" AS seen FROM d
+  JOIN page_views p USING (topic, "partition", "offset") WHERE d.error IS NULL AND d."user" IS NOT NULL
+), n AS (
+  SELECT id AS from_page, CASE WHEN lead(seen) OVER o - seen < INTERVAL 30 MINUTE THEN lead(id) OVER o END AS to_page
+  FROM v WINDOW o AS (PARTITION BY "user" ORDER BY seen, "partition", "offset")
+)
+SELECT *, steps / sum(steps) OVER (PARTITION BY from_page) AS share
+FROM (SELECT from_page, to_page, count(*) AS steps FROM n GROUP BY ALL)
+"""

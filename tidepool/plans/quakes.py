@@ -152,6 +152,17 @@ FROM flat WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY ALL
 """
 
+LOCATION_HISTORY_SQL = _FEATURES + """
+, t AS (
+  SELECT latitude + 0.0 AS latitude, longitude + 0.0 AS longitude,
+    make_timestamptz(((epoch_us(polled_at) + 9999999) // 10000000) * 10000000) AS valid_from, count(*) AS added
+  FROM flat JOIN quake_polls USING (poll_id) WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL
+)
+SELECT latitude, longitude, valid_from, lead(valid_from) OVER w AS valid_to,
+  CAST(sum(added) OVER w AS BIGINT) AS occurrence
+FROM t WINDOW w AS (PARTITION BY latitude, longitude ORDER BY valid_from)
+"""
+
 LAST_FEATURE_PER_POLL_SQL = _FEATURES + """
 SELECT poll_id, pos, event_id, title, time FROM flat
 QUALIFY pos = max(pos) OVER (PARTITION BY poll_id)

@@ -42,6 +42,12 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
     return W.count_words(W.words(post_texts(spark, base)))
 
 
+def phrase_count(spark: SparkSession, base: str, function=W.neighbour_pairs) -> DataFrame:
+    """How often a user's function returns each string over all posts; by default
+    it returns the two-word phrases."""
+    return W.count_outputs(post_texts(spark, base), function)
+
+
 def word_lookup(spark: SparkSession, base: str,
                 requested: list[str] | None = None) -> DataFrame:
     """Counts of requested words, 0 for words never seen."""
@@ -94,6 +100,13 @@ FROM (SELECT unnest(regexp_extract_all(text, '{_WS_RE2}')) AS word
 GROUP BY word
 """
 
+PHRASE_COUNT_SQL = _POST_TEXTS + f"""
+, w AS (SELECT regexp_extract_all(text, '{_WS_RE2}') AS words FROM texts WHERE text IS NOT NULL)
+SELECT phrase, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) AS phrase FROM w)
+GROUP BY phrase
+"""
+
 WORD_COUNT_JSON_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT word, to_json(map([word], [count]))::VARCHAR AS json FROM c

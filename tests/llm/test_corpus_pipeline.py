@@ -102,3 +102,27 @@ def test_empty_tables(spark, docs, tmp_path):
     for name, columns in (("documents", SCHEMA), ("benchmark", "item_id bigint, text string")):
         spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_continues(spark, docs, tmp_path, monkeypatch):
+    spark.createDataFrame([(0, sentences(9, 30))], "item_id bigint, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    table = docs((1, sentences(1)), (1, sentences(2)), (2, sentences(1)), (3, sentences(9, 30)), (4, "12"),
+                 (5, sentences(5)))
+    table.drop("text_key").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def stop(*_):
+        raise InterruptedError
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("stop", stop), stages[4]])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("done", stop)] * 3 + stages[3:])
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+    assert ids(packed) == [1, 1, 5]
+    assert packed.select("doc_id", "text_key").distinct().count() == 3  # one id, two texts
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    kept = corpus_pipeline.survivors(spark, str(tmp_path), f"{tmp_path}/run")
+    by_stage = {i: ids(kept.where(f"stage = {i}")) for i in range(1, 6)}
+    assert by_stage == {1: [1, 1, 2, 3, 5], 2: [1, 1, 3, 5], 3: [1, 1, 5], 4: [1, 1, 5], 5: [1, 1, 5]}

@@ -3,11 +3,14 @@
 ``run`` takes the ``documents`` table through language identification,
 near-duplicate removal, benchmark decontamination, secret removal and packing.
 Every stage reads what its predecessor kept and writes its result as Parquet,
-so a failed run can continue from the last written stage.
+so a failed run can continue from the last written stage.  ``survivors`` lists
+what each stage kept.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tidepool.llm.secrets import redact_secrets
 from tidepool.llm.texts import written
 from tidepool.llm.token_counts import count_tokens
 from tidepool.session import run_folder
+from tidepool.sinks.tables import numbered_folders
 from tidepool.tables import read_table
 
 
@@ -79,8 +83,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def batch(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces with their length bucket, batch and slot, in tokens."""
-    return pack(count_tokens(docs, tokenizer()), F.col("n_tokens"))
+    """Each document's pieces with their length bucket, batch and slot, in tokens.
+    ``text_key``, the hash of the text, tells documents with one id apart."""
+    packed = pack(count_tokens(_keyed(docs), tokenizer()), F.col("n_tokens"))
+    return packed.select("doc_id.*", *(c for c in packed.columns if c != "doc_id"))
 
 
 STAGES = [
@@ -92,10 +98,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed training batches of the documents in ``sf_dir``."""
-    folder = run_folder(spark, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """The packed training batches of the documents in ``sf_dir``.
+
+    The stages' results lie in ``folder`` as ``stage=1`` and so on.  A run with the
+    folder of an earlier one takes over its finished stages.
+    """
+    folder = folder or run_folder(spark, "corpus_pipeline")
+    finished = numbered_folders(spark, folder, "stage")
     docs = read_table(spark, sf_dir, "documents")
-    for i, (_, stage) in enumerate(STAGES):
-        docs = written(stage(spark, docs, sf_dir), folder, f"stage-{i + 1}")
+    for i, (_, stage) in enumerate(STAGES, 1):
+        if i not in finished:
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/stage={i}")
+        docs = spark.read.parquet(f"{folder}/stage={i}")
     return docs
+
+
+def survivors(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """``stage, name, doc_id, text_key`` for every document that a stage kept, one
+    row for each row of its table; the packed pieces of a document are one."""
+    folder = folder or run_folder(spark, "corpus_pipeline")
+    packed = run(spark, sf_dir, folder).select("doc_id", "text_key").distinct()
+    kept = [docs.select(_row_key(docs).alias("key")).select("key.*") for docs in (
+        spark.read.parquet(f"{folder}/stage={i}") for i in range(1, len(STAGES)))]
+    named = [rows.select(F.lit(i).alias("stage"), F.lit(STAGES[i - 1][0]).alias("name"), "doc_id", "text_key")
+             for i, rows in enumerate([*kept, packed], 1)]
+    return reduce(DataFrame.unionByName, named)

@@ -210,6 +210,14 @@ def latest_events(flat: DataFrame) -> DataFrame:
                     "r.latitude", "r.longitude", "received"))
 
 
+def latest_revisions(flat: DataFrame) -> DataFrame:
+    """Every column of each event's latest revision (see ``latest_events``)."""
+    columns = ["time", "updated", "title", "place", "type", "mag", "magType", "alert", "latitude", "longitude"]
+    latest = F.max_by(F.struct(*columns), F.struct("updated", "poll_id", "pos"))
+    return (flat.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(latest.alias("r"))
+            .select("event_id", *(f"r.{c}" for c in columns)))
+
+
 def coverage_gaps(polls: DataFrame) -> DataFrame:
     """Stretches no successful request covered.
 

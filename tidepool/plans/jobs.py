@@ -8,6 +8,7 @@ The pure computations these jobs write are in the sibling modules.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.json import record_json
+from tidepool.functions.time import instant, utc_date
 from tidepool.operators import backtest as B
 from tidepool.operators import prices as P
 from tidepool.operators import quakes as Q
@@ -24,8 +26,9 @@ from tidepool.operators.records import Field, decode_records
 from tidepool.plans import market, outputs, quakes, records, telemetry, words
 from tidepool.session import rocksdb_state, run_folder
 from tidepool.sinks.retries import RetryQueue, recorded_sender
-from tidepool.sinks.tables import KeyedTable, append_with_batch, write_table
+from tidepool.sinks.tables import KeyedTable, append_with_batch, numbered_folders, write_table
 from tidepool.sinks.topics import as_messages, publish
+from tidepool.sources.backfill import backfill
 from tidepool.sources.jdbc import log_rows
 from tidepool.sources.topics import stream_topic
 from tidepool.streaming import bars as SB
@@ -133,6 +136,36 @@ def count_kpis(spark: SparkSession, base: str, root: str | None = None) -> DataF
     return KeyedTable(f"{root}/kpi_daily", ["day"]).read(spark)
 
 
+EVENTS = ("event_id string, time bigint, updated bigint, title string, place string, type string, mag double,"
+          " magType string, alert string, latitude double, longitude double, event_date date")
+
+
+def backfill_quakes(spark: SparkSession, base: str, root: str | None = None,
+                    start: dt.datetime = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc),
+                    end: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
+                    slice_days: int = 90) -> DataFrame:
+    """Load the earthquakes of a long range of time in consecutive slices, each event
+    once, as a table partitioned by event date.  The stored polls answer the
+    requests: their latest revisions are laid out by date first, so that a slice
+    reads its own days.  A run continues where the last one with the same ``root``
+    stopped."""
+    root = root or run_folder(spark, "quake_history_backfill")
+    feed = f"{root}/feed/version=0"
+    if not numbered_folders(spark, f"{root}/feed", "version"):
+        latest = Q.latest_revisions(quakes.flat_records(spark, base)).withColumn(
+            "event_date", utc_date(instant(F.col("time"))))
+        write_table(latest.where("event_date IS NOT NULL").repartition("event_date"), feed, ["event_date"])
+    events = spark.read.schema(EVENTS).parquet(feed)
+
+    def request(since: dt.datetime, until: dt.datetime) -> DataFrame:
+        first, last = (int(t.timestamp() * 1000) for t in (since, until))
+        return events.where(F.col("event_date").between(since.date(), until.date())
+                            & (F.col("time") >= first) & (F.col("time") < last))
+
+    return backfill(spark, request, f"{root}/events", start, end, slice_days, ["event_date"]).drop(
+        "event_date", "until")
+
+
 def write_location_history(spark: SparkSession, base: str, tick_seconds: int = 10) -> DataFrame:
     """The history of the location counts, from which the counts as of any tick
     can be read, written as a table."""

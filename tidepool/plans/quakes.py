@@ -199,6 +199,15 @@ SELECT event_id,
 FROM flat WHERE event_id IS NOT NULL GROUP BY event_id
 """
 
+QUAKE_HISTORY_BACKFILL_SQL = _FEATURES + """
+, r AS (
+  SELECT * FROM flat WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC NULLS LAST, poll_id DESC, pos DESC) = 1
+)
+SELECT event_id, time, updated, title, place, type, mag, "magType", alert, latitude, longitude FROM r
+WHERE time >= epoch_ms(TIMESTAMP '2022-01-01') AND time < epoch_ms(TIMESTAMP '2026-04-01')
+"""
+
 QUAKE_MAGNITUDE_DAILY_SQL = _FEATURES + """
 SELECT CAST(event_time AS DATE) AS day, type, CAST(count(*) AS BIGINT) AS records,
        CAST(count(DISTINCT event_id) AS BIGINT) AS events, max(mag) AS max_mag, avg(mag) AS avg_mag

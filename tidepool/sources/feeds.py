@@ -5,8 +5,10 @@ responses to ``fetch(start_iso, end_iso) -> (http_status, body)`` for
 consecutive time slices.  As a batch source it covers [start, end); as a
 stream its offset is the end of the last slice fetched, so a restarted
 query continues where it stopped instead of re-polling or skipping time.
-Requests run in the read tasks, one slice per partition, so a long range
-is fetched in parallel.  The responses are the same rows the landed-table
+Requests run in the read tasks, in up to ``max_partitions`` runs of consecutive
+slices, so that a range of years is planned at once and fetched in parallel.
+Conditions on ``slice_start`` shorten the range of a batch read with the option
+``push_filters``, which needs ``spark.sql.python.filterPushdown.enabled``.  The responses are the same rows the landed-table
 jobs read (``poll_id`` aside), so landing them and computing from the
 landed copy gives repeatable results.
 """
@@ -16,7 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
-                                    InputPartition)
+                                    GreaterThan, GreaterThanOrEqual, InputPartition, LessThan,
+                                    LessThanOrEqual)
 
 RESPONSE_SCHEMA = "slice_start timestamp, slice_end timestamp, http_status int, body string"
 
@@ -26,10 +29,11 @@ def feed_source(fetch: Callable[[str, str], tuple[int, str | None]],
     """A data source class for ``spark.dataSource.register``.
 
     Options: ``start`` and ``end`` (ISO instants, UTC; ``end`` only for
-    batch reads) and ``slice_seconds`` (default 5).  ``clock`` returns the
+    batch reads), ``slice_seconds`` (default 5) and ``max_partitions`` (default 1000).  ``clock`` returns the
     current epoch seconds for streams (default: the real clock).
     """
     import datetime as dt
+    import math
     import time
 
     def parse(s: str) -> float:
@@ -39,38 +43,55 @@ def feed_source(fetch: Callable[[str, str], tuple[int, str | None]],
     def iso(t: float) -> str:
         return dt.datetime.fromtimestamp(t, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
 
-    class Slice(InputPartition):
-        def __init__(self, lo: float, hi: float):
-            self.lo, self.hi = lo, hi
+    class Run(InputPartition):
+        """Consecutive slices: those numbered ``first`` to ``last`` - 1 from ``lo`` on."""
 
-    def slices(lo: float, hi: float, step: float) -> list:
-        out, t = [], lo
-        while t < hi:
-            out.append(Slice(t, min(t + step, hi)))
-            t += step
-        return out
+        def __init__(self, lo: float, hi: float, step: float, first: int, last: int):
+            self.lo, self.hi, self.step, self.first, self.last = lo, hi, step, first, last
 
-    def fetch_rows(part):
-        status, body = fetch(iso(part.lo), iso(part.hi))
+    def runs(lo: float, hi: float, step: float, most: int) -> list:
+        n = max(0, math.ceil((hi - lo) / step))
+        parts = min(n, most)
+        return [Run(lo, hi, step, n * i // parts, n * (i + 1) // parts) for i in range(parts)]
+
+    def fetch_rows(run):
         utc = dt.timezone.utc
-        yield (dt.datetime.fromtimestamp(part.lo, utc), dt.datetime.fromtimestamp(part.hi, utc),
-               status, body)
+        for i in range(run.first, run.last):
+            start, end = run.lo + i * run.step, min(run.lo + (i + 1) * run.step, run.hi)
+            status, body = fetch(iso(start), iso(end))
+            yield dt.datetime.fromtimestamp(start, utc), dt.datetime.fromtimestamp(end, utc), status, body
 
     class Reader(DataSourceReader):
         def __init__(self, options):
             self.lo, self.hi = parse(options["start"]), parse(options["end"])
             self.step = float(options.get("slice_seconds", 5))
+            self.most = int(options.get("max_partitions", 1000))
 
         def partitions(self):
-            return slices(self.lo, self.hi, self.step)
+            return runs(self.lo, self.hi, self.step, self.most)
 
         def read(self, partition):
             yield from fetch_rows(partition)
 
+    class FilteringReader(Reader):
+        def pushFilters(self, filters):
+            """Leave out slices that no row can come from; Spark still tests the rows."""
+            start = self.lo
+            for f in filters:
+                if getattr(f, "attribute", None) != ("slice_start",) or not isinstance(getattr(f, "value", None), dt.datetime):
+                    continue
+                place = (f.value.timestamp() - start) / self.step
+                if isinstance(f, (GreaterThan, GreaterThanOrEqual)):
+                    self.lo = max(self.lo, start + math.floor(place) * self.step)
+                elif isinstance(f, (LessThan, LessThanOrEqual)):
+                    self.hi = min(self.hi, start + (math.floor(place) + 1) * self.step)
+            return filters
+
     class StreamReader(DataSourceStreamReader):
         def __init__(self, options):
             self.start = parse(options["start"])
             self.step = float(options.get("slice_seconds", 5))
+            self.most = int(options.get("max_partitions", 1000))
             self.now = clock or time.time
 
         def initialOffset(self):
@@ -82,7 +103,7 @@ def feed_source(fetch: Callable[[str, str], tuple[int, str | None]],
             return {"until": max(self.start, done)}
 
         def partitions(self, start, end):
-            return slices(start["until"], end["until"], self.step)
+            return runs(start["until"], end["until"], self.step, self.most)
 
         def read(self, partition):
             yield from fetch_rows(partition)
@@ -99,7 +120,8 @@ def feed_source(fetch: Callable[[str, str], tuple[int, str | None]],
             return RESPONSE_SCHEMA
 
         def reader(self, schema):
-            return Reader(self.options)
+            filtering = self.options.get("push_filters", "false") == "true"
+            return (FilteringReader if filtering else Reader)(self.options)
 
         def streamReader(self, schema):
             return StreamReader(self.options)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import map_texts
 
 BUCKETS = 1 << 13
+MOST_WITH_ALL_SPLITS = 7
 CHARS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 _letters: list[np.ndarray] = []
@@ -55,18 +56,20 @@ def ngram_counts(text: bytes | None) -> np.ndarray:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A row of +1 and -1 for each language, any two differing in half the bits.
+    """A row of +1 and -1 for each language, any two differing in half the bits
+    or more.
 
-    Rows of a Hadamard matrix without its constant first column and without
-    columns that are equal for all languages.
+    Every column splits the languages in its own way.  Up to
+    ``MOST_WITH_ALL_SPLITS`` languages have a column for every possible split;
+    more have the columns of a Hadamard matrix.  From four languages on, one
+    wrong bit leaves the right codeword the nearest.
     """
-    size = 2
-    while size < 2 * languages:
-        size *= 2
-    rows, columns = np.indices((size, size))
-    matrix = 1 - 2 * (np.bitwise_count(rows & columns) % 2).astype(int)
-    code = matrix[:languages]
-    return code[:, np.abs(code.sum(axis=0)) < languages] if languages > 1 else code[:, :1]
+    if languages <= MOST_WITH_ALL_SPLITS:
+        splits = np.arange(1, max(2, 1 << (languages - 1)))
+        return 1 - 2 * (splits >> np.arange(languages)[:, None] & 1)
+    size = 1 << (languages - 1).bit_length()
+    rows, columns = np.indices((languages, size))
+    return (1 - 2 * (np.bitwise_count(rows & columns) % 2).astype(int))[:, 1:]
 
 
 class LanguageModel:
@@ -85,7 +88,17 @@ class LanguageModel:
         # How far each classifier separates its languages sets its scale and say.
         typical = np.abs(shares @ self.weights)
         self.scale = typical.mean(axis=0)
-        self.trust = typical.min(axis=0) / typical.min(axis=0).sum()
+        # No classifier outweighs two others, so that they can overrule it.
+        trust = typical.min(axis=0)
+        trust = np.maximum(trust, trust.max() / 2)
+        self.trust = trust / trust.sum()
+
+    def decode(self, outputs: np.ndarray) -> tuple[str, float]:
+        """The language whose codeword has the least loss against the classifiers'
+        outputs, the first by name in a tie, and how clearly it wins."""
+        losses = np.exp(-self.code * np.clip(outputs, -1, 1)) @ self.trust
+        best, second = np.argsort(losses, kind="stable")[:2]
+        return self.languages[best], float(1 - losses[best] / losses[second])
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The language and how clearly its codeword wins, from 0 (tie) to 1."""
@@ -96,9 +109,7 @@ class LanguageModel:
             return self.languages[0], 1.0
         used = np.flatnonzero(counts)
         outputs = counts[used] @ self.weights[used] / counts.sum() / self.scale
-        losses = np.exp(-self.code * np.clip(outputs, -8, 8)) @ self.trust
-        best, second = np.argsort(losses, kind="stable")[:2]
-        return self.languages[best], float(1 - losses[best] / losses[second])
+        return self.decode(outputs)
 
 
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -137,7 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     ``lang_pred`` is one of the model's languages, or ``und`` with score 0 for
     a text that is null or has no letter.  ``ambiguous`` marks texts with
-    letters whose two best codewords nearly tie.
+    letters whose two best codewords nearly tie; between equal ones the first
+    language by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

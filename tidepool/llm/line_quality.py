@@ -1,6 +1,7 @@
 """Line-first cleaning: drop lines that are not prose, then judge what is left.
 
-Each line is tested on its own for navigation, boilerplate and punctuation.
+Each line is tested on its own for navigation, boilerplate and punctuation; the
+lines of a wrapped sentence are tested as one.
 Failing lines are removed, and a document that loses too much of its text with
 them is rejected as a whole.
 """
@@ -8,6 +9,8 @@ them is rejected as a whole.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,10 +25,16 @@ ASCII_SPACES = " \t\n\v\f\r"
 BOILERPLATE = re.compile(
     r"\b(?:cookies?|javascript|lorem ipsum|terms of (?:use|service)|privacy policy"
     r"|all rights reserved|sign (?:in|up)|log ?in|subscribe|newsletter|click here|read more"
-    r"|share (?:this|on)|skip to (?:main )?content|powered by|back to top)\b", re.IGNORECASE)
+    r"|accept (?:all|cookies)|share (?:this|on)|skip to (?:main )?content|powered by|back to top)\b", re.IGNORECASE)
 SEPARATOR = re.compile(r"\s(?:[|/>»›•·]|::|->|→)\s")
-SENTENCE_END = re.compile(r"""[.!?…:;。！？][\])}"'”’»*_]*(?:\s|$)""")
+# Also the full stops and question marks of Hindi, Arabic, Urdu, Greek, Armenian,
+# Ethiopic, Khmer, Burmese and Tibetan texts.
+SENTENCE_END = re.compile(
+    r"""[.!?…:;。！？"""
+    "\u0964\u0965\u061f\u061b\u06d4\u037e\u0589\u1362\u1367\u17d4\u104b\u0f0d"
+    r"""][\])}"'”’»*_]*(?:\s|$)""")
 LONGEST_BOILERPLATE = 25
+NARROWEST_COLUMN = 40
 
 
 def line_fault(line: str) -> str | None:
@@ -35,8 +44,10 @@ def line_fault(line: str) -> str | None:
         return None
     if 2 * len(SEPARATOR.findall(line)) > len(words) // 2:
         return "navigation"
-    if len(words) <= LONGEST_BOILERPLATE and BOILERPLATE.search(line):
-        return "boilerplate"
+    if len(words) <= LONGEST_BOILERPLATE and (phrases := set(map(str.lower, BOILERPLATE.findall(line)))):
+        # A whole sentence may well use one such phrase.
+        if len(phrases) > 1 or len(words) <= 4 or not SENTENCE_END.search(line):
+            return "boilerplate"
     marked = sum(line.count(s) for s in SYMBOLS) + line.count("!!")
     if not any(map(str.isalnum, line)) or 4 * marked > len(words):
         return "punctuation"
@@ -45,6 +56,25 @@ def line_fault(line: str) -> str | None:
     return None
 
 
+def joined_lines(lines: list[str]) -> Iterator[list[str]]:
+    """The lines in groups; each group is one line or a sentence wrapped over several.
+
+    A line goes on in the next one if it ends no sentence and the next word
+    would not have fitted into the column, which is as wide as the longest of
+    the lines between two blank ones.
+    """
+    for blank, block in groupby(lines, lambda line: not line.strip()):
+        block = list(block)
+        width = max(map(len, block))
+        group: list[str] = []
+        for line, following in zip(block, [*block[1:], ""]):
+            group.append(line)
+            if (blank or not following or width < NARROWEST_COLUMN or SENTENCE_END.search(line[-9:])
+                    or len(line.rstrip()) + 1 + len(following.split(maxsplit=1)[0]) <= width):
+                yield group
+                group = []
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside 8-word windows that occur twice or more, the first included."""
     n = len(words) - WINDOW + 1
@@ -76,7 +106,8 @@ def judge(text: bytes | None, most_lost: float) -> tuple:
             seen.add(line)
     n_repeat = repeated_words(words)
     base_failed = len(words) < 20 or 100 * n_repeat > 30 * len(words)
-    kept_lines = [line for line in lines if line_fault(line) is None]
+    kept_lines = [line for group in joined_lines(lines) if line_fault(" ".join(group)) is None
+                  for line in group]
     length = sum(len(line.strip()) for line in lines)
     lost = 1 - sum(len(line.strip()) for line in kept_lines) / length if length else 0.0
     spaces = sum(string.count(c) for c in ASCII_SPACES)

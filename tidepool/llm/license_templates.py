@@ -91,7 +91,9 @@ GNU = {"GPL": ("General Public License", "This program", ("2", "3")),
 CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
       "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
-NAMES = {"MIT": ["MIT License"], "ISC": ["ISC License"], "Unlicense": ["Unlicense"],
+CC0_TEXT = ("To the extent possible under law, the author has waived all copyright and related or neighboring "
+            "rights to this work.")
+NAMES = {"CC0-1.0": ["CC0 1.0 Universal License", "CC0 License"], "MIT": ["MIT License"], "ISC": ["ISC License"], "Unlicense": ["Unlicense"],
          "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
          "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"],
          "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"]}
@@ -99,7 +101,25 @@ NAMES = {"MIT": ["MIT License"], "ISC": ["ISC License"], "Unlicense": ["Unlicens
 
 def _stated(name: str) -> list[str]:
     return [*(f"{verb} under the {name}." for verb in ("Released", "Licensed", "Distributed", "Available")),
-            f"This work is licensed under the {name}.", f"This project is licensed under the {name}."]
+            f"This work is licensed under the {name}.", f"This project is licensed under the {name}.",
+            f"is licensed under the {name}.", f"The source code is licensed under the {name}.",
+            f"This project is licensed under the {name} - see the LICENSE file for details.",
+            f"This project is licensed under the {name} - see the [LICENSE](LICENSE) file for details."]
+
+
+def _tagged(key: str) -> list[str]:
+    """The machine-readable tag of source files."""
+    endings = ("", "-only", "-or-later") if "GPL" in key else ("",)
+    return [f"SPDX-License-Identifier: {key}{ending}" for ending in endings]
+
+
+def _article(name: str, *short: str) -> list[str]:
+    """What journals print on open-access articles."""
+    terms = f"distributed under the terms of the Creative Commons {name}"
+    use = ("which permits unrestricted use, distribution, and reproduction in any medium, provided the "
+           "original work is properly cited.")
+    return [f"This is an open access article {terms} {label}, {use}" for label in (
+        "License", *(f"{s}License" for s in short), *(f"License ({s.strip()})" for s in short))]
 
 
 def _gnu(name: str, subject: str, version: str) -> list[str]:
@@ -140,4 +160,7 @@ def all_templates() -> dict[str, list[str]]:
             found[f"CC-{key}-{version}"] = [
                 f"Licensed under CC {key} {version}.", f"This work is licensed under CC {key} {version}.",
                 notice, notice + CC_LETTER.format(key.lower(), version)]
-    return found
+    found["CC-BY-4.0"] += _article("Attribution", "4.0 International ", "CC BY 4.0 ")
+    found["CC0-1.0"] += [CC0_TEXT, "This work is marked with CC0 1.0 Universal.",
+                         "Dedicated to the public domain under CC0 1.0 Universal."]
+    return {key: texts + _tagged(key) for key, texts in found.items()}

@@ -20,6 +20,9 @@ from tidepool.llm.texts import map_texts
 TEMPLATES = all_templates()
 _WORD = re.compile(r"\w+")
 _PIECE = re.compile(r"[^\n]+?(?:[.!?;:](?=\s)|(?=\n)|\Z)")
+# "not licensed under" and the like say that a licence does not hold.
+_DENIED = re.compile(r"\b(?:not|never|no longer|\w+n['’]t)\s+(?:\w+\s+){0,3}?"
+                     r"(?:licen[sc]ed|released|distributed|available|covered|published)\b", re.IGNORECASE)
 Bigrams = frozenset[tuple[str, str]]
 
 
@@ -91,10 +94,13 @@ class NoticeFinder:
                         shared[t] += 1
                 if match := self.best(len(found), shared):
                     candidates.append((-match[0], -match[1], start, pieces[j][1], match[2]))
+        denied = [m.end() for m in _DENIED.finditer(string)]
         taken: list[tuple] = []
         starts: list[int] = []
         # The notice that explains most text comes first, not a part of it.
         for _, score, start, end, name in sorted(candidates):
+            if bisect(denied, start) < bisect(denied, end):
+                continue
             at = bisect(starts, start)
             if (at == 0 or taken[at - 1][3] <= start) and (at == len(taken) or end <= starts[at]):
                 taken.insert(at, (name, -score, start, end))
@@ -108,7 +114,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``start`` and ``end`` are code points of the text, end exclusive; notices
     of a text do not overlap.  A text may have several rows, and one without
-    a notice, an empty or a null text has none.  Between equally similar
+    a notice, an empty or a null text has none, nor has a statement that a
+    licence does not hold.  Between equally similar
     templates the first name wins.  Repeated rows are reported each.
     """
     finder = NoticeFinder(templates or TEMPLATES, least)

@@ -89,7 +89,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return find_secrets(read_table(spark, base, "documents")).select(
         "doc_id", *map(count, ("assign", "access", "hex")),
         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
-        span_list(F.sort_array(F.concat("base", "linked"))).alias("spans"))
+        span_list(F.sort_array(F.concat("base", "known", "linked"))).alias("spans"))
 
 
 def training_batches(spark: SparkSession, base: str) -> DataFrame:

@@ -59,29 +59,82 @@ def _headers(data: bytes, first: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, rest
 
 
-def decode_record(data: bytes) -> tuple[str | None, str, str | None, int, str, bytes | None]:
+def _record_name(value: str) -> str:
+    return value.removeprefix("<").removesuffix(">").removeprefix("urn:page:")
+
+
+def _check_digest(stated: str | None, data: bytes, name: str) -> None:
+    """Raise if ``data`` does not have the digest stated for it, as in
+    ``sha1:...`` with base 32 or hexadecimal digits.  Unknown algorithms pass."""
+    algorithm, _, value = (stated or "").partition(":")
+    if algorithm.lower().replace("-", "") not in ("md5", "sha1", "sha256", "sha512"):
+        return
+    digest = hashlib.new(algorithm.lower().replace("-", ""), data).digest()
+    if value.lower() != digest.hex() and value.upper().rstrip("=") != base64.b32encode(digest).decode().rstrip("="):
+        raise ArchiveError(f"record {name} differs from its digest")
+
+
+def _stated_sha1(stated: str) -> str | None:
+    """The hexadecimal SHA-1 that a header states; None for other digests."""
+    algorithm, _, value = stated.partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    try:
+        return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+    except ValueError as e:
+        raise ArchiveError(f"bad digest: {stated}") from e
+
+
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without the lengths of its chunks; as it is if it has none."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + size])
+        at = end + 2 + size + 2
+    return body
+
+
+def decode_record(data: bytes) -> tuple[str | None, str, str | None, int | None, str | None, bytes | None]:
     """Page, record type, page referred to, payload bytes, SHA-1 and payload.
 
-    Raises ``ArchiveError`` if a header is missing, a length is wrong or the
-    payload does not have the digest stated for it.
+    The payload of a request or response over HTTP is its body, and that of any
+    other record, such as ``warcinfo`` or ``metadata``, its whole block.  A
+    revisit has no payload; its length and SHA-1 are those stated, null if
+    they are not.  Raises ``ArchiveError`` if a header that every record needs
+    is missing, or a stated length or digest is wrong.
     """
     head, block = _headers(data, b"WARC/")
     try:
-        kind, length = head["warc-type"], int(head["content-length"])
-        page = head["warc-record-id"].removeprefix("<urn:page:").removesuffix(">")
-        digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
+        kind, length, page = head["warc-type"], int(head["content-length"]), _record_name(head["warc-record-id"])
     except (KeyError, ValueError) as e:
         raise ArchiveError(f"bad or missing header: {e}") from e
     if block[length:] != b"\r\n\r\n" or length > len(block):
         raise ArchiveError(f"record {page} does not have its {length} bytes")
-    http, payload = _headers(block[:length], b"HTTP/")
-    stated = int(http.get("content-length", "-1"))
+    payload, http = block[:length], {}
+    _check_digest(head.get("warc-block-digest"), payload, page)
+    if head.get("content-type", "").startswith("application/http") and payload:
+        http, payload = _headers(payload, b"HTTP/" if kind in ("response", "revisit") else b"")
+    stated = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
     if kind == "revisit":
-        target = head.get("warc-refers-to", "").removeprefix("<urn:page:").removesuffix(">")
-        return page or None, kind, target, stated, digest, None
-    if len(payload) != stated or hashlib.sha1(payload).hexdigest() != digest:
-        raise ArchiveError(f"payload of record {page} differs from its length or digest")
-    return page or None, kind, None, stated, digest, payload
+        return (page or None, kind, _record_name(head.get("warc-refers-to", "")) or None, stated,
+                _stated_sha1(head.get("warc-payload-digest", "")), None)
+    chunked = "chunked" in http.get("transfer-encoding", "").lower()
+    if stated not in (None, len(payload)) and not chunked and "warc-truncated" not in head:
+        raise ArchiveError(f"payload of record {page} differs from its length")
+    whole = _unchunked(payload) if chunked else payload
+    try:
+        _check_digest(head.get("warc-payload-digest"), whole, page)
+    except ArchiveError:  # some writers take the digest of the chunks as sent
+        if not chunked:
+            raise
+        _check_digest(head.get("warc-payload-digest"), payload, page)
+    return page or None, kind, None, len(whole), hashlib.sha1(whole).hexdigest(), whole
 
 
 def write_archive(out, records: Iterator[bytes]) -> int:
@@ -108,18 +161,21 @@ def write_archive(out, records: Iterator[bytes]) -> int:
 
 
 def read_archive(source) -> Iterator[bytes]:
-    """The archive's records, one at a time."""
+    """The archive's records, one at a time.  An archive may do without a dictionary."""
     start = source.read(8)
     magic, size = struct.unpack("<II", start) if len(start) == 8 else (0, 0)
-    if magic != DICTIONARY_FRAME:
-        raise ArchiveError("the archive does not start with a dictionary frame")
-    held = source.read(size)
-    if len(held) != size:
-        raise ArchiveError("the dictionary frame is cut off")
-    if held[:4] == zstandard.FRAME_HEADER:  # the dictionary may be compressed itself
-        held = zstandard.ZstdDecompressor().decompressobj().decompress(held)
-    decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(held))
-    rest = source.read(CHUNK)
+    if start[:4] == zstandard.FRAME_HEADER:
+        decompressor, rest = zstandard.ZstdDecompressor(), start
+    elif magic == DICTIONARY_FRAME:
+        held = source.read(size)
+        if len(held) != size:
+            raise ArchiveError("the dictionary frame is cut off")
+        if held[:4] == zstandard.FRAME_HEADER:  # the dictionary may be compressed itself
+            held = zstandard.ZstdDecompressor().decompressobj().decompress(held)
+        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(held))
+        rest = source.read(CHUNK)
+    else:
+        raise ArchiveError("the archive starts with neither a dictionary nor a record")
     while rest:
         frame, parts = decompressor.decompressobj(), []
         while not frame.eof:
@@ -152,7 +208,7 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     ``SMALLEST_REVISIT`` bytes the one with the largest id is stored and the
     others refer to it.  A null id is written as an empty one and read back as
     null.  A task starts another archive after ``archive_bytes`` of records.
-    Archives have names of their own for every attempt of a task,
+    Several rows with that largest id are each stored.  Archives have names of their own for every attempt of a task,
     and only those listed in the returned table count.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -193,7 +249,9 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
 
 def read_warc(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """The records of the listed archives: ``page_id`` as text, ``record_type,
-    refers_to, payload_bytes, payload_digest`` and the ``payload`` of responses.
+    refers_to, payload_bytes, payload_digest`` and, but for revisits, the ``payload``.
+    Records of every type come back, ``warcinfo`` and ``request`` among them; for
+    those of other writers ``page_id`` is the record's own id.
     An archive that breaks the format fails the job with an ``ArchiveError``."""
     fields = {"page_id": pa.string(), "record_type": pa.string(), "refers_to": pa.string(),
               "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}

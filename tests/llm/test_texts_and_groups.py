@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import smallest_reachable
 from tidepool.llm.decontamination import MASKS, benchmark_overlaps
-from tidepool.llm.language import codewords, identify_languages, train_languages
+from tidepool.llm.language import BUCKETS, LanguageModel, codewords, identify_languages, train_languages
 from tidepool.llm.license_templates import BSD_2_TEXT, BSD_3_TEXT, ISC_TEXT, UNLICENSE_TEXT
 from tidepool.llm.licenses import TEMPLATES, NoticeFinder, find_licenses
 from tidepool.llm.line_quality import clean_lines
@@ -170,11 +171,23 @@ def test_short_items_and_replaced_words(spark):
 
 
 def test_codewords_correct_errors():
-    for n in (2, 3, 4, 5, 9, 30):
+    for n in (2, 3, 4, 5, 7, 8, 9, 16, 30):
         code = codewords(n)
-        distances = [(a != b).sum() for i, a in enumerate(code) for b in code[:i]]
-        assert len(code) == n and min(distances) >= max(1, code.shape[1] // 2 - 1)
+        columns = {tuple(c * c[0]) for c in code.T}  # a split and its reverse are one
+        assert len(code) == n and len(columns) == code.shape[1]
         assert (np.abs(code.sum(axis=0)) < n).all()
+        distances = [(a != b).sum() for i, a in enumerate(code) for b in code[:i]]
+        assert min(distances) >= (3 if n >= 4 else n - 1)
+
+
+@pytest.mark.parametrize("n", [4, 5, 9])
+def test_one_wrong_classifier_is_overruled(n):
+    rng = np.random.default_rng(n)
+    model = LanguageModel([f"l{i}" for i in range(n)], rng.integers(0, 50, (n, BUCKETS)) ** 2)
+    for language, word in zip(model.languages, model.code):
+        assert model.decode(word)[0] == language
+        for bit in range(len(word)):
+            assert model.decode(np.where(np.arange(len(word)) == bit, -9 * word, word))[0] == language
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -222,6 +235,21 @@ def test_lines_that_are_not_prose_go(spark):
     assert not got[2].kept and not got[2].base_failed
 
 
+def test_wrapped_and_foreign_prose_stays(spark):
+    prose = ("The mill stood at the bend of the river for two hundred years, and nobody in the village "
+             "could say who had built it. You can read more about the river in the second chapter. In spring "
+             "the water reached the lowest window, so that the miller moved his sacks to the upper floor.")
+    hindi = "\n".join(["नदी रात में बढ़ गई और खेत पानी में डूब गए।"] * 2 + ["अगले दिन गाँव के लोग वापस अपने घर आए।"])
+    arabic = "هل وصل الماء إلى الحقول في تلك الليلة من الربيع؟"
+    menu = "Latest news from our town\nSport results of the week\nWeather for the coming days and nights in town\nContact"
+    texts = [prose, *(textwrap.fill(prose, width) for width in (45, 60, 80)), hindi, arabic, menu,
+             textwrap.fill(prose, 60) + "\n\nSubscribe to our newsletter", "Read more."]
+    got = {r.doc_id: r for r in clean_lines(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert all(got[i].clean_text == texts[i] for i in range(6)) and all(got[i].kept for i in range(4))
+    assert got[6].clean_text == got[8].clean_text == ""
+    assert got[7].clean_text == texts[2] + "\n" and got[7].kept
+
+
 def test_relatives_of_a_license_are_told_apart():
     gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General "
            "Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n"
@@ -248,3 +276,20 @@ def test_license_notices(spark):
     assert next(r for r in found if r.doc_id == 3).start == 6
     repeated = spark.createDataFrame([(1, "Released under the MIT License.\n" * 20_000)], "doc_id bigint, text string")
     assert find_licenses(repeated).count() == 20_000
+
+
+@pytest.mark.parametrize("text, name", [
+    ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+    ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", "MIT"),
+    ("The code is licensed under the MIT license.", "MIT"),
+    ("This is an open access article distributed under the terms of the Creative Commons Attribution License "
+     "(CC BY 4.0), which permits unrestricted use, distribution, and reproduction in any medium, provided the "
+     "original work is properly cited.", "CC-BY-4.0"),
+    ("To the extent possible under law, Ann Marlow has waived all copyright and related or neighboring rights to "
+     "this work.", "CC0-1.0"),
+    ("This project is not licensed under the MIT License.", None), ("It is not\nreleased under the MIT License.", None),
+    ("We did not move. Licensed under the MIT License.", "MIT")])
+def test_common_notices(text, name):
+    found = NoticeFinder(TEMPLATES, 0.8).notices(f"import os\n{text}\n\nThe end of it.".encode())
+    assert [n[0] for n in found] == [name] * (name is not None)

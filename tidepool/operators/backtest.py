@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.functions.time import utc_date
+
 COMMISSION = 0.002
 START_CASH = 10_000.0
 FAST, SLOW = 10, 20
@@ -209,8 +211,12 @@ def equity_curve(bars: DataFrame, fast: int = FAST, slow: int = SLOW) -> DataFra
     return curve.withColumn("drawdown", 1 - F.col("equity") / peak)
 
 
-def parameter_sweep(bars: DataFrame, pairs: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Backtest every (fast, slow) pair on every symbol in one pass.
+def _grid(pairs: list[tuple[int, int]]) -> Column:
+    return F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow")) for f, s in pairs])
+
+
+def sweep_trades(bars: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """The trades of every (fast, slow) pair on every symbol in one pass.
 
     One window pass per symbol computes the moving sums for all lengths,
     the crossing sign of every pair (as an array), the previous bar's signs
@@ -219,7 +225,6 @@ def parameter_sweep(bars: DataFrame, pairs: list[tuple[int, int]] | None = None)
     signals, not bars.  Hash partitioning on symbol already clusters
     (symbol, fast, slow), so those windows add no shuffle.
     """
-    pairs = pairs or SWEEP_PAIRS
     lengths = sorted({n for p in pairs for n in p})
     w = _w(["symbol"])
     summed = with_moving_sums(bars, lengths, ["symbol"])
@@ -231,24 +236,68 @@ def parameter_sweep(bars: DataFrame, pairs: list[tuple[int, int]] | None = None)
     sides = F.transform(F.arrays_zip("signs", "prev"), lambda z: (
         F.when((z["prev"] < 0) & (z["signs"] > 0), F.lit(1))
         .when((z["prev"] > 0) & (z["signs"] < 0), F.lit(-1))))
-    grid = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow")) for f, s in pairs])
     fills = (marked.where(F.col("entry_ts").isNotNull())
              .select("symbol", "entry_ts", "entry_price",
-                     F.arrays_zip(grid.alias("pair"), sides.alias("side")).alias("z"))
+                     F.arrays_zip(_grid(pairs).alias("pair"), sides.alias("side")).alias("z"))
              .where(F.exists("z", lambda e: e["side"].isNotNull()))
              .select("symbol", "entry_ts", "entry_price", F.explode("z").alias("e"))
              .where(F.col("e.side").isNotNull())
              .select("symbol", F.col("e.pair.fast").alias("fast"), F.col("e.pair.slow").alias("slow"),
                      "entry_ts", F.col("e.side").alias("side"), "entry_price"))
-    keys = ["symbol", "fast", "slow"]
-    wt = Window.partitionBy(*keys).orderBy("entry_ts")
+    wt = Window.partitionBy("symbol", "fast", "slow").orderBy("entry_ts")
     r = F.lead("entry_price").over(wt) / F.col("entry_price")
-    trades = fills.withColumn("ret", F.col("side") * (r - 1) - F.lit(COMMISSION) * (1 + r))
-    grid_rows = F.array(*[F.struct(F.lit(f).alias("fast"), F.lit(s).alias("slow")) for f, s in pairs])
+    return fills.withColumns({"ret": F.col("side") * (r - 1) - F.lit(COMMISSION) * (1 + r),
+                              "exit_ts": F.lead("entry_ts").over(wt)})
+
+
+def parameter_sweep(bars: DataFrame, pairs: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Backtest every (fast, slow) pair on every symbol."""
+    pairs = pairs or SWEEP_PAIRS
+    keys = ["symbol", "fast", "slow"]
     universe = (bars.select("symbol").distinct()
-                .select("symbol", F.explode(grid_rows).alias("p"))
+                .select("symbol", F.explode(_grid(pairs)).alias("p"))
                 .select("symbol", "p.fast", "p.slow"))
-    return summarize(trades, universe, keys).select(*keys, "trades", "final_equity")
+    return summarize(sweep_trades(bars, pairs), universe, keys).select(*keys, "trades", "final_equity")
+
+
+def walk_forward(bars: DataFrame, pairs: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Trade each year the pair of lengths that did best before it.
+
+    ``symbol, year, fast, slow, trades, growth`` for every UTC year with a bar
+    but a symbol's first.  A pair's record is the growth of its trades closed
+    before the year, so no choice knows later prices.  Equal records (to nine
+    decimals) go to the smaller fast, then the smaller slow length.  ``trades``
+    and ``growth`` are those of the chosen pair's trades opened in the year;
+    trades that never close are left out.
+
+    Trades become one row for each pair and year before the records are
+    added up, so the last window sorts years, not trades.
+    """
+    pairs = pairs or SWEEP_PAIRS
+    keys = ["symbol", "fast", "slow"]
+
+    def year(ts: str) -> Column:
+        return F.year(utc_date(F.col(ts))).alias("year")
+
+    def growth(name: str) -> Column:
+        """The product of ``name``; 1 without any, 0 from a loss of everything on."""
+        return F.when(F.min(name) <= 0, 0.0).otherwise(F.coalesce(F.product(name), F.lit(1.0)))
+
+    factor, none = 1 + F.col("ret"), F.lit(None).cast("double")
+    sides = F.array(F.struct(year("exit_ts"), factor.alias("closed"), none.alias("opened")),
+                    F.struct(year("entry_ts"), none.alias("closed"), factor.alias("opened")))
+    traded = (sweep_trades(bars, pairs).where(F.col("ret").isNotNull())
+              .select(*keys, F.explode(sides).alias("t")).select(*keys, "t.*"))
+    calendar = (bars.select("symbol", year("ts")).distinct()
+                .select("symbol", "year", F.explode(_grid(pairs)).alias("p"))
+                .select("symbol", "p.fast", "p.slow", "year", none.alias("closed"), none.alias("opened")))
+    yearly = traded.union(calendar).groupBy(*keys, "year").agg(
+        growth("closed").alias("closed"), F.count("opened").alias("trades"), growth("opened").alias("growth"))
+    before = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    scored = yearly.withColumn("score", F.round(F.product("closed").over(before), 9))
+    best = F.max(F.struct("score", -F.col("fast"), -F.col("slow"), "fast", "slow", "trades", "growth"))
+    return (scored.where(F.col("score").isNotNull()).groupBy("symbol", "year").agg(best.alias("best"))
+            .select("symbol", "year", "best.fast", "best.slow", "best.trades", "best.growth"))
 
 
 def rolling_volatility(bars: DataFrame, window: int = 20) -> DataFrame:

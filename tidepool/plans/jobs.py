@@ -273,6 +273,13 @@ def write_equity_curve(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/equity_curve")
 
 
+def write_walk_forward(spark: SparkSession, base: str) -> DataFrame:
+    """Every year's trades with the average lengths that did best before it, written as a table."""
+    out = run_folder(spark, "walk_forward_backtest")
+    write_table(B.walk_forward(market.clean_bars(spark, base)), f"{out}/walk_forward")
+    return spark.read.parquet(f"{out}/walk_forward")
+
+
 def refresh_price_history(spark: SparkSession, base: str) -> DataFrame:
     """The price history with the live bars' days merged in, written as a
     table; history rows and daily bars that break a price rule are

@@ -272,6 +272,44 @@ FROM (SELECT DISTINCT symbol FROM clean) s
 LEFT JOIN alltr a USING (symbol) LEFT JOIN closed c USING (symbol)
 """
 
+WALK_FORWARD_SQL = _CLEAN + """
+, pairs(fast, slow) AS (
+  VALUES (5, 20), (5, 50), (5, 100), (10, 20), (10, 50), (10, 100), (20, 50), (20, 100)
+), sums AS (
+  SELECT symbol, ts, open, fast, slow, CASE WHEN count(*) OVER s = slow THEN
+    sign(slow * sum(CAST(round(close * 100) AS BIGINT)) OVER f
+         - fast * sum(CAST(round(close * 100) AS BIGINT)) OVER s) END AS d
+  FROM clean, pairs
+  WINDOW f AS (PARTITION BY symbol, fast, slow ORDER BY ts ROWS BETWEEN fast - 1 PRECEDING AND CURRENT ROW),
+         s AS (PARTITION BY symbol, fast, slow ORDER BY ts ROWS BETWEEN slow - 1 PRECEDING AND CURRENT ROW)
+), marked AS (
+  SELECT *, CASE WHEN lag(d) OVER w * d = -1 THEN d END AS side, lead(ts) OVER w AS entry_ts,
+         lead(open) OVER w AS price
+  FROM sums WINDOW w AS (PARTITION BY symbol, fast, slow ORDER BY ts)
+), fills AS (
+  SELECT *, lead(entry_ts) OVER w AS exit_ts, lead(price) OVER w / price AS r
+  FROM marked WHERE side IS NOT NULL AND entry_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol, fast, slow ORDER BY entry_ts)
+), trades AS (
+  SELECT symbol, fast, slow, year(entry_ts) AS opened, year(exit_ts) AS closed,
+         greatest(0, 1 + side * (r - 1) - 0.002 * (1 + r)) AS factor
+  FROM fills WHERE r IS NOT NULL
+), years AS (
+  SELECT DISTINCT symbol, year(ts) AS year FROM clean
+  QUALIFY year(ts) > min(year(ts)) OVER (PARTITION BY symbol)
+), scored AS (
+  SELECT y.symbol, y.year, p.fast, p.slow,
+    round(coalesce(product(factor) FILTER (closed < year), 1), 9) AS score,
+    count(factor) FILTER (opened = year) AS trades,
+    coalesce(product(factor) FILTER (opened = year), 1) AS growth
+  FROM years y CROSS JOIN pairs p
+  LEFT JOIN trades t ON t.symbol = y.symbol AND t.fast = p.fast AND t.slow = p.slow
+  GROUP BY ALL
+)
+SELECT symbol, CAST(year AS INTEGER) AS year, fast, slow, trades, growth FROM scored
+QUALIFY row_number() OVER (PARTITION BY symbol, year ORDER BY score DESC, fast, slow) = 1
+"""
+
 ROLLING_VOLATILITY_SQL = _CLEAN + """
 , r AS (
   SELECT symbol, ts, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY ts)) AS ret FROM clean

@@ -66,7 +66,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= MOST_WITH_ALL_SPLITS:
         splits = np.arange(1, max(2, 1 << (languages - 1)))
-        return 1 - 2 * (splits >> np.arange(languages)[:, None] & 1)
+        return 2 * (splits >> np.arange(languages)[:, None] & 1) - 1
     size = 1 << (languages - 1).bit_length()
     rows, columns = np.indices((languages, size))
     return (1 - 2 * (np.bitwise_count(rows & columns) % 2).astype(int))[:, 1:]

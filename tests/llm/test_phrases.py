@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tidepool.llm.phrases import collocations
+from tidepool.llm.phrases import ROWS_AT_ONCE, collocations, phrase_batches
 
 SCHEMA = "lang string, text string, phrase string, rank int"
 
@@ -60,3 +61,13 @@ def test_equals_a_plain_count(spark, seed, min_count, top):
 def test_without_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([("en", "one word", "", 1)], SCHEMA)).collect() == []
+
+
+def test_many_phrases_come_in_small_batches():
+    words = [b"w%d" % i for i in range(ROWS_AT_ONCE + 10)]
+    batches = list(phrase_batches("en", [b" ".join(words), b"W1 w2"], lambda lang, found: [
+        (1, np.arange(len(found[0]))), (2, np.flatnonzero(found[1][:-1] == found[1][1:]))]))
+    assert max(b.num_rows for b in batches) <= ROWS_AT_ONCE
+    counts = {row["phrase"]: row["n"] for b in batches for row in b.to_pylist()}
+    pairs = [b" ".join(pair) for pair in zip(words, words[1:])]
+    assert counts == dict.fromkeys(words + pairs, 1) | {b"w1": 2, b"w2": 2, b"w1 w2": 2}

@@ -26,6 +26,7 @@ NO_LANGUAGE = "und"
 LONGEST = 4
 WHOLE = 2_000_000  # twice the score of words that never stand apart
 CHUNK_BYTES = 16 << 20  # text counted together before its counts are shuffled
+ROWS_AT_ONCE = 1 << 16  # phrases written out and sent on together
 WIDEN = 8
 PARTS = 64
 
@@ -49,14 +50,14 @@ def split_words(text: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     offsets = np.concatenate([[0], np.cumsum(last - first)]).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(first), [
         None, pa.py_buffer(offsets), pa.py_buffer(data[inside[1:-1]])]).dictionary_encode()
-    piece = np.cumsum(_BREAKS[data], dtype=np.int32)[first]
-    return words.indices.to_numpy().astype(np.int64), piece, words.dictionary
+    piece = np.searchsorted(np.flatnonzero(_BREAKS[data]), first).astype(np.int32)
+    return words.indices.to_numpy(), piece, words.dictionary
 
 
 def distinct_phrases(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """One start of every distinct phrase of ``size`` words, and how many there are."""
     names = int(words.max(initial=0)) + 1
-    key = words[starts]
+    key = words[starts].astype(np.int64)
     for k in range(1, size):
         if k > 1:
             key = np.unique(key, return_inverse=True)[1]
@@ -87,39 +88,43 @@ class _Known:
     """A bitmap of phrase hashes that travels to the tasks."""
 
     def __init__(self, phrases: DataFrame, *parts: Column):
-        spark = phrases.sparkSession
-        self.packed = spark.sparkContext.broadcast(
+        self.packed = phrases.sparkSession.sparkContext.broadcast(
             seed_bitmap(phrases.select(_phrase_hash(F.col("lang"), *parts).alias("seed"))))
-        self.bits = None
-
-    def __getstate__(self) -> dict:
-        return {"packed": self.packed, "bits": None}
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        if self.bits is None:
-            self.bits = np.unpackbits(np.frombuffer(self.packed.value, np.uint8),
-                                      bitorder="little").view(bool)
-        mask = np.uint64(BITMAP_BITS - 1)
-        return self.bits[keys & mask] & self.bits[(keys >> np.uint64(30)) & mask]
+        octets = np.frombuffer(self.packed.value, np.uint8)
+        found = np.ones(len(keys), np.uint8)
+        for shift in (0, 30):
+            slot = ((keys >> np.uint64(shift)) & np.uint64(BITMAP_BITS - 1)).astype(np.uint32)
+            found &= octets[slot >> 3] >> (slot & 7).astype(np.uint8)
+        return found.view(bool)
 
 
-def count_phrases(docs: DataFrame, starts: Starts) -> DataFrame:
-    """``lang, phrase, size, f`` for the phrases that ``starts`` points out.
+def phrase_batches(lang: str, texts: list[bytes], starts: Starts) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, size, n`` for the phrases of the texts, counted together.
 
-    Texts of one language are counted together in stretches of
-    ``CHUNK_BYTES``, so that frequent phrases are shuffled once per stretch.
+    Only ``ROWS_AT_ONCE`` phrases at a time are written out as text, so that
+    memory follows the texts and not their many phrases.
     """
-    def counted(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        numbers, piece, names = split_words(b"\n".join(texts))
-        for size, at in starts(lang, (numbers, piece, names)):
-            first, n = distinct_phrases(numbers, at, size)
-            words = [names.take(pa.array(numbers[first + k])) for k in range(size)]
+    numbers, piece, names = split_words(b"\n".join(texts))
+    for size, at in starts(lang, (numbers, piece, names)):
+        first, n = distinct_phrases(numbers, at, size)
+        for i in range(0, len(n), ROWS_AT_ONCE):
+            some = first[i:i + ROWS_AT_ONCE]
+            words = [names.take(pa.array(numbers[some + k])) for k in range(size)]
             phrases = pc.binary_join_element_wise(*words, b" ") if size > 1 else words[0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n), pa.string()), phrases,
-                 pa.array(np.full(len(n), size, np.int32)), pa.array(n.astype(np.int64))],
+                [pa.array([lang] * len(some), pa.string()), phrases,
+                 pa.array(np.full(len(some), size, np.int32)), pa.array(n[i:i + ROWS_AT_ONCE])],
                 names=["lang", "phrase", "size", "n"])
 
+
+def count_phrases(docs: DataFrame, starts: Starts) -> DataFrame:
+    """``lang, phrase, size, f`` for the phrases that ``starts`` points out.
+
+    Texts of one language are counted together in stretches of
+    ``CHUNK_BYTES``, so that frequent phrases are shuffled once per stretch.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
         size = 0
@@ -129,10 +134,10 @@ def count_phrases(docs: DataFrame, starts: Starts) -> DataFrame:
                 size += len(held[lang.as_py()][-1]) + 1
                 if size >= CHUNK_BYTES:
                     for found in held.items():
-                        yield from counted(*found)
+                        yield from phrase_batches(*found, starts)
                     held, size = {}, 0
         for found in held.items():
-            yield from counted(*found)
+            yield from phrase_batches(*found, starts)
 
     return (docs.mapInArrow(run, "lang string, phrase binary, size int, n bigint")
             .groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size")

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import smallest_reachable
-from tidepool.llm.decontamination import MASKS, benchmark_overlaps
+from tidepool.llm.decontamination import MASKS, benchmark_overlaps, word_hashes
 from tidepool.llm.language import BUCKETS, LanguageModel, codewords, identify_languages, train_languages
 from tidepool.llm.license_templates import BSD_2_TEXT, BSD_3_TEXT, ISC_TEXT, UNLICENSE_TEXT
 from tidepool.llm.licenses import TEMPLATES, NoticeFinder, find_licenses
@@ -293,3 +293,11 @@ def test_license_notices(spark):
 def test_common_notices(text, name):
     found = NoticeFinder(TEMPLATES, 0.8).notices(f"import os\n{text}\n\nThe end of it.".encode())
     assert [n[0] for n in found] == [name] * (name is not None)
+
+
+def test_word_hashes_tell_words_apart():
+    text = "ab ba aab abb a_b Ünï-cödé ½ x² 日本, İi \x00 AB ab"
+    words = re.findall(r"\w+", text.lower())
+    hashes = word_hashes(text.encode()).tolist()
+    assert len(hashes) == len(words) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert not len(word_hashes(None)) and not len(word_hashes(b" -- "))

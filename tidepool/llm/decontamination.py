@@ -10,7 +10,6 @@ replaced words are tolerated.  Items too short for a seed are hashed whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,13 +29,36 @@ SHORT = 8  # items of fewer words are hashed whole
 FACTORS = np.array([xxhash.xxh64_intdigest(f"factor {i}") | 1 for i in range(SHORT + 1)], np.uint64)
 CONTEXT = 64
 BITMAP_BITS = 1 << 24
-_WORD = re.compile(r"\w+")
+_word_signs: list[np.ndarray] = []
+
+
+def is_word_sign() -> np.ndarray:
+    """Whether each code point can stand in a word; made once per process."""
+    if not _word_signs:
+        _word_signs.append(np.fromiter((chr(c).isalnum() or c == ord("_") for c in range(0x110000)),
+                                       bool, 0x110000))
+    return _word_signs[0]
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
-    """A 64-bit hash for each word: letters, digits and underscores in lower case."""
-    words = _WORD.findall((text or b"").decode("utf-8", "replace").lower())
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
+    """A 64-bit hash for each word: letters, digits and underscores in lower case.
+
+    A word's hash is the sum of its characters' hashes, which their places in
+    the word enter, so that all words of a text are hashed together.
+    """
+    codes = np.frombuffer((text or b"").decode("utf-8", "replace").lower().encode("utf-32-le"), "<u4")
+    inside = np.concatenate([[False], is_word_sign()[codes], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if not len(edges):
+        return np.zeros(0, np.int64)
+    sizes = edges[1::2] - edges[::2]
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(starts[-1] + sizes[-1]) - np.repeat(starts, sizes)
+    signs = (place.view(np.uint64) << np.uint64(21)) + codes[inside[1:-1]]
+    for factor in FACTORS[:2]:
+        signs = (signs + np.uint64(1)) * factor
+        signs ^= signs >> np.uint64(32)
+    return np.add.reduceat(signs * FACTORS[2], starts).view(np.int64)
 
 
 def seed_hashes(words: np.ndarray, masks: Iterable[tuple[int, ...]]) -> Iterator[np.ndarray]:
@@ -62,9 +84,13 @@ def _benchmark_rows(text: bytes | None) -> list[tuple]:
     return [(words.tolist(), [h for h, _ in seeds], [p for _, p in seeds])]
 
 
-def _slots(hashes: np.ndarray) -> list[np.ndarray]:
-    """Two places of the bitmap for each hash."""
-    return [(hashes >> shift) & (BITMAP_BITS - 1) for shift in (0, 30)]
+def in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Where the hashes are whose two bits are set in the bitmap's octets."""
+    at = np.arange(len(hashes))
+    for shift in (0, 30):
+        slots = (hashes[at] >> shift) & (BITMAP_BITS - 1)
+        at = at[(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)]
+    return at
 
 
 def seed_bitmap(seeds: DataFrame) -> bytes:
@@ -90,9 +116,7 @@ def suspicious_regions(text: bytes | None, known: np.ndarray,
     words = word_hashes(text)
     found: list[tuple[int, int]] = []
     for mask, hashes in zip(masks, seed_hashes(words, masks)):
-        one, two = _slots(hashes)
-        at = np.flatnonzero(known[one])
-        at = at[known[two[at]]]
+        at = in_bitmap(hashes, known)
         hits = zip(at.tolist(), hashes[at].tolist())
         found += hits if mask in MASKS else [(p, h) for h, p in {h: p for p, h in hits}.items()]
     regions, group = [], []
@@ -154,13 +178,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     sizes = [n for n, in items.select(F.least(F.size("words"), F.lit(SHORT))).distinct().collect()]
     masks = [mask for n in sorted(sizes) for mask in masks_for(n)]
     packed = docs.sparkSession.sparkContext.broadcast(seed_bitmap(seeds))
-    unpacked: list[np.ndarray] = []
 
     def regions(text: bytes | None) -> list[tuple]:
-        if not unpacked:
-            unpacked.append(np.unpackbits(np.frombuffer(packed.value, np.uint8),
-                                          bitorder="little").view(bool))
-        return suspicious_regions(text, unpacked[0], masks)
+        return suspicious_regions(text, np.frombuffer(packed.value, np.uint8), masks)
 
     found = written(map_texts(
         docs, id_col, text_col,

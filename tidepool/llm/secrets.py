@@ -54,8 +54,10 @@ KINDS = (
 )
 BASE_KINDS, STRONG_KINDS = 3, 5
 RANDOM, ENDPOINT = (next(n for n, kind in enumerate(KINDS) if kind[0] == name) for name in ("random", "endpoint"))
-# Texts without any of a kind's marks are not searched for it.
+# Texts without any of a kind's marks are not searched for it.  Random strings
+# count only with a digit.
 MARKS = {"assign": (":", "="), "access": ("AKIA",), "private_key": ("PRIVATE KEY",), "identifier": (":", "="),
+         "service_token": ("_", "glpat-", "xox", "AIza", "eyJ", "earer "), "random": tuple("0123456789"),
          "endpoint": ("://",), "password": (":", "=")}
 # Parts inside an address.  One with a password but no user name is for the
 # service's default account.

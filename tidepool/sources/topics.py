@@ -47,11 +47,15 @@ def kafka_topic(spark: SparkSession, bootstrap: str, topics: str,
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
-def distinct_messages(stream: DataFrame) -> DataFrame:
+def distinct_messages(stream: DataFrame, before_fold: bool = True) -> DataFrame:
     """One row per message name; redeliveries are equal rows, so any copy
     stands for the message.  Decode and select first: the rows pass through
-    Python, and state holds one bit for each offset."""
-    return first_seen(stream, "offset", ["topic", "partition"])
+    Python, and state holds one bit for each offset.
+
+    Any step may follow, ``keyed_fold`` too, in a query with
+    ``session.rocksdb_state``.  Without ``before_fold`` any state store will
+    do, but no fold that updates its output may follow."""
+    return first_seen(stream, "offset", ["topic", "partition"], before_fold=before_fold)
 
 
 def fan_in(*logs: DataFrame) -> DataFrame:

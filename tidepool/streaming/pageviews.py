@@ -24,7 +24,7 @@ def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
     # message are equal, so both are accepted or both rejected, and the
     # quarantine keeps state only for rejected messages.
     decoded = PV.decode_page_views(views)
-    counts = PV.count_views(distinct_messages(PV.accepted(decoded).select(*MESSAGE_KEY, "id")))
+    counts = PV.count_views(distinct_messages(PV.accepted(decoded).select(*MESSAGE_KEY, "id"), before_fold=False))
     table = KeyedTable(f"{root}/page_view_counts", ["id"])
 
     def trig(w):
@@ -33,7 +33,8 @@ def page_view_queries(views: DataFrame, root: str, available_now: bool = True):
     q_counts = trig(counts.writeStream.outputMode("update")
                     .option("checkpointLocation", f"{root}/checkpoints/page_view_counts")
                     .foreachBatch(table.write_batch)).start()
-    rejects = distinct_messages(decoded.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "error"))
+    rejects = distinct_messages(decoded.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "error"),
+                                before_fold=False)
     q_rejects = trig(rejects.writeStream.outputMode("append")
                      .option("checkpointLocation", f"{root}/checkpoints/page_view_rejects")
                      .foreachBatch(append_with_batch(f"{root}/page_view_rejects"))).start()
@@ -48,7 +49,7 @@ def rekey_query(views: DataFrame, root: str, partitions: int = 8, available_now:
     gaps after those of the batches before; a retried batch takes the same ones
     again.  Rejected messages go to ``root/rejects`` with their reason.
     """
-    messages = distinct_messages(PV.decode_page_views(views, keep=("value", "timestamp")))
+    messages = distinct_messages(PV.decode_page_views(views, keep=("value", "timestamp")), before_fold=False)
     place = ["source_partition", "source_offset"]
 
     def republish(batch: DataFrame, batch_id: int) -> None:

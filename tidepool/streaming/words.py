@@ -48,7 +48,8 @@ def word_count_queries(posts: DataFrame, paths: WordCountPaths, available_now: b
     # message decode alike), so the quarantine keeps state only for
     # undecodable messages.
     texts = W.decode_text(posts)
-    counts = W.count_words(W.words(distinct_messages(texts.where(F.col("valid")).select(*MESSAGE_KEY, "text"))))
+    counts = W.count_words(W.words(distinct_messages(
+        texts.where(F.col("valid")).select(*MESSAGE_KEY, "text"), before_fold=False)))
     table = KeyedTable(paths.counts, ["word"])
 
     def trig(w):
@@ -59,7 +60,7 @@ def word_count_queries(posts: DataFrame, paths: WordCountPaths, available_now: b
     q_counts = trig(counts.writeStream.outputMode("update")
                     .option("checkpointLocation", paths.counts_checkpoint)
                     .foreachBatch(table.write_batch)).start()
-    rejects = distinct_messages(texts.where(~F.col("valid")).select(*MESSAGE_KEY))
+    rejects = distinct_messages(texts.where(~F.col("valid")).select(*MESSAGE_KEY), before_fold=False)
     q_rejects = trig(rejects.writeStream.outputMode("append")
                      .option("checkpointLocation", paths.rejects_checkpoint)
                      .foreachBatch(append_with_batch(paths.rejects))).start()
@@ -96,7 +97,7 @@ def map_forward_query(posts: DataFrame, root: str, suffix: str = "YOLO",
     """The two test agents on a stream: each micro-batch writes the texts
     with ``suffix`` appended to ``root/emitted`` and forwards the unchanged
     texts to ``root/forwarded``.  The batch is decoded once for both."""
-    texts = distinct_messages(W.decode_text(posts))
+    texts = distinct_messages(W.decode_text(posts), before_fold=False)
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
